@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.operators.keys import Judged, judge_raw, load_counts
+from carepath import schemas
 from carepath.schemas import KEYS
 from carepath.sources import catalog
 
@@ -45,7 +46,7 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     catalog.create_tables(spark, root)
     if not full_refresh:
         raw = dict(raw)
-        stored = {t: spark.read.parquet(catalog.stored_path(root, t)) for t in LOAD_ORDER}
+        stored = stored_raw(spark, root)
     judged = judge_raw(raw)
     # Each verdict table feeds the write, the quarantine and the counts: keep it rather than recompute.
     for t in LOAD_ORDER:
@@ -72,8 +73,7 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
 
 def stored_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The loaded tables, as stored by :func:`load_raw_tables`."""
-    return {t: spark.table(catalog.qualified(t)) if spark.catalog.tableExists(catalog.qualified(t))
-            else spark.read.parquet(catalog.stored_path(root, t)) for t in LOAD_ORDER}
+    return {t: spark.read.schema(schemas.RAW[t]).parquet(catalog.stored_path(root, t)) for t in LOAD_ORDER}
 
 
 def judged_counts(raw: dict[str, DataFrame]) -> DataFrame:

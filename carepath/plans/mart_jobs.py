@@ -9,7 +9,7 @@ from carepath.operators.labs import lab_pivot_avg
 from carepath.operators.mart import build_mart
 from carepath.operators.quality import DECLARED_TESTS, run_tests, starter_first, starter_second
 from carepath.operators.staging import publish_staging
-from carepath.plans.loading import load_raw_tables
+from carepath.plans.loading import load_raw_tables, stored_raw
 from carepath.sources import catalog
 
 
@@ -45,7 +45,7 @@ def refresh_risk_mart(spark: SparkSession, raw: dict[str, DataFrame], root: str)
     Every step replaces its outputs, so a rerun after a stop gives the same tables.
     """
     load_raw_tables(spark, raw, root, full_refresh=True)
-    loaded = {t: spark.read.parquet(catalog.stored_path(root, t)) for t in ("patients", "encounters", "labs")}
+    loaded = stored_raw(spark, root)
     models = build_models(spark, loaded, root)
     catalog.store_table(spark, run_tests(spark, DECLARED_TESTS, models), "data_test_results", root)
     return models["mart_risk_base"]

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+
 from carepath import schemas
 from carepath.config import new_work_dir
 from carepath.functions.ranking import dense_ids
-from carepath.operators import keys, labs, mart, quality, staging
-from carepath.plans import loading, mart_jobs
+from carepath.operators import (generate, keys, labs, mart, metrics, prep, quality, requests, scoring, split,
+                                staging, training)
+from carepath.plans import loading, mart_jobs, modeling
+from carepath.sources import catalog, files
 from carepath.sources.tables import read_raw, read_table
 
 
@@ -134,7 +138,6 @@ def q_check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def q_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared rule evaluated, the report stored as a table and returned."""
-    from carepath.sources import catalog
     root = new_work_dir(spark, "quality_report")
     report = quality.quality_report(spark, _rules_of(spark, data_dir), read_raw(spark, data_dir))
     return catalog.store_table(spark, report, "quality_report", root)
@@ -145,6 +148,262 @@ def q_run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_jobs.run_data_tests(spark, read_raw(spark, data_dir), root)
 
 
+# --- model_params scores and their metrics ---------------------------------------------------------
+
+def params_spec(spark: SparkSession, data_dir: str) -> scoring.LinearSpec:
+    return scoring.spec_from_params(read_table(spark, data_dir, "model_params"))
+
+
+def scored_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled clean-mart rows with ``y`` and the model_params probability ``p``."""
+    return modeling.scored_with(modeling.labeled(clean_mart(spark, data_dir)), params_spec(spark, data_dir))
+
+
+def _threshold_metric(spark: SparkSession, data_dir: str, column) -> DataFrame:
+    rows = metrics.with_prediction(scored_labeled(spark, data_dir))
+    return metrics.confusion_counts(rows).select(column)
+
+
+def q_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.rank_metrics(scored_labeled(spark, data_dir)).select("auc_roc")
+
+
+def q_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.rank_metrics(scored_labeled(spark, data_dir)).select("avg_precision")
+
+
+def q_f1_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _threshold_metric(spark, data_dir, metrics.f1_from_counts().alias("f1"))
+
+
+def q_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _threshold_metric(spark, data_dir, metrics.accuracy_from_counts().alias("accuracy"))
+
+
+def q_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _threshold_metric(spark, data_dir, metrics.matrix_from_counts().alias("confusion_matrix"))
+
+
+def q_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.classification_report(scored_labeled(spark, data_dir))
+
+
+def q_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """val and test metrics of the model_params scores, stored as one record per split."""
+    spec = params_spec(spark, data_dir)
+    assigned = modeling.assign_splits(clean_mart(spark, data_dir)).where(F.col("split").isin("val", "test"))
+    perf = metrics.performance(modeling.scored_with(assigned, spec, keep=("split",)), "y", "p", ["split"])
+    root = new_work_dir(spark, "model_performance")
+    return catalog.store_table(spark, perf, "model_performance", root)
+
+
+def q_predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
+    spec = params_spec(spark, data_dir)
+    return clean_mart(spark, data_dir).select("enc_id", scoring.probability_column(spec).alias("probability"))
+
+
+def q_assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    spec = params_spec(spark, data_dir)
+    return clean_mart(spark, data_dir).select("enc_id", scoring.features_array(spec).alias("features"))
+
+
+def _saved_params_model(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
+    root = new_work_dir(spark, job)
+    path = f"{root}/model"
+    scoring.LinearRiskModel.from_spec(params_spec(spark, data_dir)).write().overwrite().save(path)
+    return root, path
+
+
+def q_score_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, path = _saved_params_model(spark, data_dir, "score_encounters")
+    return modeling.score_encounters(spark, clean_mart(spark, data_dir), path, root)
+
+
+def q_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.risk_band(q_score_encounters(spark, data_dir))
+
+
+def q_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, path = _saved_params_model(spark, data_dir, "model_roundtrip")
+    reloaded = scoring.load_model(spark, path)
+    return reloaded.transform(clean_mart(spark, data_dir)).select("enc_id", "probability")
+
+
+# --- splits and feature preparation ---------------------------------------------------------------
+
+def q_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prep.feature_table(labeled_mart(spark, data_dir))
+
+
+def q_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.assign_splits(clean_mart(spark, data_dir)).select("enc_id", "split")
+
+
+def q_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    medians = prep.exact_medians(labeled_mart(spark, data_dir), schemas.NUMERIC_FEATURES)
+    return prep.medians_frame(spark, medians)
+
+
+def q_impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prep.approx_medians(labeled_mart(spark, data_dir), schemas.NUMERIC_FEATURES)
+
+
+def q_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = labeled_mart(spark, data_dir).persist()
+    try:
+        medians = prep.exact_medians(rows, schemas.NUMERIC_FEATURES)
+        return prep.scale_frame(spark, prep.scale_stats(rows, medians))
+    finally:
+        rows.unpersist()
+
+
+def q_impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prep.mode_level(labeled_mart(spark, data_dir), "sex")
+
+
+def q_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = labeled_mart(spark, data_dir)
+    fill = prep.mode_level(rows, "sex").collect()[0]["fill_level"]
+    return prep.one_hot(rows, "sex", fill, prep.levels_of(rows, "sex", fill))
+
+
+def q_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prep.class_weights(modeling.labeled(clean_mart(spark, data_dir)), "y")
+
+
+def q_feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = split.label_counts(modeling.labeled(clean_mart(spark, data_dir)), "y")
+    return prep.manifest_frame(spark, split.split_sizes(counts))
+
+
+def q_make_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "make_feature_splits")
+    return modeling.make_feature_splits(spark, clean_mart(spark, data_dir), out)
+
+
+# --- training ---------------------------------------------------------------------------------------
+
+def q_fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = modeling.labeled(clean_mart(spark, data_dir)).persist()
+    try:
+        spec = training.fit_logistic(rows, "y")
+    finally:
+        rows.unpersist()
+    return training.weights_frame(spark, spec)
+
+
+def q_train_readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "train_readmission_model")
+    modeling.make_feature_splits(spark, clean_mart(spark, data_dir), f"{out}/features")
+    return modeling.train_readmission_model(spark, f"{out}/features", f"{out}/ml")
+
+
+def _boosted(spark: SparkSession, data_dir: str):
+    assigned = modeling.assign_splits(clean_mart(spark, data_dir)).persist()
+    train = assigned.where(F.col("split") == "train")
+    spec, model = training.fit_boosted_trees(train, "y")
+    return assigned, spec, model
+
+
+def q_fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """val and test metrics of the boosted-tree model fitted on the train split."""
+    assigned, spec, model = _boosted(spark, data_dir)
+    held = assigned.where(F.col("split").isin("val", "test"))
+    scored = training.score_trees(held, spec, model, keep=("split", "y")).withColumnRenamed("probability", "p")
+    perf = metrics.performance(scored, "y", "p", ["split"])
+    root = new_work_dir(spark, "fit_boosted_trees")
+    model.write().overwrite().save(f"{root}/model")
+    return catalog.store_table(spark, perf, "boosted_tree_performance", root)
+
+
+def q_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, spec, model = _boosted(spark, data_dir)
+    return training.importance_frame(spark, spec.slot_names, model.featureImportances.toArray().tolist())
+
+
+def q_export_bi_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports from the clean mart, the trained model's stored metrics and the model_params model."""
+    out = new_work_dir(spark, "export_bi_reports")
+    mart_df = clean_mart(spark, data_dir)
+    modeling.make_feature_splits(spark, mart_df, f"{out}/features")
+    modeling.train_readmission_model(spark, f"{out}/features", f"{out}/ml")
+    model_path = f"{out}/params_model"
+    scoring.LinearRiskModel.from_spec(params_spec(spark, data_dir)).write().overwrite().save(model_path)
+    return modeling.export_bi_reports(spark, mart_df, f"{out}/ml/metrics", model_path, f"{out}/bi")
+
+
+# --- requests --------------------------------------------------------------------------------------
+
+def q_validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.validate_requests(read_table(spark, data_dir, "score_requests"))
+
+
+def q_score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests scored once each; rejects quarantined with their reasons."""
+    root, path = _saved_params_model(spark, data_dir, "score_requests_batch")
+    spec = scoring.load_model(spark, path).spec()
+    checked = requests.validate_requests(read_table(spark, data_dir, "score_requests"))
+    checked.write.mode("overwrite").parquet(f"{root}/checked")
+    stored = spark.read.parquet(f"{root}/checked")
+    stored.where(~F.col("valid")).select("request_id", "received_ts", "reasons") \
+        .write.mode("overwrite").parquet(f"{root}/quarantine")
+    scored = scoring.score(stored.where("valid"), spec, keep=["request_id"])
+    return catalog.store_table(spark, scored, "request_scores", root)
+
+
+def q_score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the request table through the scorer to completion and return its scores."""
+    from carepath.sources.tables import table_path
+    from carepath.streaming import requests as stream
+    root, path = _saved_params_model(spark, data_dir, "score_request_stream")
+    spec = scoring.load_model(spark, path).spec()
+    query = stream.score_request_stream(spark, table_path(data_dir, "score_requests"), spec,
+                                        f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return stream.read_scores(spark, f"{root}/out")
+
+
+# --- files ------------------------------------------------------------------------------------------
+
+def q_export_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "export_mart_csv")
+    files.write_csv(clean_mart(spark, data_dir), f"{out}/mart")
+    return files.read_csv(spark, f"{out}/mart", schemas.MART)
+
+
+# --- synthetic tables -------------------------------------------------------------------------------
+
+def _synthetic_size(spark: SparkSession, data_dir: str) -> int:
+    """As many synthetic patients as the given registry holds distinct ids."""
+    return read_table(spark, data_dir, "patients").select("patient_id").distinct().count()
+
+
+SYNTHETIC_NOW = dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc)
+
+
+def q_generate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    like = read_table(spark, data_dir, "patients")
+    return generate.conform(generate.generate_patients(spark, _synthetic_size(spark, data_dir)), like)
+
+
+def q_generate_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    like = read_table(spark, data_dir, "encounters")
+    patients = generate.generate_patients(spark, _synthetic_size(spark, data_dir))
+    return generate.conform(generate.generate_encounters(patients, SYNTHETIC_NOW), like)
+
+
+def q_generate_labs(spark: SparkSession, data_dir: str) -> DataFrame:
+    like = read_table(spark, data_dir, "labs")
+    patients = generate.generate_patients(spark, _synthetic_size(spark, data_dir))
+    return generate.conform(generate.generate_labs(generate.generate_encounters(patients, SYNTHETIC_NOW)), like)
+
+
+def q_seed_synthetic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "seed_synthetic_tables")
+    return modeling.seed_synthetic_tables(spark, root, n=_synthetic_size(spark, data_dir), now=SYNTHETIC_NOW,
+                                          like=read_raw(spark, data_dir))
+
+
 # --- DuckDB reference SQL over the raw tables (views named as the tables) -------------------------
 
 STG_PATIENTS_SQL = "select patient_id, upper(sex) as sex, cast(age as integer) as age from patients"
@@ -255,3 +514,264 @@ CHECK_PRIMARY_KEY_SQL = quality.PRIMARY_KEY_SQL
 REFRESH_RISK_MART_SQL = keys.CLEAN_MART_SQL
 
 RISK_MART_SQL = mart.RISK_MART_SQL
+
+# Labeled clean mart with the model_params probability p and label y, for DuckDB.
+_SCORED_SQL = f"""
+with m as ({keys.CLEAN_MART_SQL}),
+long as (
+  select enc_id, 'age' as f, cast(age as double) as v from m
+  union all select enc_id, 'length_of_stay_days', length_of_stay_days from m
+  union all select enc_id, 'avg_hemo', avg_hemo from m
+  union all select enc_id, 'avg_glucose', avg_glucose from m
+  union all select enc_id, 'avg_creatinine', avg_creatinine from m
+  union all select enc_id, 'avg_wbc', avg_wbc from m
+  union all select enc_id, 'avg_platelets', avg_platelets from m
+),
+num as (
+  select l.enc_id, sum(p.weight * (coalesce(l.v, p.fill_value) - p.center) / p.spread) as s
+  from long l join model_params p on p.term = l.f and p.source_column = l.f group by l.enc_id
+),
+lvl as (
+  select m.enc_id, sum(p.weight * case when coalesce(m.sex, p.fill_level) = p.level then 1 else 0 end) as s
+  from m join model_params p on p.source_column = 'sex' and p.level is not null group by m.enc_id
+)
+select m.*, 1.0 / (1.0 + exp(-((select weight from model_params where term = 'intercept')
+                               + coalesce(num.s, 0) + coalesce(lvl.s, 0)))) as p
+from m left join num on num.enc_id = m.enc_id left join lvl on lvl.enc_id = m.enc_id
+"""
+
+PREDICT_PROBA_SQL = f"select enc_id, p as probability from ({_SCORED_SQL}) s"
+
+MODEL_ROUNDTRIP_SQL = PREDICT_PROBA_SQL
+
+SCORE_ENCOUNTERS_SQL = f"select enc_id, p as probability, cast(p >= 0.5 as integer) as label from ({_SCORED_SQL}) s"
+
+RISK_BAND_SQL = f"""
+select enc_id, printf('%.2f%%', round(p * 100, 2)) as risk_pct,
+       case when p >= 0.5 then 'HIGH RISK' else 'LOW RISK' end as risk_band
+from ({_SCORED_SQL}) s
+"""
+
+_LABELED_SCORES_SQL = f"select cast(readmit_30d as integer) as y, p from ({_SCORED_SQL}) s where readmit_30d is not null"
+
+_COUNTS_SQL = f"""
+select count(*) filter (where y = 0 and p < 0.5) as tn, count(*) filter (where y = 0 and p >= 0.5) as fp,
+       count(*) filter (where y = 1 and p < 0.5) as fn, count(*) filter (where y = 1 and p >= 0.5) as tp,
+       count(*) as n
+from ({_LABELED_SCORES_SQL}) s
+"""
+
+ROC_AUC_SQL = f"""
+with g as (select p, sum(y) as pos, sum(1 - y) as neg from ({_LABELED_SCORES_SQL}) s group by p),
+c as (select pos, neg, sum(pos) over (order by p desc) as tp from g)
+select sum(neg * (tp - pos / 2.0)) / nullif(sum(pos) * sum(neg), 0) as auc_roc from c
+"""
+
+AVERAGE_PRECISION_SQL = f"""
+with g as (select p, sum(y) as pos, sum(1 - y) as neg from ({_LABELED_SCORES_SQL}) s group by p),
+c as (select pos, sum(pos) over (order by p desc) as tp, sum(neg) over (order by p desc) as fp from g)
+select sum(pos * tp / (tp + fp)) / nullif(sum(pos), 0) as avg_precision from c
+"""
+
+F1_SCORE_SQL = f"select coalesce(2.0 * tp / nullif(2 * tp + fp + fn, 0), 0.0) as f1 from ({_COUNTS_SQL}) c"
+
+ACCURACY_SQL = f"select (tp + tn) * 1.0 / nullif(n, 0) as accuracy from ({_COUNTS_SQL}) c"
+
+CONFUSION_MATRIX_SQL = f"""
+select [[cast(tn as bigint), cast(fp as bigint)], [cast(fn as bigint), cast(tp as bigint)]] as confusion_matrix
+from ({_COUNTS_SQL}) c
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+with c as ({_COUNTS_SQL}),
+k as (
+  select '0' as class, coalesce(tn * 1.0 / nullif(tn + fn, 0), 0) as precision,
+         coalesce(tn * 1.0 / nullif(tn + fp, 0), 0) as recall,
+         coalesce(2.0 * tn / nullif(2 * tn + fn + fp, 0), 0) as f1, tn + fp as support, n from c
+  union all
+  select '1', coalesce(tp * 1.0 / nullif(tp + fp, 0), 0), coalesce(tp * 1.0 / nullif(tp + fn, 0), 0),
+         coalesce(2.0 * tp / nullif(2 * tp + fp + fn, 0), 0), tp + fn, n from c
+)
+select class, precision, recall, f1, cast(support as bigint) as support from k
+union all select 'accuracy', null, null, (select (tp + tn) * 1.0 / nullif(n, 0) from c), (select n from c)
+union all select 'macro avg', avg(precision), avg(recall), avg(f1), max(n) from k
+union all select 'weighted avg', sum(precision * support) / max(n), sum(recall * support) / max(n),
+                 sum(f1 * support) / max(n), max(n) from k
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+with m as ({keys.CLEAN_MART_SQL}),
+p as (select * from model_params),
+num(f, ord) as (values ('age', 1), ('length_of_stay_days', 2), ('avg_hemo', 3), ('avg_glucose', 4),
+                       ('avg_creatinine', 5), ('avg_wbc', 6), ('avg_platelets', 7)),
+long as (
+  select enc_id, 'age' as f, cast(age as double) as v from m
+  union all select enc_id, 'length_of_stay_days', length_of_stay_days from m
+  union all select enc_id, 'avg_hemo', avg_hemo from m
+  union all select enc_id, 'avg_glucose', avg_glucose from m
+  union all select enc_id, 'avg_creatinine', avg_creatinine from m
+  union all select enc_id, 'avg_wbc', avg_wbc from m
+  union all select enc_id, 'avg_platelets', avg_platelets from m
+),
+slots as (
+  select l.enc_id, num.ord as ord, '' as lvl, (coalesce(l.v, p.fill_value) - p.center) / p.spread as x
+  from long l join p on p.term = l.f and p.source_column = l.f join num on num.f = l.f
+  union all
+  select m.enc_id, 100, p.level, case when coalesce(m.sex, p.fill_level) = p.level then 1.0 else 0.0 end
+  from m join p on p.source_column = 'sex' and p.level is not null
+)
+select enc_id, list(x order by ord, lvl) as features from slots group by enc_id
+"""
+
+FEATURE_TABLE_SQL = f"""
+select sex, age, length_of_stay_days, avg_hemo, avg_glucose, avg_creatinine, avg_wbc, avg_platelets,
+       cast(readmit_30d as integer) as readmit_30d
+from ({keys.CLEAN_MART_SQL}) m where readmit_30d is not null
+"""
+
+_LABELED_MART_SQL = f"select * from ({keys.CLEAN_MART_SQL}) m where readmit_30d is not null"
+
+_NUMERIC_LONG_SQL = f"""
+select 'age' as feature, cast(age as double) as v from ({_LABELED_MART_SQL}) a
+union all select 'length_of_stay_days', length_of_stay_days from ({_LABELED_MART_SQL}) a
+union all select 'avg_hemo', avg_hemo from ({_LABELED_MART_SQL}) a
+union all select 'avg_glucose', avg_glucose from ({_LABELED_MART_SQL}) a
+union all select 'avg_creatinine', avg_creatinine from ({_LABELED_MART_SQL}) a
+union all select 'avg_wbc', avg_wbc from ({_LABELED_MART_SQL}) a
+union all select 'avg_platelets', avg_platelets from ({_LABELED_MART_SQL}) a
+"""
+
+IMPUTE_MEDIAN_SQL = f"select feature, median(v) as fill_value from ({_NUMERIC_LONG_SQL}) l group by feature"
+
+STANDARD_SCALE_SQL = f"""
+with l as ({_NUMERIC_LONG_SQL}), med as (select feature, median(v) as m from l group by feature)
+select l.feature, avg(coalesce(l.v, med.m)) as center,
+       case when stddev_pop(coalesce(l.v, med.m)) = 0 then 1.0 else stddev_pop(coalesce(l.v, med.m)) end as spread
+from l join med on med.feature = l.feature where med.m is not null group by l.feature
+"""
+
+IMPUTE_MODE_SQL = f"""
+select 'sex' as feature,
+       (select sex from ({_LABELED_MART_SQL}) a where sex is not null group by sex
+        order by count(*) desc, sex limit 1) as fill_level
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+with a as ({_LABELED_MART_SQL}),
+mode as ({IMPUTE_MODE_SQL}),
+f as (select enc_id, coalesce(sex, (select fill_level from mode)) as lvl from a),
+levels as (select list(distinct lvl order by lvl) as lv from f where lvl is not null)
+select enc_id, lvl as sex_level,
+       list_transform((select lv from levels), lambda x: case when x = lvl then 1 else 0 end) as onehot
+from f
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+with c as (select cast(readmit_30d as integer) as label, count(*) as rows from ({_LABELED_MART_SQL}) a group by 1)
+select label, cast(rows as bigint) as rows,
+       (select sum(rows) from c) * 1.0 / ((select count(*) from c) * rows) as weight from c
+"""
+
+EXPORT_MART_CSV_SQL = keys.CLEAN_MART_SQL
+
+VALIDATE_REQUESTS_SQL = """
+with r as (
+  select request_id, any_value(received_ts) as received_ts, any_value(body) as body
+  from score_requests group by request_id
+), j as (
+  select request_id, received_ts,
+         case when json_valid(body) then (case when json_type(body::json) = 'OBJECT' then body::json end) end as j
+  from r
+), t as (
+  select request_id, received_ts, j,
+         json_type(j, '$.sex') as t_sex, json_type(j, '$.age') as t_age,
+         json_type(j, '$.length_of_stay_days') as t_los, json_type(j, '$.avg_hemo') as t_hemo,
+         json_type(j, '$.avg_glucose') as t_glucose, json_type(j, '$.avg_creatinine') as t_creatinine,
+         json_type(j, '$.avg_wbc') as t_wbc, json_type(j, '$.avg_platelets') as t_platelets
+  from j
+), v as (
+  select *,
+    case when t_sex = 'VARCHAR' then json_extract_string(j, '$.sex') end as sex,
+    case when t_age in ('UBIGINT', 'BIGINT', 'DOUBLE') then cast(json_extract(j, '$.age') as double)
+         when t_age = 'VARCHAR' and regexp_full_match(trim(json_extract_string(j, '$.age')), '[+-]?[0-9]+')
+           then cast(trim(json_extract_string(j, '$.age')) as double) end as age_d,
+    case when t_los in ('UBIGINT', 'BIGINT', 'DOUBLE') then cast(json_extract(j, '$.length_of_stay_days') as double)
+         when t_los = 'VARCHAR' and regexp_full_match(trim(json_extract_string(j, '$.length_of_stay_days')),
+              '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           then cast(trim(json_extract_string(j, '$.length_of_stay_days')) as double) end as los,
+    case when t_hemo in ('UBIGINT', 'BIGINT', 'DOUBLE') then cast(json_extract(j, '$.avg_hemo') as double)
+         when t_hemo = 'VARCHAR' and regexp_full_match(trim(json_extract_string(j, '$.avg_hemo')),
+              '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           then cast(trim(json_extract_string(j, '$.avg_hemo')) as double) end as hemo,
+    case when t_glucose in ('UBIGINT', 'BIGINT', 'DOUBLE') then cast(json_extract(j, '$.avg_glucose') as double)
+         when t_glucose = 'VARCHAR' and regexp_full_match(trim(json_extract_string(j, '$.avg_glucose')),
+              '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           then cast(trim(json_extract_string(j, '$.avg_glucose')) as double) end as glucose,
+    case when t_creatinine in ('UBIGINT', 'BIGINT', 'DOUBLE') then cast(json_extract(j, '$.avg_creatinine') as double)
+         when t_creatinine = 'VARCHAR' and regexp_full_match(trim(json_extract_string(j, '$.avg_creatinine')),
+              '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           then cast(trim(json_extract_string(j, '$.avg_creatinine')) as double) end as creatinine,
+    case when t_wbc in ('UBIGINT', 'BIGINT', 'DOUBLE') then cast(json_extract(j, '$.avg_wbc') as double)
+         when t_wbc = 'VARCHAR' and regexp_full_match(trim(json_extract_string(j, '$.avg_wbc')),
+              '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           then cast(trim(json_extract_string(j, '$.avg_wbc')) as double) end as wbc,
+    case when t_platelets in ('UBIGINT', 'BIGINT', 'DOUBLE') then cast(json_extract(j, '$.avg_platelets') as double)
+         when t_platelets = 'VARCHAR' and regexp_full_match(trim(json_extract_string(j, '$.avg_platelets')),
+              '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           then cast(trim(json_extract_string(j, '$.avg_platelets')) as double) end as platelets
+  from t
+), reasons as (
+  select *,
+    case when j is null then ['body'] else list_filter([
+      case when sex is null then 'sex' end,
+      case when not coalesce(age_d = floor(age_d) and age_d between 0 and 120, false) then 'age' end,
+      case when los is null then 'length_of_stay_days' end,
+      case when t_hemo is not null and t_hemo <> 'NULL' and hemo is null then 'avg_hemo' end,
+      case when t_glucose is not null and t_glucose <> 'NULL' and glucose is null then 'avg_glucose' end,
+      case when t_creatinine is not null and t_creatinine <> 'NULL' and creatinine is null then 'avg_creatinine' end,
+      case when t_wbc is not null and t_wbc <> 'NULL' and wbc is null then 'avg_wbc' end,
+      case when t_platelets is not null and t_platelets <> 'NULL' and platelets is null then 'avg_platelets' end
+    ], lambda x: x is not null) end as reasons
+  from v
+)
+select request_id, received_ts, len(reasons) = 0 as valid, reasons,
+       case when len(reasons) = 0 then sex end as sex,
+       case when len(reasons) = 0 then cast(age_d as integer) end as age,
+       case when len(reasons) = 0 then los end as length_of_stay_days,
+       case when len(reasons) = 0 then hemo end as avg_hemo,
+       case when len(reasons) = 0 then glucose end as avg_glucose,
+       case when len(reasons) = 0 then creatinine end as avg_creatinine,
+       case when len(reasons) = 0 then wbc end as avg_wbc,
+       case when len(reasons) = 0 then platelets end as avg_platelets
+from reasons
+"""
+
+_REQUEST_SCORES_SQL = f"""
+with v as (select * from ({VALIDATE_REQUESTS_SQL}) x where valid),
+long as (
+  select request_id, 'age' as f, cast(age as double) as val from v
+  union all select request_id, 'length_of_stay_days', length_of_stay_days from v
+  union all select request_id, 'avg_hemo', avg_hemo from v
+  union all select request_id, 'avg_glucose', avg_glucose from v
+  union all select request_id, 'avg_creatinine', avg_creatinine from v
+  union all select request_id, 'avg_wbc', avg_wbc from v
+  union all select request_id, 'avg_platelets', avg_platelets from v
+),
+num as (
+  select l.request_id, sum(p.weight * (coalesce(l.val, p.fill_value) - p.center) / p.spread) as s
+  from long l join model_params p on p.term = l.f and p.source_column = l.f group by l.request_id
+),
+lvl as (
+  select v.request_id, sum(p.weight * case when coalesce(v.sex, p.fill_level) = p.level then 1 else 0 end) as s
+  from v join model_params p on p.source_column = 'sex' and p.level is not null group by v.request_id
+)
+select v.request_id, 1.0 / (1.0 + exp(-((select weight from model_params where term = 'intercept')
+                               + coalesce(num.s, 0) + coalesce(lvl.s, 0)))) as p
+from v left join num on num.request_id = v.request_id left join lvl on lvl.request_id = v.request_id
+"""
+
+SCORE_REQUESTS_BATCH_SQL = f"""
+select request_id, p as probability, cast(p >= 0.5 as integer) as label from ({_REQUEST_SCORES_SQL}) s
+"""
+
+SCORE_REQUEST_STREAM_SQL = SCORE_REQUESTS_BATCH_SQL

@@ -37,6 +37,8 @@ def create_tables(spark: SparkSession, root: str, namespace: str = NAMESPACE) ->
     """
     ensure_namespace(spark, root, namespace)
     for name, ddl in RAW_TABLE_DDL.items():
+        # An empty dataset at the table's folder, unless one is there: path reads then always work.
+        spark.createDataFrame([], ddl).write.mode("ignore").parquet(stored_path(root, name, namespace))
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified(name, namespace)} ({ddl}) USING parquet "
             f"LOCATION '{root.rstrip('/')}/{namespace}.db/{name}'"
