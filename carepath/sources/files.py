@@ -16,11 +16,15 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "timestampFormat": TIMESTAMP_FORMAT,
 }
+# An empty string is written as a quoted empty field. On read the parser turns a quoted empty
+# field into a marker (an unquoted one stays NULL), and the marker becomes "" again.
+EMPTY_MARK = "\u0000empty\u0000"
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK}
 
 
 def _text_safe(df: DataFrame) -> DataFrame:
@@ -39,11 +43,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out = _text_safe(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    from pyspark.sql import functions as F
+    df = spark.read.schema(schema).options(**READ_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
