@@ -111,6 +111,17 @@ def load_counts(judged: Judged) -> DataFrame:
     return out.withColumn("rows_rejected", F.col("rows_read") - F.col("rows_loaded") - F.col("rows_duplicate"))
 
 
+def rejection_summary(judged: Judged) -> DataFrame:
+    """Rejected raw rows per table and reason (each key's rows counted with its verdict)."""
+    parts = []
+    for name in ("patients", "encounters", "labs"):
+        j = getattr(judged, name)
+        parts.append(j.where(F.col("reason").isNotNull()).groupBy("reason")
+                     .agg(F.sum("copies").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("keys"))
+                     .select(F.lit(name).alias("table_name"), "reason", "rows", "keys"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def clean_mart(raw: dict[str, DataFrame]) -> DataFrame:
     """The mart over accepted rows only: every key once, values and references valid.
 

@@ -48,3 +48,29 @@ def late_results(mart: DataFrame, staged_labs: DataFrame) -> DataFrame:
         .groupBy("enc_id")
         .agg(F.count(F.lit(1)).alias("late_results"))
     )
+
+
+def test_coverage(staged_labs: DataFrame, mart: DataFrame) -> DataFrame:
+    """Per listed test: mart encounters with at least one non-NULL result, results, and the share.
+
+    Results are first reduced to one row per (encounter, test) with partial
+    aggregation, so a hot encounter costs one row before the join.
+    """
+    per_enc = (staged_labs.where(F.col("test_name").isin(list(LAB_TESTS)) & F.col("value").isNotNull())
+               .groupBy("enc_id", "test_name").agg(F.count(F.lit(1)).alias("results")))
+    ids = mart.select("enc_id")
+    joined = per_enc.join(ids, "enc_id", "inner")
+    total = mart.agg(F.count(F.lit(1)).alias("mart_encounters"))
+    stats = joined.groupBy("test_name").agg(
+        F.count(F.lit(1)).alias("encounters_tested"), F.sum("results").cast("long").alias("results"))
+    tests = stats.sparkSession.createDataFrame([(t,) for t in LAB_TESTS], "test_name string")
+    # Five listed tests and one total row: bounded broadcasts.
+    out = tests.join(F.broadcast(stats), "test_name", "left").withColumn("_j", F.lit(1)) \
+        .join(F.broadcast(total.withColumn("_j", F.lit(1))), "_j")
+    return out.select(
+        "test_name",
+        F.coalesce("encounters_tested", F.lit(0)).cast("long").alias("encounters_tested"),
+        F.coalesce("results", F.lit(0)).cast("long").alias("results"),
+        F.try_divide(F.coalesce("encounters_tested", F.lit(0)).cast("double") * 100,
+                     F.col("mart_encounters").cast("double")).alias("coverage_pct"),
+    )

@@ -74,6 +74,35 @@ def cohort_overview(mart: DataFrame) -> DataFrame:
     )
 
 
+# Age bands of the segment report: (label, lowest age, highest age), inclusive.
+AGE_BANDS = (("0-17", 0, 17), ("18-39", 18, 39), ("40-64", 40, 64), ("65-79", 65, 79), ("80+", 80, 200))
+
+
+def age_band(age: str = "age"):
+    band = None
+    for label, lo, hi in AGE_BANDS:
+        cond = F.col(age).between(lo, hi)
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    return band
+
+
+def cohort_by_segment(mart: DataFrame) -> DataFrame:
+    """Cohort KPIs per (sex, age band): the dashboard's breakdown of the overview row.
+
+    One hash aggregate over a handful of groups; partial aggregation makes it a
+    tiny shuffle whatever the mart size.
+    """
+    return mart.withColumn("age_band", age_band()).groupBy("sex", "age_band").agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.sum(F.when(F.col("readmit_30d"), 1).otherwise(0)).cast("long").alias("readmits"),
+        F.avg("length_of_stay_days").alias("_los"),
+    ).select(
+        "sex", "age_band", "encounters", "readmits",
+        round_half_up(safe_ratio(F.col("readmits") * 100, F.col("encounters"), None), 2).alias("readmit_rate_pct"),
+        round_half_up(F.col("_los"), 2).alias("avg_los"),
+    )
+
+
 # DuckDB oracle of the mart over the tables as given.
 RISK_MART_SQL = """
 with stg_patients as (

@@ -404,6 +404,21 @@ def q_seed_synthetic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                                           like=read_raw(spark, data_dir))
 
 
+# --- further reports of the readmission workload ------------------------------------------------------
+
+def q_cohort_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.cohort_by_segment(clean_mart(spark, data_dir))
+
+
+def q_load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keys.rejection_summary(keys.judge_raw(read_raw(spark, data_dir)))
+
+
+def q_lab_test_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw(spark, data_dir)
+    return labs.test_coverage(staging.stg_labs(keys.accepted_labs(raw)), keys.clean_mart(raw))
+
+
 # --- DuckDB reference SQL over the raw tables (views named as the tables) -------------------------
 
 STG_PATIENTS_SQL = "select patient_id, upper(sex) as sex, cast(age as integer) as age from patients"
@@ -775,3 +790,66 @@ select request_id, p as probability, cast(p >= 0.5 as integer) as label from ({_
 """
 
 SCORE_REQUEST_STREAM_SQL = SCORE_REQUESTS_BATCH_SQL
+
+COHORT_BY_SEGMENT_SQL = f"""
+select sex,
+       case when age between 0 and 17 then '0-17' when age between 18 and 39 then '18-39'
+            when age between 40 and 64 then '40-64' when age between 65 and 79 then '65-79'
+            when age between 80 and 200 then '80+' end as age_band,
+       cast(count(*) as bigint) as encounters,
+       cast(sum(case when readmit_30d then 1 else 0 end) as bigint) as readmits,
+       round(100.0 * sum(case when readmit_30d then 1 else 0 end) / count(*), 2) as readmit_rate_pct,
+       round(avg(length_of_stay_days), 2) as avg_los
+from ({keys.CLEAN_MART_SQL}) m group by all
+"""
+
+LOAD_REJECTIONS_SQL = """
+with p as (
+  select patient_id as k, count(*) as n, count(distinct (patient_id, sex, age)) as variants,
+         any_value(sex) as sex, any_value(age) as age
+  from patients group by patient_id
+), p_v as (
+  select k, n, case when k is null then 'null_key' when variants > 1 then 'conflicting_key'
+                    when not ((sex is null or sex in ('M', 'F')) and (age is null or age between 0 and 120))
+                      then 'invalid_value' end as reason from p
+), e as (
+  select enc_id as k, count(*) as n, count(distinct (enc_id, patient_id, admit_ts, discharge_ts, readmit_30d)) as variants,
+         any_value(patient_id) as parent from encounters group by enc_id
+), e_v as (
+  select k, n, case when k is null then 'null_key' when variants > 1 then 'conflicting_key'
+                    when parent is not null and parent not in (select k from p_v where reason is null and k is not null)
+                      then 'unknown_parent' end as reason from e
+), l as (
+  select lab_id as k, count(*) as n, count(distinct (lab_id, enc_id, test_name, value, taken_ts)) as variants,
+         any_value(enc_id) as parent from labs group by lab_id
+), l_v as (
+  select k, n, case when k is null then 'null_key' when variants > 1 then 'conflicting_key'
+                    when parent is not null and parent not in (select k from e_v where reason is null and k is not null)
+                      then 'unknown_parent' end as reason from l
+)
+select 'patients' as table_name, reason, cast(sum(n) as bigint) as rows, cast(count(*) as bigint) as keys
+from p_v where reason is not null group by reason
+union all select 'encounters', reason, cast(sum(n) as bigint), cast(count(*) as bigint) from e_v
+  where reason is not null group by reason
+union all select 'labs', reason, cast(sum(n) as bigint), cast(count(*) as bigint) from l_v
+  where reason is not null group by reason
+"""
+
+LAB_TEST_COVERAGE_SQL = f"""
+with m as ({keys.CLEAN_MART_SQL}),
+l as (
+  select lab_id, count(distinct (lab_id, enc_id, test_name, value, taken_ts)) as variants,
+         any_value(enc_id) as enc_id, any_value(lower(replace(test_name, chr(304), 'i' || chr(775)))) as test_name,
+         any_value(value) as value
+  from labs where lab_id is not null group by lab_id
+),
+t(test_name) as (values ('hemoglobin'), ('glucose'), ('creatinine'), ('wbc'), ('platelets')),
+per as (
+  select l.test_name, l.enc_id, count(*) as results from l join m on m.enc_id = l.enc_id
+  where l.variants = 1 and l.value is not null group by l.test_name, l.enc_id
+)
+select t.test_name, cast(count(per.enc_id) as bigint) as encounters_tested,
+       cast(coalesce(sum(per.results), 0) as bigint) as results,
+       count(per.enc_id) * 100.0 / (select count(*) from m) as coverage_pct
+from t left join per on per.test_name = t.test_name group by t.test_name
+"""
