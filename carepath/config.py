@@ -54,6 +54,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/lineage")
 
 
+def materialize(df, name: str = "materialized"):
+    """Write ``df`` once as Parquet under the shared root and return a frame reading it.
+
+    Used where one job runs several actions over the same derived table: the
+    lineage is cut, later actions read the written files (with column pruning),
+    and a lost executor costs a re-read instead of recomputing every upstream
+    shuffle. Unlike an eager ``checkpoint()``, the plan is computed only once.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/carepath/{job}-{uuid.uuid4().hex[:12]}"

@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepath.config import materialize
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -66,8 +68,8 @@ def running_sums(df: DataFrame, order: Sequence[Column], bucket_col: str, value_
 
 def dense_ids(df: DataFrame, key: str, out_col: str = "new_id", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """One row per distinct non-NULL ``key`` with its dense rank from 1 in ascending order."""
-    distinct = df.select(key).where(F.col(key).isNotNull()).distinct()
-    distinct = distinct.persist()
+    # Written once: the bucket boundaries and the ranking both read it.
+    distinct = materialize(df.select(key).where(F.col(key).isNotNull()).distinct(), "distinct_keys")
     bucketed = quantile_bucket(distinct, key, "_bucket", n_buckets)
     ranked = running_sums(bucketed.withColumn("_one", F.lit(1).cast("long")), [F.col(key).asc()],
                           "_bucket", ["_one"])

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepath.config import materialize
 from carepath.functions.columns import safe_ratio
 from carepath.functions.ranking import quantile_bucket, running_sums
 from carepath.operators.scoring import THRESHOLD
@@ -56,10 +56,11 @@ def rank_metrics(df: DataFrame, y: str = "y", score: str = "p", group: Sequence[
     AUC = Σ neg·(tp − pos/2) / (P·N) and AP = Σ pos·tp/(tp + fp) / P.
     AUC is NULL when a class is absent; AP is NULL without positives.
     """
-    by_score = df.groupBy(*group, score).agg(
+    # Written once: the bucket boundaries and the running sums both read it.
+    by_score = materialize(df.groupBy(*group, score).agg(
         F.sum(F.col(y).cast("long")).alias("pos"),
         F.sum((1 - F.col(y)).cast("long")).alias("neg"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ), "scores")
     bucketed = quantile_bucket(by_score, score, "_b", n_buckets)
     cum = running_sums(bucketed, [F.col(score).desc()], "_b", ["pos", "neg"], group, descending_buckets=True)
     out = cum.groupBy(*group).agg(

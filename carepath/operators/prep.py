@@ -37,19 +37,51 @@ class _Range:
     hi: float
     below: int                     # values of this column smaller than lo
     targets: list[int]             # 0-based ranks still sought inside [lo, hi]
+    seed_lo: float | None = None   # first pass only: a band around the targets from a sketch
+    seed_hi: float | None = None
+
+
+def _bucket_of(r: _Range, n_buckets: int):
+    v = F.col("v")
+    if r.seed_lo is None:
+        width = F.lit(r.hi - r.lo)
+        return F.least(F.floor((v - F.lit(r.lo)) / width * F.lit(n_buckets)), F.lit(n_buckets - 1)).cast("int")
+    # Seeded pass: everything below the band is bucket -1, above it bucket n_buckets.
+    span = r.seed_hi - r.seed_lo
+    inner = (F.lit(0) if span <= 0 else
+             F.least(F.floor((v - F.lit(r.seed_lo)) / F.lit(span) * F.lit(n_buckets)), F.lit(n_buckets - 1)))
+    return (F.when(v < F.lit(r.seed_lo), F.lit(-1)).when(v > F.lit(r.seed_hi), F.lit(n_buckets))
+            .otherwise(inner)).cast("int")
 
 
 def exact_quantile_ranks(df: DataFrame, cols: Sequence[str], ranks_of: callable,
-                         n_buckets: int = 4096, max_passes: int = 64) -> dict[str, dict[int, float]]:
+                         n_buckets: int = 4096, max_passes: int = 64,
+                         sketch_error: float = 1e-3, moments: dict | None = None) -> dict[str, dict[int, float]]:
     """Values at chosen 0-based ranks of each column's non-NULL values, exactly.
 
     ``ranks_of(n)`` gives the ranks wanted for a column with ``n`` values.
     Returns ``{column: {rank: value}}``; a column without values maps to ``{}``.
+
+    The first pass also takes a quantile sketch, whose band around the wanted
+    ranks holds a small share of the values; the next pass counts the values
+    below the band and builds a histogram inside it. Each later pass narrows
+    to the one bucket holding a wanted rank, until that bucket holds a single
+    distinct value. The driver only ever sees bucket summaries. If ``moments``
+    is a dict, it receives each column's non-NULL count, mean and population
+    variance from the first pass.
     """
     long = _long_values(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        accuracy = max(1, int(round(1.0 / sketch_error)))
+        band = [max(0.0, 0.5 - 2 * sketch_error), min(1.0, 0.5 + 2 * sketch_error)]
         stats = {r["f"]: r for r in long.groupBy("f").agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+            F.percentile_approx("v", band, accuracy).alias("band"),
+            F.avg("v").alias("mean"), F.var_pop("v").alias("var")).collect()}
+        if moments is not None:
+            for i, c in enumerate(cols):
+                r = stats.get(i)
+                moments[c] = (0, None, None) if r is None else (int(r["n"]), r["mean"], r["var"])
         found: dict[int, dict[int, float]] = {i: {} for i in range(len(cols))}
         active: list[_Range] = []
         for i in range(len(cols)):
@@ -59,8 +91,10 @@ def exact_quantile_ranks(df: DataFrame, cols: Sequence[str], ranks_of: callable,
             ranks = sorted(set(ranks_of(int(s["n"]))))
             if s["lo"] == s["hi"]:
                 found[i].update({k: float(s["lo"]) for k in ranks})
-            else:
-                active.append(_Range(i, float(s["lo"]), float(s["hi"]), 0, ranks))
+                continue
+            seeded = all(0.4 <= k / max(1, int(s["n"]) - 1) <= 0.6 for k in ranks)
+            b_lo, b_hi = (float(s["band"][0]), float(s["band"][1])) if seeded else (None, None)
+            active.append(_Range(i, float(s["lo"]), float(s["hi"]), 0, ranks, b_lo, b_hi))
         passes = 0
         while active:
             passes += 1
@@ -70,8 +104,7 @@ def exact_quantile_ranks(df: DataFrame, cols: Sequence[str], ranks_of: callable,
             bucket = None
             for sid, r in enumerate(active):
                 inside = (F.col("f") == r.f) & (F.col("v") >= F.lit(r.lo)) & (F.col("v") <= F.lit(r.hi))
-                b = F.least(F.floor((F.col("v") - F.lit(r.lo)) / F.lit(r.hi - r.lo) * F.lit(n_buckets)),
-                            F.lit(n_buckets - 1)).cast("int")
+                b = _bucket_of(r, n_buckets)
                 which = F.when(inside, F.lit(sid)) if which is None else which.when(inside, F.lit(sid))
                 bucket = F.when(inside, b) if bucket is None else bucket.when(inside, b)
             hist = (long.select(which.alias("s"), bucket.alias("b"), "v").where(F.col("s").isNotNull())
@@ -115,6 +148,52 @@ def exact_medians(df: DataFrame, cols: Sequence[str], n_buckets: int = 4096) ->
     return out
 
 
+def medians_and_scales(df: DataFrame, cols: Sequence[str], n_buckets: int = 4096
+                       ) -> tuple[dict[str, float | None], dict[str, tuple[float, float]]]:
+    """Medians, and the centre and population spread of each column after filling NULLs with them.
+
+    The moments come from the median search's first pass: with ``k`` non-NULL
+    values of mean ``a`` and population variance ``v`` among ``n`` rows, filling
+    ``n − k`` NULLs with ``m`` gives mean ``c = (k·a + (n − k)·m) / n`` and variance
+    ``(k·v + k·(a − c)² + (n − k)·(m − c)²) / n``. One aggregate fewer than
+    filling and re-scanning.
+    """
+    n_rows = df.count()
+    moments: dict = {}
+    picked = exact_quantile_ranks(df, cols, lambda n: [(n - 1) // 2, n // 2], n_buckets, moments=moments)
+    medians: dict[str, float | None] = {}
+    scales: dict[str, tuple[float, float]] = {}
+    for c in cols:
+        vals = picked[c]
+        if not vals:
+            medians[c] = None
+            continue
+        ks = sorted(vals)
+        m = (vals[ks[0]] + vals[ks[-1]]) / 2.0
+        medians[c] = m
+        k, a, v = moments[c]
+        nulls = n_rows - k
+        center = (k * a + nulls * m) / n_rows
+        var = (k * v + k * (a - center) ** 2 + nulls * (m - center) ** 2) / n_rows
+        spread = var ** 0.5
+        scales[c] = (center, 1.0 if spread == 0 else spread)
+    return medians, scales
+
+
+def level_counts(df: DataFrame, col: str) -> list[tuple[str | None, int]]:
+    """Rows per value of a categorical column, NULL included; categorical levels are few, so read on the driver."""
+    return [(r[col], int(r["count"])) for r in df.groupBy(col).count().collect()]
+
+
+def mode_and_levels(counts: list[tuple[str | None, int]]) -> tuple[str | None, list[str]]:
+    """Commonest non-NULL level (ties to the smallest by code point) and the sorted filled levels."""
+    present = [(v, n) for v, n in counts if v is not None]
+    if not present:
+        return None, []
+    fill = min(present, key=lambda x: (-x[1], x[0].encode("utf-8")))[0]
+    return fill, sorted({v for v, _ in present}, key=lambda x: x.encode("utf-8"))
+
+
 def approx_medians(df: DataFrame, cols: Sequence[str], rel_error: float = 0.001) -> DataFrame:
     """``(feature, fill_value)`` by ``percentile_approx``: one pass, rank error within ``rel_error``·n."""
     accuracy = max(1, int(round(1.0 / rel_error)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import datetime as dt
 
 from carepath import schemas
-from carepath.config import new_work_dir
+from carepath.config import materialize, new_work_dir
 from carepath.functions.ranking import dense_ids
 from carepath.operators import (generate, keys, labs, mart, metrics, prep, quality, requests, scoring, split,
                                 staging, training)
@@ -70,6 +70,11 @@ def labeled_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_mart(spark, data_dir).where(F.col(schemas.LABEL).isNotNull())
 
 
+def clean_mart_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean mart written once to the checkpoint folder, for jobs that read it several times."""
+    return materialize(clean_mart(spark, data_dir))
+
+
 def q_refresh_risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "refresh_risk_mart")
     return mart_jobs.refresh_risk_mart(spark, read_raw(spark, data_dir), root)
@@ -191,7 +196,7 @@ def q_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def q_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """val and test metrics of the model_params scores, stored as one record per split."""
     spec = params_spec(spark, data_dir)
-    assigned = modeling.assign_splits(clean_mart(spark, data_dir)).where(F.col("split").isin("val", "test"))
+    assigned = modeling.assign_splits(clean_mart_once(spark, data_dir)).where(F.col("split").isin("val", "test"))
     perf = metrics.performance(modeling.scored_with(assigned, spec, keep=("split",)), "y", "p", ["split"])
     root = new_work_dir(spark, "model_performance")
     return catalog.store_table(spark, perf, "model_performance", root)
@@ -236,7 +241,7 @@ def q_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.assign_splits(clean_mart(spark, data_dir)).select("enc_id", "split")
+    return modeling.assign_splits(clean_mart_once(spark, data_dir)).select("enc_id", "split")
 
 
 def q_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,12 +254,8 @@ def q_impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labeled_mart(spark, data_dir).persist()
-    try:
-        medians = prep.exact_medians(rows, schemas.NUMERIC_FEATURES)
-        return prep.scale_frame(spark, prep.scale_stats(rows, medians))
-    finally:
-        rows.unpersist()
+    _, scales = prep.medians_and_scales(materialize(labeled_mart(spark, data_dir)), schemas.NUMERIC_FEATURES)
+    return prep.scale_frame(spark, scales)
 
 
 def q_impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,9 +263,9 @@ def q_impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labeled_mart(spark, data_dir)
-    fill = prep.mode_level(rows, "sex").collect()[0]["fill_level"]
-    return prep.one_hot(rows, "sex", fill, prep.levels_of(rows, "sex", fill))
+    rows = materialize(labeled_mart(spark, data_dir))
+    fill, levels = prep.mode_and_levels(prep.level_counts(rows, "sex"))
+    return prep.one_hot(rows, "sex", fill, levels)
 
 
 def q_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,28 +279,24 @@ def q_feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def q_make_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "make_feature_splits")
-    return modeling.make_feature_splits(spark, clean_mart(spark, data_dir), out)
+    return modeling.make_feature_splits(spark, clean_mart_once(spark, data_dir), out)
 
 
 # --- training ---------------------------------------------------------------------------------------
 
 def q_fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = modeling.labeled(clean_mart(spark, data_dir)).persist()
-    try:
-        spec = training.fit_logistic(rows, "y")
-    finally:
-        rows.unpersist()
-    return training.weights_frame(spark, spec)
+    rows = modeling.labeled(clean_mart_once(spark, data_dir))
+    return training.weights_frame(spark, training.fit_logistic(rows, "y"))
 
 
 def q_train_readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "train_readmission_model")
-    modeling.make_feature_splits(spark, clean_mart(spark, data_dir), f"{out}/features")
+    modeling.make_feature_splits(spark, clean_mart_once(spark, data_dir), f"{out}/features")
     return modeling.train_readmission_model(spark, f"{out}/features", f"{out}/ml")
 
 
 def _boosted(spark: SparkSession, data_dir: str):
-    assigned = modeling.assign_splits(clean_mart(spark, data_dir)).persist()
+    assigned = materialize(modeling.assign_splits(clean_mart_once(spark, data_dir)))
     train = assigned.where(F.col("split") == "train")
     spec, model = training.fit_boosted_trees(train, "y")
     return assigned, spec, model
@@ -324,7 +321,7 @@ def q_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def q_export_bi_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports from the clean mart, the trained model's stored metrics and the model_params model."""
     out = new_work_dir(spark, "export_bi_reports")
-    mart_df = clean_mart(spark, data_dir)
+    mart_df = clean_mart_once(spark, data_dir)
     modeling.make_feature_splits(spark, mart_df, f"{out}/features")
     modeling.train_readmission_model(spark, f"{out}/features", f"{out}/ml")
     model_path = f"{out}/params_model"

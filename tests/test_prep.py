@@ -67,3 +67,18 @@ def test_class_weights(spark):
     assert w[0]["weight"] == pytest.approx(0.591549, abs=1e-6)
     assert w[1]["weight"] == pytest.approx(3.230769, abs=1e-6)
     assert sum(r["rows"] * r["weight"] for r in w.values()) == pytest.approx(252)
+
+
+def test_fused_scales_equal_fill_then_scan(spark):
+    rng = random.Random(11)
+    values = [None if rng.random() < 0.2 else round(rng.gauss(10, 3), 2) for _ in range(2000)]
+    df = col_df(spark, values)
+    medians, scales = prep.medians_and_scales(df, ["x"])
+    direct = prep.scale_stats(df, medians)
+    assert scales["x"][0] == pytest.approx(direct["x"][0], rel=1e-12)
+    assert scales["x"][1] == pytest.approx(direct["x"][1], rel=1e-12)
+
+
+def test_mode_and_levels_from_counts():
+    assert prep.mode_and_levels([("M", 3), ("F", 3), (None, 9)]) == ("F", ["F", "M"])
+    assert prep.mode_and_levels([(None, 2)]) == (None, [])
