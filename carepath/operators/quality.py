@@ -108,9 +108,12 @@ def evaluate_rules(spark: SparkSession, rules: Sequence[Rule], tables: Mapping[s
                 if r.ref_table not in tables:
                     raise ValueError(f"rule {r.rule_id}: unknown parent table {r.ref_table!r}")
                 parent = tables[r.ref_table].select(F.col(r.ref_column).alias("v")).where(F.col("v").isNotNull())
-                child = df.select(F.col(r.column_name).alias("v")).where(F.col("v").isNotNull())
+                # Child values are counted first (partial aggregation), so a value held by a
+                # large share of the rows reaches the anti join as a single row.
+                child = (df.select(F.col(r.column_name).alias("v")).where(F.col("v").isNotNull())
+                         .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
                 orphans = child.join(parent, "v", "left_anti")
-                parts.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("failures"))
+                parts.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("failures"))
                              .select(F.lit(r.rule_id).cast("int").alias("rule_id"), "failures"))
     if not parts:
         return spark.createDataFrame([], _failures_schema())

@@ -143,7 +143,7 @@ def seed_synthetic_tables(spark: SparkSession, root: str, n: int = 200, seed: in
     catalog.create_tables(spark, root)
     patients = generate.generate_patients(spark, n, seed)
     encounters = generate.generate_encounters(patients, now, seed)
-    labs = generate.generate_labs(encounters, seed)
+    labs = generate.generate_labs(encounters, seed, n_patients=n)
     made = {
         "patients": patients.select("patient_id", "sex", "age"),
         "encounters": encounters.select("enc_id", "patient_id", "admit_ts", "discharge_ts", "readmit_30d"),

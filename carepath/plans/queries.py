@@ -391,8 +391,10 @@ def q_generate_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def q_generate_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     like = read_table(spark, data_dir, "labs")
-    patients = generate.generate_patients(spark, _synthetic_size(spark, data_dir))
-    return generate.conform(generate.generate_labs(generate.generate_encounters(patients, SYNTHETIC_NOW)), like)
+    n = _synthetic_size(spark, data_dir)
+    patients = generate.generate_patients(spark, n)
+    return generate.conform(generate.generate_labs(generate.generate_encounters(patients, SYNTHETIC_NOW),
+                                                   n_patients=n), like)
 
 
 def q_seed_synthetic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -850,3 +852,70 @@ select t.test_name, cast(count(per.enc_id) as bigint) as encounters_tested,
        count(per.enc_id) * 100.0 / (select count(*) from m) as coverage_pct
 from t left join per on per.test_name = t.test_name group by t.test_name
 """
+
+# Every cell of the three raw tables as (table, column, text value), for rule-driven checks in DuckDB.
+_CELLS_SQL = """
+select 'patients' as t, 'patient_id' as c, patient_id as v from patients
+union all select 'patients', 'sex', sex from patients
+union all select 'patients', 'age', cast(age as varchar) from patients
+union all select 'encounters', 'enc_id', enc_id from encounters
+union all select 'encounters', 'patient_id', patient_id from encounters
+union all select 'encounters', 'admit_ts', cast(admit_ts as varchar) from encounters
+union all select 'encounters', 'discharge_ts', cast(discharge_ts as varchar) from encounters
+union all select 'encounters', 'readmit_30d', cast(readmit_30d as varchar) from encounters
+union all select 'labs', 'lab_id', cast(lab_id as varchar) from labs
+union all select 'labs', 'enc_id', enc_id from labs
+union all select 'labs', 'test_name', test_name from labs
+union all select 'labs', 'value', cast(value as varchar) from labs
+union all select 'labs', 'taken_ts', cast(taken_ts as varchar) from labs
+"""
+
+_RULE_FAILURES_SQL = f"""
+with cells as ({_CELLS_SQL}),
+nn as (
+  select r.rule_id, count(*) filter (where x.v is null) as failures
+  from check_rules r join cells x on x.t = r.table_name and x.c = r.column_name
+  where r.check_type = 'not_null' group by r.rule_id
+),
+rg as (
+  select r.rule_id, count(*) filter (where x.v is not null and (cast(x.v as double) < coalesce(r.min_value, '-inf'::double)
+                                      or cast(x.v as double) > coalesce(r.max_value, 'inf'::double))) as failures
+  from check_rules r join cells x on x.t = r.table_name and x.c = r.column_name
+  where r.check_type = 'range' group by r.rule_id
+),
+av as (
+  select r.rule_id, count(distinct x.v) filter (where x.v is not null and not list_contains(r.accepted, x.v)) as failures
+  from check_rules r join cells x on x.t = r.table_name and x.c = r.column_name
+  where r.check_type = 'accepted_values' group by r.rule_id
+),
+uq_values as (
+  select r.rule_id, x.v, count(*) as n
+  from check_rules r join cells x on x.t = r.table_name and x.c = r.column_name
+  where r.check_type = 'unique' and x.v is not null group by r.rule_id, x.v
+),
+uq as (select rule_id, count(*) filter (where n > 1) as failures from uq_values group by rule_id),
+fk as (
+  select r.rule_id, count(*) as failures
+  from check_rules r join cells x on x.t = r.table_name and x.c = r.column_name
+  where r.check_type = 'foreign_key' and x.v is not null
+    and not exists (select 1 from cells p where p.t = r.ref_table and p.c = r.ref_column and p.v = x.v)
+  group by r.rule_id
+),
+all_failures as (
+  select * from nn union all select * from rg union all select * from av
+  union all select * from uq union all select * from fk
+)
+select r.rule_id, r.table_name, r.column_name, r.check_type,
+       cast(coalesce(sum(f.failures), 0) as bigint) as failures
+from check_rules r left join all_failures f on f.rule_id = r.rule_id
+group by r.rule_id, r.table_name, r.column_name, r.check_type
+"""
+
+CHECK_NOT_NULL_SQL = f"select rule_id, failures from ({_RULE_FAILURES_SQL}) f where check_type = 'not_null'"
+CHECK_UNIQUE_SQL = f"select rule_id, failures from ({_RULE_FAILURES_SQL}) f where check_type = 'unique'"
+CHECK_ACCEPTED_VALUES_SQL = f"select rule_id, failures from ({_RULE_FAILURES_SQL}) f where check_type = 'accepted_values'"
+CHECK_RANGE_SQL = f"select rule_id, failures from ({_RULE_FAILURES_SQL}) f where check_type = 'range'"
+CHECK_FOREIGN_KEY_SQL = f"select rule_id, failures from ({_RULE_FAILURES_SQL}) f where check_type = 'foreign_key'"
+QUALITY_REPORT_SQL = f"""
+select rule_id, table_name, column_name, check_type, failures, failures = 0 as passed from ({_RULE_FAILURES_SQL}) f
+"""
