@@ -261,9 +261,25 @@ def class_weights(df: DataFrame, label: str = "y") -> DataFrame:
     )
 
 
-def feature_table(labeled: DataFrame) -> DataFrame:
-    """Eight features unchanged, then the label as 0/1; ids and timestamps dropped."""
-    return labeled.select(*FEATURES, F.col(LABEL).cast("int").alias(LABEL))
+# Mart columns that are identifiers or timestamps, never features.
+NON_FEATURES = ("enc_id", "patient_id", "admit_ts", "discharge_ts")
+
+
+def feature_columns(df: DataFrame, label: str = LABEL) -> list[str]:
+    """Every column except identifiers, timestamps and the label, in table order."""
+    return [c for c in df.columns if c not in NON_FEATURES and c != label and not c.startswith("_")]
+
+
+def feature_roles(df: DataFrame, label: str = LABEL) -> tuple[list[str], list[str]]:
+    """(categorical, numeric) feature columns: text columns are categorical, the rest numeric."""
+    types = dict(df.dtypes)
+    feats = feature_columns(df, label)
+    return [c for c in feats if types[c] == "string"], [c for c in feats if types[c] != "string"]
+
+
+def feature_table(labeled: DataFrame, label: str = LABEL) -> DataFrame:
+    """The features unchanged, then the label as 0/1; ids and timestamps dropped (absent ones ignored)."""
+    return labeled.select(*feature_columns(labeled, label), F.col(label).cast("int").alias(label))
 
 
 MANIFEST_SCHEMA = T.StructType([

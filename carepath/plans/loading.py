@@ -52,13 +52,15 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     for t in LOAD_ORDER:
         getattr(judged, t).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if full_refresh:
+            # Empty all three tables, children first, so no stored child ever names a missing parent.
+            for t in reversed(LOAD_ORDER):
+                spark.createDataFrame([], schemas.RAW[t]).write.mode("overwrite").parquet(catalog.stored_path(root, t))
         for t in LOAD_ORDER:
             accepted = judged.accepted(t)
-            if full_refresh:
-                catalog.store_table(spark, accepted, t, root)
-            else:
-                fresh = accepted.join(stored[t].select(KEYS[t]), KEYS[t], "left_anti")
-                fresh.write.mode("append").parquet(catalog.stored_path(root, t))
+            if not full_refresh:
+                accepted = accepted.join(stored[t].select(KEYS[t]), KEYS[t], "left_anti")
+            accepted.write.mode("append").parquet(catalog.stored_path(root, t))
         quarantine = None
         for t in LOAD_ORDER:
             q = _quarantine(raw[t], getattr(judged, t), t)

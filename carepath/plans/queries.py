@@ -306,7 +306,7 @@ def q_fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """val and test metrics of the boosted-tree model fitted on the train split."""
     assigned, spec, model = _boosted(spark, data_dir)
     held = assigned.where(F.col("split").isin("val", "test"))
-    scored = training.score_trees(held, spec, model, keep=("split", "y")).withColumnRenamed("probability", "p")
+    scored = training.score_with(held, spec, model, keep=("split", "y")).withColumnRenamed("probability", "p")
     perf = metrics.performance(scored, "y", "p", ["split"])
     root = new_work_dir(spark, "fit_boosted_trees")
     model.write().overwrite().save(f"{root}/model")

@@ -41,7 +41,7 @@ def create_tables(spark: SparkSession, root: str, namespace: str = NAMESPACE) ->
         spark.createDataFrame([], ddl).write.mode("ignore").parquet(stored_path(root, name, namespace))
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified(name, namespace)} ({ddl}) USING parquet "
-            f"LOCATION '{root.rstrip('/')}/{namespace}.db/{name}'"
+            f"LOCATION '{stored_path(root, name, namespace)}'"
         )
     rows = []
     for name in RAW_TABLE_DDL:
