@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 from carepath.config import materialize
 
 DEFAULT_BUCKETS = 1024
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 1 << 16
+
+
+def buckets_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, lo: int = 16, hi: int = MAX_BUCKETS) -> int:
+    """Bucket count keeping about ``rows_per_bucket`` rows per window task, within [lo, hi].
+
+    The upper bound keeps the broadcast offset table small (one row per bucket).
+    """
+    return max(lo, min(hi, -(-n_rows // rows_per_bucket)))
 
 
 def quantile_bucket(df: DataFrame, order_col: str, out_col: str = "_bucket",
@@ -66,10 +76,12 @@ def running_sums(df: DataFrame, order: Sequence[Column], bucket_col: str, value_
     return out.drop(*[f"_off_{v}" for v in value_cols])
 
 
-def dense_ids(df: DataFrame, key: str, out_col: str = "new_id", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def dense_ids(df: DataFrame, key: str, out_col: str = "new_id", n_buckets: int | None = None) -> DataFrame:
     """One row per distinct non-NULL ``key`` with its dense rank from 1 in ascending order."""
     # Written once: the bucket boundaries and the ranking both read it.
     distinct = materialize(df.select(key).where(F.col(key).isNotNull()).distinct(), "distinct_keys")
+    if n_buckets is None:
+        n_buckets = buckets_for(distinct.count())
     bucketed = quantile_bucket(distinct, key, "_bucket", n_buckets)
     ranked = running_sums(bucketed.withColumn("_one", F.lit(1).cast("long")), [F.col(key).asc()],
                           "_bucket", ["_one"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carepath.config import materialize
 from carepath.functions.columns import safe_ratio
-from carepath.functions.ranking import quantile_bucket, running_sums
+from carepath.functions.ranking import buckets_for, quantile_bucket, running_sums
 from carepath.operators.scoring import THRESHOLD
 
 
@@ -48,7 +48,7 @@ def matrix_from_counts() -> Column:
 
 
 def rank_metrics(df: DataFrame, y: str = "y", score: str = "p", group: Sequence[str] = (),
-                 n_buckets: int = 1024) -> DataFrame:
+                 n_buckets: int | None = None) -> DataFrame:
     """``auc_roc`` and ``avg_precision`` per group, exact, ties included.
 
     With ``pos``/``neg`` the positives and negatives at one distinct score and
@@ -61,6 +61,8 @@ def rank_metrics(df: DataFrame, y: str = "y", score: str = "p", group: Sequence[
         F.sum(F.col(y).cast("long")).alias("pos"),
         F.sum((1 - F.col(y)).cast("long")).alias("neg"),
     ), "scores")
+    if n_buckets is None:
+        n_buckets = buckets_for(by_score.count())
     bucketed = quantile_bucket(by_score, score, "_b", n_buckets)
     cum = running_sums(bucketed, [F.col(score).desc()], "_b", ["pos", "neg"], group, descending_buckets=True)
     out = cum.groupBy(*group).agg(
