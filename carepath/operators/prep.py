@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepath.functions.columns import nan_to_null
-from carepath.schemas import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES
+from carepath.schemas import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:

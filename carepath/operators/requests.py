@@ -29,11 +29,15 @@ def _is_number(t: Column) -> Column:
 def _number(x: str, t: Column) -> Column:
     """The field as a double when it is a JSON number or a numeric string, else NULL."""
     text = F.trim(F.expr(f"try_variant_get({x}, '$', 'string')"))
-    from_text = F.when(text.rlike(NUMBER_TEXT), F.expr(f"try_cast(trim(try_variant_get({x}, '$', 'string')) as double)"))
+    from_text = F.when(text.rlike(NUMBER_TEXT), _text_as_double(x))
     return (F.when(_is_number(t), F.expr(f"try_variant_get({x}, '$', 'double')"))
             .when(t == "STRING", from_text))
 
 
+def _text_as_double(x: str) -> Column:
+    return F.expr(f"try_cast(trim(try_variant_get({x}, '$', 'string')) as double)")
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Typed fields and reasons for each request row (no deduplication)."""
     parsed = requests.select("request_id", "received_ts", F.expr("try_parse_json(body)").alias("_v"))
@@ -51,7 +55,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     age_text = F.trim(F.expr("try_variant_get(_x_age, '$', 'string')"))
     age_num = (F.when(_is_number(t["age"]), F.expr("try_variant_get(_x_age, '$', 'double')"))
-               .when((t["age"] == "STRING") & age_text.rlike(INTEGER_TEXT), F.expr("try_cast(trim(try_variant_get(_x_age, '$', 'string')) as double)")))
+               .when((t["age"] == "STRING") & age_text.rlike(INTEGER_TEXT), _text_as_double("_x_age")))
     age_ok = age_num.isNotNull() & (age_num == F.floor(age_num)) & age_num.between(0, 120)
 
     los = _number("_x_length_of_stay_days", t["length_of_stay_days"])
@@ -60,12 +64,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     labs = {f: _number(f"_x_{f}", t[f]) for f in LAB_AVERAGES}
     lab_ok = {f: t[f].isNull() | (t[f] == "VOID") | labs[f].isNotNull() for f in LAB_AVERAGES}
 
-    checks = [("sex", sex_ok), ("age", age_ok), ("length_of_stay_days", los_ok)] + [(f, lab_ok[f]) for f in LAB_AVERAGES]
-    field_reasons = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in checks]))
+    checks = [("sex", sex_ok), ("age", age_ok), ("length_of_stay_days", los_ok)]
+    checks += [(f, lab_ok[f]) for f in LAB_AVERAGES]
+    field_reasons = F.array_compact(F.array(*[
+        F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in checks]))
     reasons = F.when(F.col("_obj"), field_reasons).otherwise(F.array(F.lit("body")))
     out = parsed.select(
         "request_id", "received_ts", reasons.alias("reasons"),
-        sex.alias("_sex"), age_num.alias("_age"), los.alias("_los"), *[labs[f].alias(f"_{f}") for f in LAB_AVERAGES],
+        sex.alias("_sex"), age_num.alias("_age"), los.alias("_los"),
+        *[labs[f].alias(f"_{f}") for f in LAB_AVERAGES],
     )
     valid = F.size("reasons") == 0
     return out.select(

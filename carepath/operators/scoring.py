@@ -157,17 +157,21 @@ def spec_to_rows(spec: LinearSpec) -> list[tuple]:
 class LinearRiskModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """A saved linear readmission model: preprocessing statistics and weights in one artifact."""
 
+    _floats = TypeConverters.toListFloat
+    _strings = TypeConverters.toListString
     intercept = Param(Params._dummy(), "intercept", "bias term", typeConverter=TypeConverters.toFloat)
-    numericColumns = Param(Params._dummy(), "numericColumns", "numeric inputs", typeConverter=TypeConverters.toListString)
+    numericColumns = Param(Params._dummy(), "numericColumns", "numeric inputs", typeConverter=_strings)
     fillValues = Param(Params._dummy(), "fillValues", "fill value per numeric input")
-    centers = Param(Params._dummy(), "centers", "centre per numeric input", typeConverter=TypeConverters.toListFloat)
-    spreads = Param(Params._dummy(), "spreads", "spread per numeric input", typeConverter=TypeConverters.toListFloat)
-    numericWeights = Param(Params._dummy(), "numericWeights", "weight per numeric slot", typeConverter=TypeConverters.toListFloat)
-    levelColumns = Param(Params._dummy(), "levelColumns", "categorical input per level slot", typeConverter=TypeConverters.toListString)
-    levels = Param(Params._dummy(), "levels", "level per level slot", typeConverter=TypeConverters.toListString)
+    centers = Param(Params._dummy(), "centers", "centre per numeric input", typeConverter=_floats)
+    spreads = Param(Params._dummy(), "spreads", "spread per numeric input", typeConverter=_floats)
+    numericWeights = Param(Params._dummy(), "numericWeights", "weight per numeric slot", typeConverter=_floats)
+    levelColumns = Param(Params._dummy(), "levelColumns", "categorical input per level slot", typeConverter=_strings)
+    levels = Param(Params._dummy(), "levels", "level per level slot", typeConverter=_strings)
     fillLevels = Param(Params._dummy(), "fillLevels", "fill level per level slot")
-    levelWeights = Param(Params._dummy(), "levelWeights", "weight per level slot", typeConverter=TypeConverters.toListFloat)
-    threshold = Param(Params._dummy(), "threshold", "probability at or above which the label is 1", typeConverter=TypeConverters.toFloat)
+    levelWeights = Param(Params._dummy(), "levelWeights", "weight per level slot", typeConverter=_floats)
+    threshold = Param(Params._dummy(), "threshold", "probability at or above which the label is 1",
+                      typeConverter=TypeConverters.toFloat)
+    del _floats, _strings
 
     @keyword_only
     def __init__(self, intercept=0.0, numericColumns=None, fillValues=None, centers=None, spreads=None,

@@ -1,6 +1,5 @@
 """Exact stratified split sizes, repeatability and partition independence."""
 
-from pyspark.sql import functions as F
 
 from carepath.operators import split
 
