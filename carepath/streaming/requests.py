@@ -41,7 +41,9 @@ def score_request_stream(spark: SparkSession, source: str, spec: LinearSpec, out
                          checkpoint: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream; scores go to ``out_dir/scores``, rejects to ``out_dir/quarantine``."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider"):
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or ""
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        # Deduplication state grows with distinct request ids: keep it in RocksDB, off the JVM heap.
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(SCORE_REQUESTS)
     if max_files_per_trigger:
