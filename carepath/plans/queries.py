@@ -919,3 +919,40 @@ CHECK_FOREIGN_KEY_SQL = f"select rule_id, failures from ({_RULE_FAILURES_SQL}) f
 QUALITY_REPORT_SQL = f"""
 select rule_id, table_name, column_name, check_type, failures, failures = 0 as passed from ({_RULE_FAILURES_SQL}) f
 """
+
+RUN_DATA_TESTS_SQL = f"""
+with sp as ({STG_PATIENTS_SQL}), se as ({STG_ENCOUNTERS_SQL}), sl as ({STG_LABS_SQL}),
+mr as ({RISK_MART_SQL}),
+s1 as (select 1 as id union all select cast(null as integer)),
+s2 as (select id from s1 where id = 1),
+t(model, column_name, test, failures) as (
+  select 'stg_patients', 'patient_id', 'not_null', count(*) filter (where patient_id is null) from sp
+  union all select 'stg_patients', 'patient_id', 'unique',
+    (select count(*) from (select patient_id from sp where patient_id is not null group by 1 having count(*) > 1))
+  union all select 'stg_patients', 'age', 'not_null', count(*) filter (where age is null) from sp
+  union all select 'stg_patients', 'sex', 'accepted_values',
+    count(distinct sex) filter (where sex is not null and sex not in ('M', 'F')) from sp
+  union all select 'stg_encounters', 'enc_id', 'not_null', count(*) filter (where enc_id is null) from se
+  union all select 'stg_encounters', 'enc_id', 'unique',
+    (select count(*) from (select enc_id from se where enc_id is not null group by 1 having count(*) > 1))
+  union all select 'stg_encounters', 'patient_id', 'not_null', count(*) filter (where patient_id is null) from se
+  union all select 'stg_encounters', 'readmit_30d', 'not_null', count(*) filter (where readmit_30d is null) from se
+  union all select 'stg_labs', 'enc_id', 'not_null', count(*) filter (where enc_id is null) from sl
+  union all select 'stg_labs', 'test_name', 'not_null', count(*) filter (where test_name is null) from sl
+  union all select 'stg_labs', 'value', 'not_null', count(*) filter (where value is null) from sl
+  union all select 'mart_risk_base', 'enc_id', 'not_null', count(*) filter (where enc_id is null) from mr
+  union all select 'mart_risk_base', 'enc_id', 'unique',
+    (select count(*) from (select enc_id from mr where enc_id is not null group by 1 having count(*) > 1))
+  union all select 'mart_risk_base', 'patient_id', 'not_null', count(*) filter (where patient_id is null) from mr
+  union all select 'mart_risk_base', 'readmit_30d', 'not_null', count(*) filter (where readmit_30d is null) from mr
+  union all select 'starter_first', 'id', 'not_null', count(*) filter (where id is null) from s1
+  union all select 'starter_first', 'id', 'unique',
+    (select count(*) from (select id from s1 where id is not null group by 1 having count(*) > 1))
+  union all select 'starter_second', 'id', 'not_null', count(*) filter (where id is null) from s2
+  union all select 'starter_second', 'id', 'unique',
+    (select count(*) from (select id from s2 where id is not null group by 1 having count(*) > 1))
+)
+select model, column_name, test, cast(failures as bigint) as failures,
+       case when failures = 0 then 'pass' else 'fail' end as status
+from t
+"""
