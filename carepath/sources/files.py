@@ -10,6 +10,7 @@ written as a single file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -29,7 +30,6 @@ READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK}
 
 def _text_safe(df: DataFrame) -> DataFrame:
     """Nested columns (arrays, maps, structs) as their text form; CSV holds only scalars."""
-    from pyspark.sql import functions as F
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
@@ -46,13 +46,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    from pyspark.sql import functions as F
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     df = spark.read.schema(schema).options(**READ_OPTIONS).option("mode", "FAILFAST").csv(path)
     return df.select(*[
         F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in schema.fields
+        for f in df.schema.fields
     ])
 
 
