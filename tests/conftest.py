@@ -25,6 +25,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": scratch,
+            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
