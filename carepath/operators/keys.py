@@ -48,7 +48,8 @@ def judge_patients(patients: DataFrame) -> DataFrame:
         .when(~F.col("lo").eqNullSafe(F.col("hi")), "conflicting_key")
         .when(~patient_values_ok(F.col("lo.sex"), F.col("lo.age")), "invalid_value")
     )
-    return prof.withColumn("reason", reason)
+    # ``hi`` only serves the verdict; dropping it halves what later steps carry.
+    return prof.withColumn("reason", reason).drop("hi")
 
 
 def _judge_child(child: DataFrame, table: str, accepted_parent_ids: DataFrame) -> DataFrame:
@@ -64,12 +65,12 @@ def _judge_child(child: DataFrame, table: str, accepted_parent_ids: DataFrame) -
         .when(~F.col("lo").eqNullSafe(F.col("hi")), "conflicting_key")
         .when(F.col(f"lo.{ref}").isNotNull() & F.col("_parent_ok").isNull(), "unknown_parent")
     )
-    return joined.withColumn("reason", reason).drop("_parent", "_parent_ok")
+    return joined.withColumn("reason", reason).drop("_parent", "_parent_ok", "hi")
 
 
 @dataclass
 class Judged:
-    """Per-key verdicts of the three raw tables (columns: key, copies, lo, hi, reason)."""
+    """Per-key verdicts of the three raw tables (columns: key, copies, lo, reason)."""
 
     patients: DataFrame
     encounters: DataFrame
