@@ -956,3 +956,69 @@ select model, column_name, test, cast(failures as bigint) as failures,
        case when failures = 0 then 'pass' else 'fail' end as status
 from t
 """
+
+# Exact split assignment in DuckDB: quotas by largest remainder (ties to label 0), rows ranked
+# within label by md5('42:' || enc_id), then enc_id.
+_SPLIT_SQL = f"""
+with lab as (
+  select enc_id, cast(readmit_30d as integer) as y, md5(concat_ws(':', '42', enc_id)) as h
+  from ({keys.CLEAN_MART_SQL}) m where readmit_30d is not null
+),
+cnt as (select y, count(*) as n_c from lab group by y),
+tot as (select sum(n_c) as n, (sum(n_c) + 4) // 5 as t from cnt),
+q1 as (select c.y, c.n_c, (tot.t * c.n_c) // tot.n as base, (tot.t * c.n_c) % tot.n as rem, tot.t
+       from cnt c, tot),
+q1r as (select *, row_number() over (order by rem desc, y) as r, t - sum(base) over () as left_over from q1),
+tq as (select y, n_c, base + case when r <= left_over then 1 else 0 end as test_c from q1r),
+rest as (select y, n_c - test_c as m_c, test_c from tq),
+tot2 as (select sum(m_c) as m, (sum(m_c) + 4) // 5 as v from rest),
+q2 as (select r.y, r.m_c, r.test_c, (tot2.v * r.m_c) // tot2.m as base, (tot2.v * r.m_c) % tot2.m as rem, tot2.v
+       from rest r, tot2),
+q2r as (select *, row_number() over (order by rem desc, y) as r, v - sum(base) over () as left_over from q2),
+quota as (select y, test_c, base + case when r <= left_over then 1 else 0 end as val_c from q2r),
+ranked as (select l.*, row_number() over (partition by l.y order by l.h, l.enc_id) as rn from lab l)
+select r.enc_id, r.y,
+       case when r.rn <= q.test_c then 'test' when r.rn <= q.test_c + q.val_c then 'val' else 'train' end as split
+from ranked r join quota q on q.y = r.y
+"""
+
+STRATIFIED_SPLIT_SQL = f"select enc_id, split from ({_SPLIT_SQL}) s"
+
+FEATURE_MANIFEST_SQL = f"""
+with c as (select count(*) as n from ({keys.CLEAN_MART_SQL}) m where readmit_30d is not null),
+s as (select n, (n + 4) // 5 as t from c),
+s2 as (select n, t, (n - t + 4) // 5 as v from s)
+select 'readmit_30d' as label, ['sex'] as categoricals,
+       ['age', 'length_of_stay_days', 'avg_hemo', 'avg_glucose', 'avg_creatinine', 'avg_wbc', 'avg_platelets']
+         as numericals,
+       {{'train': cast(n - t - v as bigint), 'val': cast(v as bigint), 'test': cast(t as bigint)}} as rows
+from s2
+"""
+
+MAKE_FEATURE_SPLITS_SQL = f"""
+select m.enc_id, s.split, m.sex, m.age, m.length_of_stay_days, m.avg_hemo, m.avg_glucose, m.avg_creatinine,
+       m.avg_wbc, m.avg_platelets, cast(m.readmit_30d as integer) as readmit_30d
+from ({keys.CLEAN_MART_SQL}) m join ({_SPLIT_SQL}) s on s.enc_id = m.enc_id
+"""
+
+MODEL_PERFORMANCE_SQL = f"""
+with sc as (
+  select s.split, s.y, p.p
+  from ({_SPLIT_SQL}) s join ({_SCORED_SQL}) p on p.enc_id = s.enc_id
+  where s.split in ('val', 'test')
+),
+g as (select split, p, sum(y) as pos, sum(1 - y) as neg from sc group by split, p),
+c as (select split, pos, neg, sum(pos) over (partition by split order by p desc) as tp,
+             sum(neg) over (partition by split order by p desc) as fp from g),
+r as (select split, sum(neg * (tp - pos / 2.0)) / nullif(sum(pos) * sum(neg), 0) as auc_roc,
+             sum(pos * tp / (tp + fp)) / nullif(sum(pos), 0) as avg_precision from c group by split),
+k as (select split, count(*) filter (where y = 0 and p < 0.5) as tn, count(*) filter (where y = 0 and p >= 0.5) as fp,
+             count(*) filter (where y = 1 and p < 0.5) as fn, count(*) filter (where y = 1 and p >= 0.5) as tp,
+             count(*) as n from sc group by split)
+select k.split, r.auc_roc, r.avg_precision,
+       coalesce(2.0 * tp / nullif(2 * tp + fp + fn, 0), 0.0) as f1, (tp + tn) * 1.0 / nullif(n, 0) as accuracy,
+       [[cast(tn as bigint), cast(fp as bigint)], [cast(fn as bigint), cast(tp as bigint)]] as confusion_matrix
+from k join r on r.split = k.split
+"""
+
+EXPORT_BI_REPORTS_SQL = COHORT_OVERVIEW_SQL

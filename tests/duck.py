@@ -42,7 +42,7 @@ def _norm(v, places: int):
     if hasattr(v, "asDict"):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
+        return tuple(_norm(x, places) for x in v.values())
     return v
 
 
