@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lab tests the model reads, with the mart column of each test's mean.
@@ -60,17 +60,17 @@ def test_coverage(staged_labs: DataFrame, mart: DataFrame) -> DataFrame:
                .groupBy("enc_id", "test_name").agg(F.count(F.lit(1)).alias("results")))
     ids = mart.select("enc_id")
     joined = per_enc.join(ids, "enc_id", "inner")
-    total = mart.agg(F.count(F.lit(1)).alias("mart_encounters"))
     stats = joined.groupBy("test_name").agg(
-        F.count(F.lit(1)).alias("encounters_tested"), F.sum("results").cast("long").alias("results"))
-    tests = stats.sparkSession.createDataFrame([(t,) for t in LAB_TESTS], "test_name string")
-    # Five listed tests and one total row: bounded broadcasts.
-    out = tests.join(F.broadcast(stats), "test_name", "left").withColumn("_j", F.lit(1)) \
-        .join(F.broadcast(total.withColumn("_j", F.lit(1))), "_j")
-    return out.select(
-        "test_name",
-        F.coalesce("encounters_tested", F.lit(0)).cast("long").alias("encounters_tested"),
-        F.coalesce("results", F.lit(0)).cast("long").alias("results"),
-        F.try_divide(F.coalesce("encounters_tested", F.lit(0)).cast("double") * 100,
-                     F.col("mart_encounters").cast("double")).alias("coverage_pct"),
-    )
+        F.count(F.lit(1)).cast("long").alias("encounters_tested"), F.sum("results").cast("long").alias("results"))
+    total = mart.agg(F.lit(None).cast("string").alias("test_name"), F.count(F.lit(1)).cast("long").alias("encounters_tested"),
+                     F.lit(0).cast("long").alias("results"))
+    listed = stats.sparkSession.createDataFrame([(t, 0, 0) for t in LAB_TESTS],
+                                                "test_name string, encounters_tested long, results long")
+    # At most six rows meet here (five tests and the mart total), so one small window finishes it.
+    rows = stats.unionByName(listed).unionByName(total).groupBy("test_name").agg(
+        F.sum("encounters_tested").alias("encounters_tested"), F.sum("results").alias("results"))
+    mart_total = F.max(F.when(F.col("test_name").isNull(), F.col("encounters_tested"))).over(Window.partitionBy())
+    return rows.select(
+        "test_name", "encounters_tested", "results",
+        F.try_divide(F.col("encounters_tested").cast("double") * 100, mart_total.cast("double")).alias("coverage_pct"),
+    ).where(F.col("test_name").isNotNull())

@@ -93,9 +93,11 @@ def performance(scored: DataFrame, y: str = "y", p: str = "p", group: Sequence[s
     ranks = rank_metrics(rows, y, p, group)
     if group:
         joined = ranks.join(counts, list(group), "full")
-    else:
-        joined = ranks.withColumn("_k", F.lit(1)).join(counts.withColumn("_k", F.lit(1)), "_k").drop("_k")
-    return joined.select(*group, "auc_roc", "avg_precision", "f1", "accuracy", "confusion_matrix")
+        return joined.select(*group, "auc_roc", "avg_precision", "f1", "accuracy", "confusion_matrix")
+    # Two one-row results: stack them and keep each column's non-NULL value.
+    cols = ["auc_roc", "avg_precision", "f1", "accuracy", "confusion_matrix"]
+    stacked = ranks.unionByName(counts, allowMissingColumns=True)
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
 def classification_report(scored: DataFrame, y: str = "y", p: str = "p", threshold: float = THRESHOLD) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -252,12 +252,14 @@ def one_hot(df: DataFrame, col: str, fill_level: str | None, levels: Sequence[st
 def class_weights(df: DataFrame, label: str = "y") -> DataFrame:
     """Balanced weights ``n / (k · n_c)`` per label present: ``label, rows, weight``."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    totals = counts.agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("k"))
-    # Both sides hold one row per label (k rows) or one row: a bounded broadcast.
-    return counts.withColumn("_j", F.lit(1)).join(F.broadcast(totals.withColumn("_j", F.lit(1))), "_j").select(
+    # The window spans one row per label present, so it stays tiny whatever the data size.
+    everything = Window.partitionBy()
+    n = F.sum("rows").over(everything)
+    k = F.count(F.lit(1)).over(everything)
+    return counts.select(
         F.col(label).cast("int").alias("label"),
         F.col("rows").cast("long").alias("rows"),
-        (F.col("n") / (F.col("k") * F.col("rows"))).cast("double").alias("weight"),
+        (n / (k * F.col("rows"))).cast("double").alias("weight"),
     )
 
 

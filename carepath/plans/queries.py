@@ -86,7 +86,10 @@ def q_load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart.cohort_overview(clean_mart(spark, data_dir))
+    """The KPI row, written as a one-row CSV report with a header and returned as written."""
+    out = new_work_dir(spark, "cohort_overview")
+    files.write_csv(mart.cohort_overview(clean_mart(spark, data_dir)), out, single_file=True)
+    return files.read_csv(spark, out, schemas.COHORT)
 
 
 def q_labs_after_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,8 +276,11 @@ def q_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column roles and split sizes, written as a JSON manifest and returned as written."""
     counts = split.label_counts(modeling.labeled(clean_mart(spark, data_dir)), "y")
-    return prep.manifest_frame(spark, split.split_sizes(counts))
+    out = new_work_dir(spark, "feature_manifest")
+    files.write_json(prep.manifest_frame(spark, split.split_sizes(counts)), f"{out}/meta")
+    return files.read_json(spark, f"{out}/meta", prep.MANIFEST_SCHEMA)
 
 
 def q_make_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +338,14 @@ def q_export_bi_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- requests --------------------------------------------------------------------------------------
 
 def q_validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.validate_requests(read_table(spark, data_dir, "score_requests"))
+    """Typed features or reasons per request; rejected requests are quarantined with their reasons."""
+    root = new_work_dir(spark, "validate_requests")
+    checked = requests.validate_requests(read_table(spark, data_dir, "score_requests"))
+    checked.write.mode("overwrite").parquet(f"{root}/checked")
+    stored = spark.read.schema(checked.schema).parquet(f"{root}/checked")
+    stored.where(~F.col("valid")).select("request_id", "received_ts", "reasons") \
+        .write.mode("overwrite").parquet(f"{root}/quarantine")
+    return stored
 
 
 def q_score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
