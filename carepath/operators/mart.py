@@ -103,6 +103,21 @@ def cohort_by_segment(mart: DataFrame) -> DataFrame:
     )
 
 
+def cohort_by_month(mart: DataFrame) -> DataFrame:
+    """Cohort KPIs per calendar month of admission (UTC), for trend charts."""
+    utc_wall_clock = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("admit_ts").cast("timestamp_ntz"))
+    month = F.date_format(utc_wall_clock, "yyyy-MM")
+    return mart.groupBy(month.alias("admit_month")).agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.sum(F.when(F.col("readmit_30d"), 1).otherwise(0)).cast("long").alias("readmits"),
+        F.avg("length_of_stay_days").alias("_los"),
+    ).select(
+        "admit_month", "encounters", "readmits",
+        round_half_up(safe_ratio(F.col("readmits") * 100, F.col("encounters"), None), 2).alias("readmit_rate_pct"),
+        round_half_up(F.col("_los"), 2).alias("avg_los"),
+    )
+
+
 # DuckDB oracle of the mart over the tables as given.
 RISK_MART_SQL = """
 with stg_patients as (

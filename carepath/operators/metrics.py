@@ -139,3 +139,21 @@ def classification_report(scored: DataFrame, y: str = "y", p: str = "p", thresho
         avg_row("weighted avg", w0, w1),
     )).alias("r")).select("r.*")
     return rows
+
+
+def calibration_by_bin(scored: DataFrame, y: str = "y", p: str = "p", n_bins: int = 10) -> DataFrame:
+    """Reliability table: per equal-width probability bin, rows, mean predicted and observed rate.
+
+    One hash aggregate over at most ``n_bins`` groups; a probability of exactly 1 falls in the last bin.
+    """
+    b = F.least(F.floor(F.col(p) * n_bins), F.lit(n_bins - 1)).cast("int")
+    return scored.where(F.col(p).isNotNull()).groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(p).alias("mean_predicted"),
+        F.avg(F.col(y).cast("double")).alias("observed_rate"),
+    ).select(
+        "bin",
+        (F.col("bin") / F.lit(float(n_bins))).alias("bin_low"),
+        ((F.col("bin") + 1) / F.lit(float(n_bins))).alias("bin_high"),
+        "rows", "mean_predicted", "observed_rate",
+    )

@@ -431,6 +431,14 @@ def q_lab_test_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return labs.test_coverage(staging.stg_labs(keys.accepted_labs(raw)), keys.clean_mart(raw))
 
 
+def q_calibration_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.calibration_by_bin(scored_labeled(spark, data_dir))
+
+
+def q_cohort_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.cohort_by_month(clean_mart(spark, data_dir))
+
+
 # --- DuckDB reference SQL over the raw tables (views named as the tables) -------------------------
 
 STG_PATIENTS_SQL = "select patient_id, upper(sex) as sex, cast(age as integer) as age from patients"
@@ -1035,3 +1043,19 @@ from k join r on r.split = k.split
 """
 
 EXPORT_BI_REPORTS_SQL = COHORT_OVERVIEW_SQL
+
+CALIBRATION_BY_BIN_SQL = f"""
+select cast(least(floor(p * 10), 9) as integer) as bin,
+       cast(least(floor(p * 10), 9) as integer) / 10.0 as bin_low,
+       (cast(least(floor(p * 10), 9) as integer) + 1) / 10.0 as bin_high,
+       cast(count(*) as bigint) as rows, avg(p) as mean_predicted, avg(cast(y as double)) as observed_rate
+from ({_LABELED_SCORES_SQL}) s where p is not null group by 1
+"""
+
+COHORT_BY_MONTH_SQL = f"""
+select strftime(admit_ts, '%Y-%m') as admit_month, cast(count(*) as bigint) as encounters,
+       cast(sum(case when readmit_30d then 1 else 0 end) as bigint) as readmits,
+       round(100.0 * sum(case when readmit_30d then 1 else 0 end) / count(*), 2) as readmit_rate_pct,
+       round(avg(length_of_stay_days), 2) as avg_los
+from ({keys.CLEAN_MART_SQL}) m group by 1
+"""
