@@ -45,8 +45,10 @@ def make_feature_splits(spark: SparkSession, mart: DataFrame, out_dir: str,
     stored_path = f"{out_dir}/assignment"
     assigned.select(*out_cols, F.col("y").alias(schemas.LABEL)).write.mode("overwrite").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
-    for s in SPLITS:
-        files.write_csv(stored.where(F.col("split") == s).select(*schemas.FEATURES, schemas.LABEL), f"{out_dir}/{s}")
+    # One write, one folder per split (split=train, split=val, split=test); the split is the folder,
+    # so the files hold the features and the label only.
+    files.write_csv(stored.select(*schemas.FEATURES, schemas.LABEL, "split"), f"{out_dir}/splits",
+                    partition_by="split")
     sizes = {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
     unlabeled = mart.where(F.col(schemas.LABEL).isNull()).count()
     manifest = prep.manifest_frame(spark, sizes).withColumn("rows_unlabeled", F.lit(unlabeled).cast("long"))
@@ -54,18 +56,24 @@ def make_feature_splits(spark: SparkSession, mart: DataFrame, out_dir: str,
     return stored
 
 
-def read_split(spark: SparkSession, splits_dir: str, name: str) -> DataFrame:
-    return files.read_csv(spark, f"{splits_dir}/{name}", schemas.FEATURE_ROWS)
+def split_path(folder: str, name: str) -> str:
+    """The folder of one split inside a folder partitioned by ``split``."""
+    return f"{folder}/split={name}"
 
 
-def train_readmission_model(spark: SparkSession, splits_dir: str, out_dir: str) -> DataFrame:
+def read_split(spark: SparkSession, features_dir: str, name: str) -> DataFrame:
+    """One split's feature rows as written by :func:`make_feature_splits`, with the declared schema."""
+    return files.read_csv(spark, split_path(f"{features_dir}/splits", name), schemas.FEATURE_ROWS)
+
+
+def train_readmission_model(spark: SparkSession, features_dir: str, out_dir: str) -> DataFrame:
     """Fit preprocessing and the weighted logistic model on train; measure val and test.
 
     Saves the model (preprocessing and weights as one artifact), per-split
     metrics as JSON records and the test classification report; returns the
     val and test metric rows.
     """
-    train = read_split(spark, splits_dir, "train").withColumn("y", F.col(schemas.LABEL)) \
+    train = read_split(spark, features_dir, "train").withColumn("y", F.col(schemas.LABEL)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         spec = training.fit_logistic(train, "y")
@@ -75,7 +83,7 @@ def train_readmission_model(spark: SparkSession, splits_dir: str, out_dir: str)
     model.write().overwrite().save(f"{out_dir}/model")
     held_out = None
     for s in ("val", "test"):
-        part = read_split(spark, splits_dir, s).withColumn("split", F.lit(s))
+        part = read_split(spark, features_dir, s).withColumn("split", F.lit(s))
         held_out = part if held_out is None else held_out.unionByName(part)
     scored = held_out.select("split", F.col(schemas.LABEL).alias("y"),
                              scoring.probability_column(spec).alias("p")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -83,8 +91,8 @@ def train_readmission_model(spark: SparkSession, splits_dir: str, out_dir: str)
         perf = metrics.performance(scored, "y", "p", ["split"])
         perf.write.mode("overwrite").parquet(f"{out_dir}/performance")
         stored = spark.read.parquet(f"{out_dir}/performance")
-        for s in ("val", "test"):
-            files.write_json(stored.where(F.col("split") == s).drop("split"), f"{out_dir}/metrics/{s}")
+        # One record per split, in folders split=val and split=test.
+        files.write_json(stored, f"{out_dir}/metrics", partition_by="split")
         report = metrics.classification_report(scored.where(F.col("split") == "test"), "y", "p")
         files.write_csv(report, f"{out_dir}/classification_report", single_file=True)
     finally:
@@ -108,15 +116,16 @@ def export_bi_reports(spark: SparkSession, mart: DataFrame, metrics_dir: str, mo
     Returns the cohort overview row as written.
     """
     for s in ("val", "test"):
-        if not path_exists(spark, f"{metrics_dir}/{s}"):
-            raise FileNotFoundError(f"no {s} metrics at {metrics_dir}/{s}")
+        if not path_exists(spark, split_path(metrics_dir, s)):
+            raise FileNotFoundError(f"no {s} metrics at {split_path(metrics_dir, s)}")
     spec = scoring.load_model(spark, model_path).spec()
     files.write_csv(cohort_overview(mart), f"{out_dir}/cohort_overview", single_file=True)
     perf_schema = schemas.METRICS
     record = type(perf_schema)([f for f in perf_schema.fields if f.name != "split"])
     perf = None
     for i, s in enumerate(("val", "test")):
-        rec = files.read_json(spark, f"{metrics_dir}/{s}", record).select(F.lit(s).alias("split"), F.lit(i).alias("_o"), "*")
+        rec = files.read_json(spark, split_path(metrics_dir, s), record).select(
+            F.lit(s).alias("split"), F.lit(i).alias("_o"), "*")
         perf = rec if perf is None else perf.unionByName(rec)
     files.write_csv(perf.orderBy("_o").drop("_o"), f"{out_dir}/model_performance", single_file=True)
     importance = linear_importance(spark, spec)

@@ -39,11 +39,16 @@ def _text_safe(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite",
+              partition_by: str | None = None) -> None:
+    """Header CSV; ``single_file`` for small reports, ``partition_by`` for one folder per value."""
     out = _text_safe(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    writer = out.write.mode(mode).options(**WRITE_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -55,9 +60,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     ])
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """A small record set as one JSON-lines file."""
-    df.coalesce(1).write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
+    """A small record set as JSON lines: one file, or one folder per ``partition_by`` value."""
+    writer = df.coalesce(1).write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:

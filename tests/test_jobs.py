@@ -26,10 +26,10 @@ def test_feature_splits_round_trip(spark, sf001_mart, scratch_dir):
     labeled = sf001_mart.where(F.col("readmit_30d").isNotNull())
     assert stored.count() == labeled.count() == stored.select("enc_id").distinct().count()
     for s in ("train", "val", "test"):
-        back = files.read_csv(spark, f"{scratch_dir}/{s}", schemas.FEATURE_ROWS)
+        back = files.read_csv(spark, f"{scratch_dir}/splits/split={s}", schemas.FEATURE_ROWS)
         want = stored.where(F.col("split") == s).select(*schemas.FEATURES, "readmit_30d")
         assert sorted(back.collect(), key=str) == sorted(want.collect(), key=str)
-        header = spark.read.text(f"{scratch_dir}/{s}").first()["value"]
+        header = spark.read.text(f"{scratch_dir}/splits/split={s}").first()["value"]
         assert header.split(",")[-1] == "readmit_30d" and "enc_id" not in header
     meta_dir = local_path(f"{scratch_dir}/meta")
     meta = json.loads(open(os.path.join(meta_dir, [f for f in os.listdir(meta_dir) if f.endswith(".json")][0])).read())
@@ -43,7 +43,7 @@ def test_training_job_laws_and_artifacts(spark, sf001_mart, scratch_dir):
     perf = {r["split"]: r for r in modeling.train_readmission_model(spark, f"{scratch_dir}/f", f"{scratch_dir}/ml").collect()}
     assert set(perf) == {"val", "test"}
     for s, r in perf.items():
-        part = files.read_csv(spark, f"{scratch_dir}/f/{s}", schemas.FEATURE_ROWS)
+        part = files.read_csv(spark, f"{scratch_dir}/f/splits/split={s}", schemas.FEATURE_ROWS)
         m = r["confusion_matrix"]
         assert sum(map(sum, m)) == part.count()
         assert sum(m[0]) == part.where("readmit_30d = 0").count()
