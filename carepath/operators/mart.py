@@ -118,6 +118,36 @@ def cohort_by_month(mart: DataFrame) -> DataFrame:
     )
 
 
+READMIT_WINDOW_DAYS = 30
+
+
+def derive_readmissions(mart: DataFrame, window_days: int = READMIT_WINDOW_DAYS) -> DataFrame:
+    """Per encounter: was the same patient admitted again within ``window_days`` after discharge?
+
+    Time is cut into buckets of ``window_days``. An admission in (discharge, discharge + window]
+    lies in the discharge's bucket (then it is any admission there later than the discharge) or in
+    the next bucket (then the bucket's earliest admission decides). So only the earliest and latest
+    admission per (patient, bucket) are needed: one partially aggregated group-by and two joins on
+    unique keys, with no per-patient window and no pairs of encounters. Open stays and stays that
+    end before they start get NULL.
+    """
+    width = window_days * 86_400_000_000
+    admit_us = F.unix_micros("admit_ts")
+    adm = (mart.where(F.col("patient_id").isNotNull() & F.col("admit_ts").isNotNull())
+           .groupBy("patient_id", F.floor(admit_us / F.lit(width)).alias("bucket"))
+           .agg(F.min(admit_us).alias("first_us"), F.max(admit_us).alias("last_us")))
+    d_us = F.unix_micros("discharge_ts")
+    enc = mart.select("enc_id", "patient_id", "admit_ts", "discharge_ts", "readmit_30d",
+                      d_us.alias("d_us"), F.floor(d_us / F.lit(width)).alias("k"))
+    same = adm.select("patient_id", F.col("bucket").alias("k"), F.col("last_us").alias("same_last"))
+    nxt = adm.select("patient_id", (F.col("bucket") - 1).alias("k"), F.col("first_us").alias("next_first"))
+    joined = enc.join(same, ["patient_id", "k"], "left").join(nxt, ["patient_id", "k"], "left")
+    evaluable = F.col("discharge_ts").isNotNull() & (F.col("discharge_ts") >= F.col("admit_ts"))
+    found = (F.coalesce(F.col("same_last") > F.col("d_us"), F.lit(False))
+             | F.coalesce(F.col("next_first") <= F.col("d_us") + F.lit(width), F.lit(False)))
+    return joined.select("enc_id", "readmit_30d", F.when(evaluable, found).alias("readmit_30d_derived"))
+
+
 # DuckDB oracle of the mart over the tables as given.
 RISK_MART_SQL = """
 with stg_patients as (

@@ -439,6 +439,10 @@ def q_cohort_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.cohort_by_month(clean_mart(spark, data_dir))
 
 
+def q_derived_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.derive_readmissions(clean_mart(spark, data_dir))
+
+
 # --- DuckDB reference SQL over the raw tables (views named as the tables) -------------------------
 
 STG_PATIENTS_SQL = "select patient_id, upper(sex) as sex, cast(age as integer) as age from patients"
@@ -1059,3 +1063,12 @@ select strftime(admit_ts, '%Y-%m') as admit_month, cast(count(*) as bigint) as e
        round(avg(length_of_stay_days), 2) as avg_los
 from ({keys.CLEAN_MART_SQL}) m group by 1
 """
+
+DERIVED_READMISSIONS_SQL = f"""
+with m as ({keys.CLEAN_MART_SQL})
+select e.enc_id, e.readmit_30d,
+       case when e.discharge_ts is null or e.admit_ts is null or e.discharge_ts < e.admit_ts then null
+            else exists (select 1 from m o where o.patient_id = e.patient_id and o.admit_ts > e.discharge_ts
+                         and o.admit_ts <= e.discharge_ts + interval 30 day) end as readmit_30d_derived
+from m e
+"""

@@ -83,3 +83,33 @@ def test_late_results(spark, edge_tables):
     out = by_id(labs.late_results(m, staging.stg_labs(edge_tables["labs"])))
     # e1's second glucose comes after discharge; e4 was "discharged" before admission, so its lab is late too.
     assert {k: r["late_results"] for k, r in out.items()} == {"e1": 1, "e4": 1}
+
+
+def test_derived_readmissions_against_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from carepath.operators.mart import derive_readmissions
+
+    rng = random.Random(3)
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for p in range(40):
+        t = base + dt.timedelta(days=rng.randint(0, 200))
+        for i in range(rng.randint(1, 5)):
+            stay = dt.timedelta(hours=rng.randint(-10, 200))
+            discharge = None if rng.random() < 0.1 else t + stay
+            rows.append((f"p{p}e{i}", f"p{p}", t, discharge, rng.random() < 0.2))
+            gap = rng.choice([dt.timedelta(days=30), dt.timedelta(days=30, microseconds=1),
+                              dt.timedelta(days=rng.randint(1, 60)), dt.timedelta(0)])
+            t = (discharge or t) + gap
+    df = spark.createDataFrame(rows, "enc_id string, patient_id string, admit_ts timestamp, "
+                                     "discharge_ts timestamp, readmit_30d boolean")
+    got = {r["enc_id"]: r["readmit_30d_derived"] for r in derive_readmissions(df).collect()}
+    window = dt.timedelta(days=30)
+    for enc, pat, admit, discharge, _ in rows:
+        if discharge is None or discharge < admit:
+            want = None
+        else:
+            want = any(p2 == pat and discharge < a2 <= discharge + window for _, p2, a2, _, _ in rows)
+        assert got[enc] == want, enc
