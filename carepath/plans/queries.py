@@ -443,6 +443,13 @@ def q_derived_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.derive_readmissions(clean_mart(spark, data_dir))
 
 
+def q_request_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume, validity and mean score of the scoring requests under model_params."""
+    checked = materialize(requests.validate_requests(read_table(spark, data_dir, "score_requests")), "checked")
+    scored = scoring.score(checked.where("valid"), params_spec(spark, data_dir), keep=["request_id"])
+    return requests.daily_summary(checked, scored)
+
+
 # --- DuckDB reference SQL over the raw tables (views named as the tables) -------------------------
 
 STG_PATIENTS_SQL = "select patient_id, upper(sex) as sex, cast(age as integer) as age from patients"
@@ -1072,3 +1079,14 @@ select e.enc_id, e.readmit_30d,
                          and o.admit_ts <= e.discharge_ts + interval 30 day) end as readmit_30d_derived
 from m e
 """
+
+REQUEST_DAILY_SUMMARY_SQL = f"""
+with v as ({VALIDATE_REQUESTS_SQL}),
+s as ({_REQUEST_SCORES_SQL})
+select cast(v.received_ts as date) as day, cast(count(*) as bigint) as requests,
+       cast(count(*) filter (where v.valid) as bigint) as valid_requests,
+       count(*) filter (where v.valid) * 1.0 / count(*) as valid_share,
+       avg(s.p) as mean_probability, avg(case when s.p >= 0.5 then 1.0 when s.p is not null then 0.0 end) as high_risk_share
+from v left join s on s.request_id = v.request_id
+group by 1
+"""

@@ -41,3 +41,21 @@ def test_jdbc_parallel_ranges_lose_and_repeat_nothing(spark):
     back = jdbc.read_jdbc_ranges(spark, url, "T", "k", 100, 900, 6, props)
     assert back.rdd.getNumPartitions() == 6
     assert sorted(back.collect(), key=str) == sorted(src.collect(), key=str)
+
+
+def test_pretty_printed_json_record(spark, scratch_dir):
+    import json
+    import os
+
+    from carepath.config import local_path
+    from carepath.schemas import METRICS
+
+    record = {"auc_roc": 0.6722, "avg_precision": 0.3254, "f1": 0.3429, "accuracy": 0.6406,
+              "confusion_matrix": [[35, 19], [4, 6]]}
+    folder = local_path(f"{scratch_dir}/metrics")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "val.json"), "w") as fh:
+        fh.write(json.dumps(record, indent=2))
+    schema = type(METRICS)([f for f in METRICS.fields if f.name != "split"])
+    row = files.read_json(spark, folder, schema, multiline=True).collect()[0]
+    assert row["confusion_matrix"] == [[35, 19], [4, 6]] and row["auc_roc"] == 0.6722

@@ -77,3 +77,12 @@ def test_missing_model_is_an_error(spark, scratch_dir):
 def test_roundtrip_query_equals_predict_proba(spark, sf0001):
     from carepath.plans import queries as q
     assert sorted(q.q_model_roundtrip(spark, sf0001).collect()) == sorted(q.q_predict_proba(spark, sf0001).collect())
+
+
+def test_feature_names_and_linear_importance(spark, spec):
+    from carepath.plans import modeling
+    assert scoring.feature_names(spec) == [(0, "age"), (1, "length_of_stay_days"), (2, "sex__F"), (3, "sex__M")]
+    rows = modeling.linear_importance(spark, spec).collect()
+    assert [r["feature"] for r in rows] == ["age", "length_of_stay_days", "sex__F", "sex__M"]
+    assert [r["raw_weight"] for r in rows] == [0.5, -0.3, -0.1, 0.1]
+    assert all(r["importance"] == abs(r["raw_weight"]) for r in rows)
