@@ -106,3 +106,16 @@ def env_flag(name: str, default: bool = False) -> bool:
     if value is None:
         return default
     return value.strip().lower() in {"1", "true", "yes", "on"}
+
+
+def run_concurrently(*steps) -> list:
+    """Run independent steps (each submitting its own Spark jobs) from parallel threads.
+
+    Spark schedules jobs from several threads side by side, so small independent writes share
+    the executors instead of queueing. The first failure is raised after all steps finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [f.result() for f in futures]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carepath.operators.keys import Judged, judge_raw, load_counts
 from carepath import schemas
+from carepath.config import run_concurrently
 from carepath.schemas import KEYS
 from carepath.sources import catalog
 
@@ -51,7 +52,7 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     # Each verdict table feeds the write, the quarantine and the counts: keep it rather than recompute.
     for t in LOAD_ORDER:
         getattr(judged, t).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    def write_tables() -> None:
         if full_refresh:
             # Empty all three tables, children first, so no stored child ever names a missing parent.
             for t in reversed(LOAD_ORDER):
@@ -61,12 +62,22 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
             if not full_refresh:
                 accepted = accepted.join(stored[t].select(KEYS[t]), KEYS[t], "left_anti")
             accepted.write.mode("append").parquet(catalog.stored_path(root, t))
+
+    def write_quarantine() -> None:
         quarantine = None
         for t in LOAD_ORDER:
             q = _quarantine(raw[t], getattr(judged, t), t)
             quarantine = q if quarantine is None else quarantine.unionByName(q)
-        catalog.store_table(spark, quarantine, "quarantine", root)
-        counts = catalog.store_table(spark, load_counts(judged), "load_counts", root)
+        quarantine.write.mode("overwrite").parquet(catalog.stored_path(root, "quarantine"))
+
+    def write_counts() -> None:
+        load_counts(judged).write.mode("overwrite").parquet(catalog.stored_path(root, "load_counts"))
+
+    try:
+        # Three independent outputs of the same cached verdicts, submitted as concurrent Spark jobs;
+        # the tables themselves are still written parents first.
+        run_concurrently(write_tables, write_quarantine, write_counts)
+        counts = spark.read.parquet(catalog.stored_path(root, "load_counts"))
     finally:
         for t in LOAD_ORDER:
             getattr(judged, t).unpersist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.config import run_concurrently
 from carepath.operators.labs import lab_pivot_avg
 from carepath.operators.mart import build_mart
 from carepath.operators.quality import DECLARED_TESTS, run_tests, starter_first, starter_second
@@ -17,8 +18,11 @@ def build_models(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> d
     """One model run: staging views, the stored mart, and the two starter models."""
     staged = publish_staging(raw)
     mart = build_mart(staged["stg_encounters"], staged["stg_patients"], lab_pivot_avg(staged["stg_labs"]))
-    stored_mart = catalog.store_table(spark, mart, "mart_risk_base", root)
-    first = catalog.store_table(spark, starter_first(spark), "starter_first", root)
+    # The mart and the first starter model are independent writes.
+    stored_mart, first = run_concurrently(
+        lambda: catalog.store_table(spark, mart, "mart_risk_base", root),
+        lambda: catalog.store_table(spark, starter_first(spark), "starter_first", root),
+    )
     second = catalog.publish_view(starter_second(first), "starter_second")
     return {**staged, "mart_risk_base": stored_mart, "starter_first": first, "starter_second": second}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath import schemas
-from carepath.config import path_exists
+from carepath.config import path_exists, run_concurrently
 from carepath.operators import metrics, prep, scoring, split, training
 from carepath.operators.mart import cohort_overview
 from carepath.sources import catalog, files
@@ -46,11 +46,19 @@ def make_feature_splits(spark: SparkSession, mart: DataFrame, out_dir: str,
     assigned.select(*out_cols, F.col("y").alias(schemas.LABEL)).write.mode("overwrite").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
     # One write, one folder per split (split=train, split=val, split=test); the split is the folder,
-    # so the files hold the features and the label only.
-    files.write_csv(stored.select(*schemas.FEATURES, schemas.LABEL, "split"), f"{out_dir}/splits",
-                    partition_by="split")
-    sizes = {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
-    unlabeled = mart.where(F.col(schemas.LABEL).isNull()).count()
+    # so the files hold the features and the label only. The files and both counts are independent
+    # Spark jobs over stored data, so they run side by side.
+    def write_files() -> None:
+        files.write_csv(stored.select(*schemas.FEATURES, schemas.LABEL, "split"), f"{out_dir}/splits",
+                        partition_by="split")
+
+    def split_sizes() -> dict:
+        return {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
+
+    def unlabeled_rows() -> int:
+        return mart.where(F.col(schemas.LABEL).isNull()).count()
+
+    _, sizes, unlabeled = run_concurrently(write_files, split_sizes, unlabeled_rows)
     manifest = prep.manifest_frame(spark, sizes).withColumn("rows_unlabeled", F.lit(unlabeled).cast("long"))
     files.write_json(manifest, f"{out_dir}/meta")
     return stored
@@ -119,7 +127,6 @@ def export_bi_reports(spark: SparkSession, mart: DataFrame, metrics_dir: str, mo
         if not path_exists(spark, split_path(metrics_dir, s)):
             raise FileNotFoundError(f"no {s} metrics at {split_path(metrics_dir, s)}")
     spec = scoring.load_model(spark, model_path).spec()
-    files.write_csv(cohort_overview(mart), f"{out_dir}/cohort_overview", single_file=True)
     perf_schema = schemas.METRICS
     record = type(perf_schema)([f for f in perf_schema.fields if f.name != "split"])
     perf = None
@@ -127,9 +134,13 @@ def export_bi_reports(spark: SparkSession, mart: DataFrame, metrics_dir: str, mo
         rec = files.read_json(spark, split_path(metrics_dir, s), record).select(
             F.lit(s).alias("split"), F.lit(i).alias("_o"), "*")
         perf = rec if perf is None else perf.unionByName(rec)
-    files.write_csv(perf.orderBy("_o").drop("_o"), f"{out_dir}/model_performance", single_file=True)
     importance = linear_importance(spark, spec)
-    files.write_csv(importance, f"{out_dir}/feature_importance", single_file=True)
+    # Three independent reports, written side by side.
+    run_concurrently(
+        lambda: files.write_csv(cohort_overview(mart), f"{out_dir}/cohort_overview", single_file=True),
+        lambda: files.write_csv(perf.orderBy("_o").drop("_o"), f"{out_dir}/model_performance", single_file=True),
+        lambda: files.write_csv(importance, f"{out_dir}/feature_importance", single_file=True),
+    )
     return files.read_csv(spark, f"{out_dir}/cohort_overview", schemas.COHORT)
 
 
