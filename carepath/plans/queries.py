@@ -384,8 +384,9 @@ def q_export_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- synthetic tables -------------------------------------------------------------------------------
 
 def _synthetic_size(spark: SparkSession, data_dir: str) -> int:
-    """As many synthetic patients as the given registry holds distinct ids."""
-    return read_table(spark, data_dir, "patients").select("patient_id").distinct().count()
+    """As many synthetic patients as the given registry holds distinct non-NULL ids."""
+    return read_table(spark, data_dir, "patients").select("patient_id").where(F.col("patient_id").isNotNull()) \
+        .distinct().count()
 
 
 SYNTHETIC_NOW = dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc)
@@ -1090,3 +1091,45 @@ select cast(v.received_ts as date) as day, cast(count(*) as bigint) as requests,
 from v left join s on s.request_id = v.request_id
 group by 1
 """
+
+# Generated rows in DuckDB: the same md5 draws and the same 48-bit id mixing (multiply by an odd
+# constant, rotate, multiply, rotate, multiply, xor a seed mask), sized like the given registry.
+_MIX48 = "((cast({x} as hugeint) * 2654435761) % 281474976710656)"
+_ROT48 = "(((cast({x} as hugeint) << {r}) & 281474976710655) | (cast({x} as hugeint) >> {s}))"
+
+
+def _hex_id_sql(key: str, salt: str) -> str:
+    x = _MIX48.format(x=key)
+    x = _ROT48.format(x=x, r=23, s=25)
+    x = _MIX48.format(x=x)
+    x = _ROT48.format(x=x, r=29, s=19)
+    x = _MIX48.format(x=x)
+    mask = f"cast('0x' || substr(md5('42:{salt}'), 1, 12) as bigint)"
+    return f"lower(lpad(hex(xor(cast({x} as bigint), {mask})), 12, '0'))"
+
+
+def _uniform_sql(column: str, key: str) -> str:
+    return f"(cast('0x' || substr(md5('42:{column}:' || cast({key} as varchar)), 1, 8) as bigint) / 4294967296.0)"
+
+
+_PATIENT_KEYS_SQL = """
+select range as k from range((select count(distinct patient_id) from patients))
+"""
+
+GENERATE_PATIENTS_SQL = f"""
+select {_hex_id_sql('k', 'patient')} as patient_id,
+       case when {_uniform_sql('sex', 'k')} < 0.5 then 'M' else 'F' end as sex,
+       cast(18 + floor({_uniform_sql('age', 'k')} * 72) as integer) as age
+from ({_PATIENT_KEYS_SQL}) p
+"""
+
+SEED_SYNTHETIC_TABLES_SQL = f"""
+with p as ({_PATIENT_KEYS_SQL}),
+e as (
+  select p.k * 3 + i as ek
+  from p, range(cast(1 + floor({_uniform_sql('encounters', 'p.k')} * 3) as bigint)) t(i)
+)
+select 'patients' as table_name, cast((select count(*) from p) as bigint) as row_count
+union all select 'encounters', cast((select count(*) from e) as bigint)
+union all select 'labs', cast((select sum(3 + floor({_uniform_sql('labs', 'ek')} * 8)) from e) as bigint)
+"""
