@@ -1,6 +1,6 @@
 """Key and reference rules of the raw tables, and the clean mart built on them.
 
-A key is judged in one aggregation per table: the number of rows carrying it
+A key gets its verdict from one aggregation per table: the number of rows carrying it
 and the smallest and largest full row under Spark's row ordering. The key is
 consistent exactly when those two rows are equal (two NULLs count as equal),
 so exact copies collapse to one row and a key with two different rows is
@@ -41,7 +41,7 @@ def patient_values_ok(sex: Column, age: Column) -> Column:
     return (sex.isNull() | sex.isin("M", "F")) & (age.isNull() | age.between(0, 120))
 
 
-def judge_patients(patients: DataFrame) -> DataFrame:
+def patient_verdicts(patients: DataFrame) -> DataFrame:
     prof = key_profile(patients, "patient_id")
     reason = (
         F.when(F.col("patient_id").isNull(), "null_key")
@@ -52,7 +52,7 @@ def judge_patients(patients: DataFrame) -> DataFrame:
     return prof.withColumn("reason", reason).drop("hi")
 
 
-def _judge_child(child: DataFrame, table: str, accepted_parent_ids: DataFrame) -> DataFrame:
+def _child_verdicts(child: DataFrame, table: str, accepted_parent_ids: DataFrame) -> DataFrame:
     key = KEYS[table]
     ref, _ = PARENT[table]
     prof = key_profile(child, key)
@@ -69,7 +69,7 @@ def _judge_child(child: DataFrame, table: str, accepted_parent_ids: DataFrame) -
 
 
 @dataclass
-class Judged:
+class Verdicts:
     """Per-key verdicts of the three raw tables (columns: key, copies, lo, reason)."""
 
     patients: DataFrame
@@ -81,21 +81,21 @@ class Judged:
         return getattr(self, table).where(F.col("reason").isNull()).select("lo.*")
 
 
-def judge_raw(raw: dict[str, DataFrame]) -> Judged:
+def apply_load_rules(raw: dict[str, DataFrame]) -> Verdicts:
     """Apply the load rules: keys, patient values, then references, parents first."""
-    patients = judge_patients(raw["patients"])
+    patients = patient_verdicts(raw["patients"])
     pat_ids = patients.where(F.col("reason").isNull()).select("patient_id")
-    encounters = _judge_child(raw["encounters"], "encounters", pat_ids)
+    encounters = _child_verdicts(raw["encounters"], "encounters", pat_ids)
     enc_ids = encounters.where(F.col("reason").isNull()).select("enc_id")
-    labs = _judge_child(raw["labs"], "labs", enc_ids)
-    return Judged(patients, encounters, labs)
+    labs = _child_verdicts(raw["labs"], "labs", enc_ids)
+    return Verdicts(patients, encounters, labs)
 
 
-def load_counts(judged: Judged) -> DataFrame:
+def load_counts(verdicts: Verdicts) -> DataFrame:
     """Per table: rows read, loaded (distinct accepted), duplicate (extra copies) and rejected."""
     parts = []
     for name in ("patients", "encounters", "labs"):
-        j = getattr(judged, name)
+        j = getattr(verdicts, name)
         ok = F.col("reason").isNull()
         stats = j.agg(
             F.sum("copies").alias("rows_read"),
@@ -112,11 +112,11 @@ def load_counts(judged: Judged) -> DataFrame:
     return out.withColumn("rows_rejected", F.col("rows_read") - F.col("rows_loaded") - F.col("rows_duplicate"))
 
 
-def rejection_summary(judged: Judged) -> DataFrame:
+def rejection_summary(verdicts: Verdicts) -> DataFrame:
     """Rejected raw rows per table and reason (each key's rows counted with its verdict)."""
     parts = []
     for name in ("patients", "encounters", "labs"):
-        j = getattr(judged, name)
+        j = getattr(verdicts, name)
         parts.append(j.where(F.col("reason").isNotNull()).groupBy("reason")
                      .agg(F.sum("copies").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("keys"))
                      .select(F.lit(name).alias("table_name"), "reason", "rows", "keys"))
@@ -130,7 +130,7 @@ def clean_mart(raw: dict[str, DataFrame]) -> DataFrame:
     patients keeps exactly the accepted encounters with a patient, and lab
     groups join only those encounters, whose labs pass the reference rule.
     """
-    patients = judge_patients(raw["patients"]).where(F.col("reason").isNull()).select("lo.*")
+    patients = patient_verdicts(raw["patients"]).where(F.col("reason").isNull()).select("lo.*")
     encounters = key_profile(raw["encounters"], "enc_id").where(consistent("enc_id")).select("lo.*")
     labs = key_profile(raw["labs"], "lab_id").where(consistent("lab_id")).select("lo.*")
     return build_mart(stg_encounters(encounters), stg_patients(patients), lab_pivot_avg(stg_labs(labs)))

@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.operators.keys import Judged, judge_raw, load_counts
+from carepath.operators.keys import Verdicts, apply_load_rules, load_counts
 from carepath import schemas
 from carepath.config import run_concurrently
 from carepath.schemas import KEYS
@@ -19,10 +19,10 @@ log = logging.getLogger(__name__)
 LOAD_ORDER = ("patients", "encounters", "labs")
 
 
-def _quarantine(raw: DataFrame, judged: DataFrame, table: str) -> DataFrame:
+def _quarantine(raw: DataFrame, verdicts: DataFrame, table: str) -> DataFrame:
     """Every rejected raw row with its table and reason, the row kept as JSON text."""
     key = KEYS[table]
-    rejected_keys = judged.where(F.col("reason").isNotNull() & F.col(key).isNotNull()).select(key, "reason")
+    rejected_keys = verdicts.where(F.col("reason").isNotNull() & F.col(key).isNotNull()).select(key, "reason")
     keyed = raw.where(F.col(key).isNotNull()).join(rejected_keys, key, "inner")
     nulls = raw.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
     rows = keyed.unionByName(nulls)
@@ -48,17 +48,17 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     if not full_refresh:
         raw = dict(raw)
         stored = stored_raw(spark, root)
-    judged = judge_raw(raw)
+    verdicts = apply_load_rules(raw)
     # Each verdict table feeds the write, the quarantine and the counts: keep it rather than recompute.
     for t in LOAD_ORDER:
-        getattr(judged, t).persist(StorageLevel.MEMORY_AND_DISK)
+        getattr(verdicts, t).persist(StorageLevel.MEMORY_AND_DISK)
     def write_tables() -> None:
         if full_refresh:
             # Empty all three tables, children first, so no stored child ever names a missing parent.
             for t in reversed(LOAD_ORDER):
                 spark.createDataFrame([], schemas.RAW[t]).write.mode("overwrite").parquet(catalog.stored_path(root, t))
         for t in LOAD_ORDER:
-            accepted = judged.accepted(t)
+            accepted = verdicts.accepted(t)
             if not full_refresh:
                 accepted = accepted.join(stored[t].select(KEYS[t]), KEYS[t], "left_anti")
             accepted.write.mode("append").parquet(catalog.stored_path(root, t))
@@ -66,12 +66,12 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     def write_quarantine() -> None:
         quarantine = None
         for t in LOAD_ORDER:
-            q = _quarantine(raw[t], getattr(judged, t), t)
+            q = _quarantine(raw[t], getattr(verdicts, t), t)
             quarantine = q if quarantine is None else quarantine.unionByName(q)
         quarantine.write.mode("overwrite").parquet(catalog.stored_path(root, "quarantine"))
 
     def write_counts() -> None:
-        load_counts(judged).write.mode("overwrite").parquet(catalog.stored_path(root, "load_counts"))
+        load_counts(verdicts).write.mode("overwrite").parquet(catalog.stored_path(root, "load_counts"))
 
     try:
         # Three independent outputs of the same cached verdicts, submitted as concurrent Spark jobs;
@@ -80,7 +80,7 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
         counts = spark.read.parquet(catalog.stored_path(root, "load_counts"))
     finally:
         for t in LOAD_ORDER:
-            getattr(judged, t).unpersist()
+            getattr(verdicts, t).unpersist()
     return counts
 
 
@@ -89,9 +89,9 @@ def stored_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: spark.read.schema(schemas.RAW[t]).parquet(catalog.stored_path(root, t)) for t in LOAD_ORDER}
 
 
-def judged_counts(raw: dict[str, DataFrame]) -> DataFrame:
+def load_rule_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Per-table counts of the load rules, computed without writing anything."""
-    return load_counts(judge_raw(raw))
+    return load_counts(apply_load_rules(raw))
 
 
-__all__ = ["Judged", "load_raw_tables", "stored_raw", "judged_counts"]
+__all__ = ["Verdicts", "load_raw_tables", "stored_raw", "load_rule_counts"]

@@ -424,7 +424,7 @@ def q_cohort_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keys.rejection_summary(keys.judge_raw(read_raw(spark, data_dir)))
+    return keys.rejection_summary(keys.apply_load_rules(read_raw(spark, data_dir)))
 
 
 def q_lab_test_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_tables_and_their_laws(spark):
                        ((F.col("test_name") == "platelets") & F.col("value").between(150, 450))))
     assert bad.count() == 0
     raw = {"patients": p.drop("_pkey"), "encounters": e.drop("_ekey"), "labs": labs}
-    assert keys.load_counts(keys.judge_raw(raw)).where(F.col("rows_rejected") > 0).count() == 0
+    assert keys.load_counts(keys.apply_load_rules(raw)).where(F.col("rows_rejected") > 0).count() == 0
 
 
 def test_independent_of_partitioning(spark):

@@ -37,7 +37,7 @@ def dirty(spark):
 
 
 def test_load_counts(spark, dirty):
-    counts = {r["table_name"]: r for r in loading.judged_counts(dirty).collect()}
+    counts = {r["table_name"]: r for r in loading.load_rule_counts(dirty).collect()}
     assert tuple(counts["patients"][1:]) == (7, 2, 1, 4)
     assert tuple(counts["encounters"][1:]) == (5, 3, 1, 1)
     assert tuple(counts["labs"][1:]) == (7, 3, 1, 3)
