@@ -39,8 +39,16 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 def score_request_stream(spark: SparkSession, source: str, spec: LinearSpec, out_dir: str,
                          checkpoint: str, available_now: bool = True,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream; scores go to ``out_dir/scores``, rejects to ``out_dir/quarantine``."""
+                         max_files_per_trigger: int | None = None,
+                         dedup_horizon: str | None = None) -> StreamingQuery:
+    """Start the stream; scores go to ``out_dir/scores``, rejects to ``out_dir/quarantine``.
+
+    By default a request id is remembered for ever, so any redelivery is dropped and no late
+    request is lost. Where redeliveries are known to arrive within a bounded time, a
+    ``dedup_horizon`` such as ``"7 days"`` lets the state expire: ids are kept until the
+    watermark on ``received_ts`` passes them by that much, and rows older than the watermark
+    are no longer accepted.
+    """
     current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or ""
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         # Deduplication state grows with distinct request ids: keep it in RocksDB, off the JVM heap.
@@ -49,7 +57,10 @@ def score_request_stream(spark: SparkSession, source: str, spec: LinearSpec, out
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     requests = reader.parquet(stream_source_path(spark, source))
-    unique = requests.dropDuplicates(["request_id"])
+    if dedup_horizon:
+        unique = requests.withWatermark("received_ts", dedup_horizon).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        unique = requests.dropDuplicates(["request_id"])
     checked = parse_requests(unique)
     scores_dir, quarantine_dir = f"{out_dir}/scores", f"{out_dir}/quarantine"
 

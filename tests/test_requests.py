@@ -102,3 +102,15 @@ def test_batch_query_scores_each_request_once(spark, sf0001):
     out = q.q_score_requests_batch(spark, sf0001)
     assert out.count() == out.select("request_id").distinct().count()
     assert out.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_stream_with_dedup_horizon(spark, request_rows, scratch_dir):
+    spec = scoring.spec_from_params(spark.createDataFrame(PARAMS, MODEL_PARAMS))
+    landing = f"{scratch_dir}/landing"
+    request_rows.coalesce(1).write.mode("append").parquet(landing)
+    q = stream.score_request_stream(spark, landing, spec, f"{scratch_dir}/out", f"{scratch_dir}/ck",
+                                    dedup_horizon="30 days")
+    q.awaitTermination()
+    got = stream.read_scores(spark, f"{scratch_dir}/out")
+    want = scoring.score(requests.validate_requests(request_rows).where("valid"), spec, keep=["request_id"])
+    assert sorted(got.collect()) == sorted(want.collect())
