@@ -76,8 +76,13 @@ def running_sums(df: DataFrame, order: Sequence[Column], bucket_col: str, value_
     return out.drop(*[f"_off_{v}" for v in value_cols])
 
 
-def dense_ids(df: DataFrame, key: str, out_col: str = "new_id", n_buckets: int | None = None) -> DataFrame:
-    """One row per distinct non-NULL ``key`` with its dense rank from 1 in ascending order."""
+def dense_ids(df: DataFrame, key: str, out_col: str = "new_id", n_buckets: int | None = None,
+              start_after: int = 0) -> DataFrame:
+    """One row per distinct non-NULL ``key`` with its dense rank in ascending order.
+
+    Numbering starts at ``start_after + 1``: 0 after a full refresh, or the largest id already
+    stored when new rows are appended.
+    """
     # Written once: the bucket boundaries and the ranking both read it.
     distinct = materialize(df.select(key).where(F.col(key).isNotNull()).distinct(), "distinct_keys")
     if n_buckets is None:
@@ -85,4 +90,4 @@ def dense_ids(df: DataFrame, key: str, out_col: str = "new_id", n_buckets: int |
     bucketed = quantile_bucket(distinct, key, "_bucket", n_buckets)
     ranked = running_sums(bucketed.withColumn("_one", F.lit(1).cast("long")), [F.col(key).asc()],
                           "_bucket", ["_one"])
-    return ranked.select(key, F.col("_one_cum").alias(out_col))
+    return ranked.select(key, (F.col("_one_cum") + F.lit(start_after)).cast("long").alias(out_col))

@@ -78,3 +78,9 @@ def test_dense_ids_keep_order_without_gaps(spark):
     df = spark.createDataFrame([(i,) for i in ids], "lab_id long").repartition(5)
     out = {r["lab_id"]: r["new_id"] for r in dense_ids(df, "lab_id", "new_id", n_buckets=3).collect()}
     assert out == {1: 1, 3: 2, 5: 3, 9: 4, 77: 5, 1000: 6}
+
+
+def test_dense_ids_continue_after_stored_maximum(spark):
+    df = spark.createDataFrame([(30,), (10,), (20,), (10,)], "lab_id long")
+    out = {r["lab_id"]: r["new_id"] for r in dense_ids(df, "lab_id", start_after=500).collect()}
+    assert out == {10: 501, 20: 502, 30: 503}
