@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,9 +81,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's file system, so remote stores work too."""
@@ -101,12 +97,6 @@ def path_is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in {"1", "true", "yes", "on"}
-
 
 def run_concurrently(*steps) -> list:
     """Run independent steps (each submitting its own Spark jobs) from parallel threads.

@@ -14,9 +14,6 @@ from carepath.operators import metrics, prep, scoring, split, training
 from carepath.operators.mart import cohort_overview
 from carepath.sources import catalog, files
 
-SPLITS = ("train", "val", "test")
-
-
 def labeled(mart: DataFrame) -> DataFrame:
     """Mart rows with a label, plus ``y`` as 0/1."""
     return mart.where(F.col(schemas.LABEL).isNotNull()).withColumn("y", F.col(schemas.LABEL).cast("int"))

@@ -41,6 +41,9 @@ def test_jdbc_parallel_ranges_lose_and_repeat_nothing(spark):
     back = jdbc.read_jdbc_ranges(spark, url, "T", "k", 100, 900, 6, props)
     assert back.rdd.getNumPartitions() == 6
     assert sorted(back.collect(), key=str) == sorted(src.collect(), key=str)
+    # An aggregate runs inside the database and only its result is read.
+    counted = jdbc.read_jdbc_query(spark, url, 'SELECT COUNT(*) AS N FROM T WHERE "k" IS NOT NULL', props)
+    assert counted.collect()[0][0] == 1000
 
 
 def test_pretty_printed_json_record(spark, scratch_dir):

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carepath.operators import keys, prep, split, training
+from carepath.operators import keys, prep, split
 from carepath.plans import modeling
 from carepath.sources.tables import read_raw
 
