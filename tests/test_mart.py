@@ -113,3 +113,33 @@ def test_derived_readmissions_against_brute_force(spark):
         else:
             want = any(p2 == pat and discharge < a2 <= discharge + window for _, p2, a2, _, _ in rows)
         assert got[enc] == want, enc
+
+
+def test_calendar_reports_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from carepath.operators.mart import cohort_by_month
+    from carepath.operators.requests import daily_summary
+
+    # Instants near month and day boundaries, where local calendars differ from UTC.
+    times = [dt.datetime(2025, 1, 31, 23, 30, tzinfo=dt.timezone.utc),
+             dt.datetime(2025, 2, 1, 2, 0, tzinfo=dt.timezone.utc),
+             dt.datetime(2025, 3, 1, 0, 0, 1, tzinfo=dt.timezone.utc)]
+    enc = spark.createDataFrame([(t, True, 1.0) for t in times], "admit_ts timestamp, readmit_30d boolean, "
+                                                                 "length_of_stay_days double")
+    checked = spark.createDataFrame([(f"r{i}", t, True) for i, t in enumerate(times)],
+                                    "request_id string, received_ts timestamp, valid boolean")
+    scored = spark.createDataFrame([(f"r{i}", 0.5, 1) for i in range(len(times))],
+                                   "request_id string, probability double, label int")
+    original = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            months = sorted((r["admit_month"], r["encounters"]) for r in cohort_by_month(enc).collect())
+            days = sorted((str(r["day"]), r["requests"]) for r in daily_summary(checked, scored).collect())
+            results.append((months, days))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert results[0] == results[1] == results[2]
+    assert results[0][0] == [("2025-01", 1), ("2025-02", 1), ("2025-03", 1)]
