@@ -74,3 +74,25 @@ def test_coverage(staged_labs: DataFrame, mart: DataFrame) -> DataFrame:
         "test_name", "encounters_tested", "results",
         F.try_divide(F.col("encounters_tested").cast("double") * 100, mart_total.cast("double")).alias("coverage_pct"),
     ).where(F.col("test_name").isNotNull())
+
+
+def lab_trends(labs: DataFrame, mart: DataFrame) -> DataFrame:
+    """Per mart encounter and listed test: results, first and last value in time, and the change.
+
+    ``labs`` are accepted lab rows with ``lab_id``. Results without a value or a sample time are
+    left out; ties in time go to the smaller ``lab_id``. One hash aggregate with partial
+    aggregation (min_by/max_by), so an encounter with a large share of the rows stays cheap.
+    """
+    rows = (labs.select("lab_id", "enc_id", F.lower("test_name").alias("test_name"), "value", "taken_ts")
+            .where(F.col("test_name").isin(list(LAB_TESTS)) & F.col("value").isNotNull()
+                   & F.col("taken_ts").isNotNull() & F.col("enc_id").isNotNull()))
+    order_first = F.struct(F.col("taken_ts"), F.col("lab_id"))
+    order_last = F.struct(F.col("taken_ts"), -F.col("lab_id"))
+    per = rows.groupBy("enc_id", "test_name").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.min_by("value", order_first).alias("first_value"),
+        F.max_by("value", order_last).alias("last_value"),
+    )
+    return per.join(mart.select("enc_id"), "enc_id", "inner").select(
+        "enc_id", "test_name", "results", "first_value", "last_value",
+        (F.col("last_value") - F.col("first_value")).alias("change"))

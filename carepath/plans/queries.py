@@ -451,6 +451,11 @@ def q_request_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.daily_summary(checked, scored)
 
 
+def q_lab_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw(spark, data_dir)
+    return labs.lab_trends(keys.accepted_labs(raw), keys.clean_mart(raw))
+
+
 # --- DuckDB reference SQL over the raw tables (views named as the tables) -------------------------
 
 STG_PATIENTS_SQL = "select patient_id, upper(sex) as sex, cast(age as integer) as age from patients"
@@ -1133,3 +1138,27 @@ select 'patients' as table_name, cast((select count(*) from p) as bigint) as row
 union all select 'encounters', cast((select count(*) from e) as bigint)
 union all select 'labs', cast((select sum(3 + floor({_uniform_sql('labs', 'ek')} * 8)) from e) as bigint)
 """
+
+LAB_TRENDS_SQL = f"""
+with m as ({keys.CLEAN_MART_SQL}),
+l as (
+  select lab_id, count(distinct (lab_id, enc_id, test_name, value, taken_ts)) as variants,
+         any_value(enc_id) as enc_id, any_value(lower(replace(test_name, chr(304), 'i' || chr(775)))) as test_name,
+         any_value(value) as value, any_value(taken_ts) as taken_ts
+  from labs where lab_id is not null group by lab_id
+),
+r as (
+  select l.* from l join m on m.enc_id = l.enc_id
+  where l.variants = 1 and l.test_name in ('hemoglobin', 'glucose', 'creatinine', 'wbc', 'platelets')
+    and l.value is not null and l.taken_ts is not null
+),
+ranked as (
+  select *, row_number() over (partition by enc_id, test_name order by taken_ts, lab_id) as up,
+            row_number() over (partition by enc_id, test_name order by taken_ts desc, lab_id) as down
+  from r
+)
+select enc_id, test_name, cast(count(*) as bigint) as results,
+       max(case when up = 1 then value end) as first_value, max(case when down = 1 then value end) as last_value,
+       max(case when down = 1 then value end) - max(case when up = 1 then value end) as change
+from ranked group by enc_id, test_name
+"""
