@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepath.functions.columns import round_half_up, safe_ratio
+from carepath.functions.columns import elapsed_days, round_half_up, safe_ratio
 from carepath.operators.labs import lab_pivot_avg
 from carepath.operators.staging import stg_encounters, stg_labs, stg_patients
 from carepath.schemas import LAB_AVERAGES, MART_COLUMNS
@@ -148,6 +148,31 @@ def derive_readmissions(mart: DataFrame, window_days: int = READMIT_WINDOW_DAYS)
     return joined.select("enc_id", "readmit_30d", F.when(evaluable, found).alias("readmit_30d_derived"))
 
 
+def patient_history(mart: DataFrame) -> DataFrame:
+    """Per patient: encounters, readmissions, first and last admission, mean days between admissions.
+
+    The mean gap between consecutive admissions is (last − first) / (encounters − 1): the gaps
+    add up to the span, so no per-patient ordering or window is needed, and a patient with a
+    large share of the encounters is one partially aggregated group like any other.
+    """
+    agg = mart.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.count_if(F.col("readmit_30d")).alias("readmits"),
+        F.first("sex", ignorenulls=True).alias("sex"),
+        F.first("age", ignorenulls=True).alias("age"),
+        F.min("admit_ts").alias("first_admit_ts"),
+        F.max("admit_ts").alias("last_admit_ts"),
+        F.count("admit_ts").alias("_dated"),
+        F.sum("length_of_stay_days").alias("total_stay_days"),
+    )
+    span_days = elapsed_days("first_admit_ts", "last_admit_ts")
+    return agg.select(
+        "patient_id", "sex", "age", "encounters", "readmits", "first_admit_ts", "last_admit_ts",
+        F.when(F.col("_dated") > 1, span_days / (F.col("_dated") - 1)).alias("mean_days_between_admissions"),
+        "total_stay_days",
+    )
+
+
 # DuckDB oracle of the mart over the tables as given.
 RISK_MART_SQL = """
 with stg_patients as (

@@ -456,6 +456,10 @@ def q_lab_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return labs.lab_trends(keys.accepted_labs(raw), keys.clean_mart(raw))
 
 
+def q_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.patient_history(clean_mart(spark, data_dir))
+
+
 # --- DuckDB reference SQL over the raw tables (views named as the tables) -------------------------
 
 STG_PATIENTS_SQL = "select patient_id, upper(sex) as sex, cast(age as integer) as age from patients"
@@ -1162,3 +1166,14 @@ select enc_id, test_name, cast(count(*) as bigint) as results,
        max(case when down = 1 then value end) - max(case when up = 1 then value end) as change
 from ranked group by enc_id, test_name
 """
+
+PATIENT_HISTORY_SQL = f"""
+select patient_id, any_value(sex) as sex, any_value(age) as age, cast(count(*) as bigint) as encounters,
+       cast(count(*) filter (where readmit_30d) as bigint) as readmits,
+       min(admit_ts) as first_admit_ts, max(admit_ts) as last_admit_ts,
+       case when count(admit_ts) > 1
+            then (epoch_us(max(admit_ts)) - epoch_us(min(admit_ts))) / 86400000000.0 / (count(admit_ts) - 1) end
+         as mean_days_between_admissions,
+       sum(length_of_stay_days) as total_stay_days
+from ({keys.CLEAN_MART_SQL}) m where patient_id is not null group by patient_id
+"""
