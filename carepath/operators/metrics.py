@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.config import materialize
@@ -157,3 +157,28 @@ def calibration_by_bin(scored: DataFrame, y: str = "y", p: str = "p", n_bins: in
         ((F.col("bin") + 1) / F.lit(float(n_bins))).alias("bin_high"),
         "rows", "mean_predicted", "observed_rate",
     )
+
+
+PSI_EPSILON = 1e-4
+
+
+def score_shift(scored: DataFrame, period: str, p: str = "p", n_bins: int = 10) -> DataFrame:
+    """Population stability index of the score distribution per period, against the first period.
+
+    Scores fall into ``n_bins`` equal-width bins; with ``s`` and ``b`` a bin's share in the period
+    and in the first period, PSI = Σ (s − b) · ln((s + ε) / (b + ε)), ε = 1e-4 so empty bins stay
+    finite. One aggregate gives each period its bin counts; a window over the period rows (one
+    per period) carries the first period's shares.
+    """
+    b = F.least(F.floor(F.col(p) * n_bins), F.lit(n_bins - 1))
+    rows = scored.where(F.col(p).isNotNull() & F.col(period).isNotNull())
+    counts = rows.groupBy(period).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(b == i).alias(f"_c{i}") for i in range(n_bins)])
+    first = Window.orderBy(period).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    psi = F.lit(0.0)
+    for i in range(n_bins):
+        share = F.col(f"_c{i}") / F.col("rows")
+        base = F.first(F.col(f"_c{i}")).over(first) / F.first(F.col("rows")).over(first)
+        psi = psi + (share - base) * F.log((share + F.lit(PSI_EPSILON)) / (base + F.lit(PSI_EPSILON)))
+    return counts.select(period, "rows", psi.alias("psi"))

@@ -460,6 +460,15 @@ def q_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.patient_history(clean_mart(spark, data_dir))
 
 
+def q_score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score distribution drift per admission month (UTC) under model_params, against the first month."""
+    spec = params_spec(spark, data_dir)
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("admit_ts").cast("timestamp_ntz"))
+    scored = clean_mart(spark, data_dir).select(F.date_format(utc, "yyyy-MM").alias("admit_month"),
+                                                scoring.probability_column(spec).alias("p"))
+    return metrics.score_shift(scored, "admit_month")
+
+
 # --- DuckDB reference SQL over the raw tables (views named as the tables) -------------------------
 
 STG_PATIENTS_SQL = "select patient_id, upper(sex) as sex, cast(age as integer) as age from patients"
@@ -1177,3 +1186,35 @@ select patient_id, any_value(sex) as sex, any_value(age) as age, cast(count(*) a
        sum(length_of_stay_days) as total_stay_days
 from ({keys.CLEAN_MART_SQL}) m where patient_id is not null group by patient_id
 """
+
+SCORE_SHIFT_SQL = f"""
+with sc as (select strftime(admit_ts, '%Y-%m') as admit_month, p from ({_SCORED_SQL}) x
+            where p is not null and admit_ts is not null),
+per as (
+  select admit_month, cast(count(*) as bigint) as rows,
+  count(*) filter (where least(floor(p * 10), 9) = 0) * 1.0 / count(*) as s0,
+  count(*) filter (where least(floor(p * 10), 9) = 1) * 1.0 / count(*) as s1,
+  count(*) filter (where least(floor(p * 10), 9) = 2) * 1.0 / count(*) as s2,
+  count(*) filter (where least(floor(p * 10), 9) = 3) * 1.0 / count(*) as s3,
+  count(*) filter (where least(floor(p * 10), 9) = 4) * 1.0 / count(*) as s4,
+  count(*) filter (where least(floor(p * 10), 9) = 5) * 1.0 / count(*) as s5,
+  count(*) filter (where least(floor(p * 10), 9) = 6) * 1.0 / count(*) as s6,
+  count(*) filter (where least(floor(p * 10), 9) = 7) * 1.0 / count(*) as s7,
+  count(*) filter (where least(floor(p * 10), 9) = 8) * 1.0 / count(*) as s8,
+  count(*) filter (where least(floor(p * 10), 9) = 9) * 1.0 / count(*) as s9,
+  from sc group by admit_month
+),
+b as (select * from per order by admit_month limit 1)
+select per.admit_month, per.rows,
+       (per.s0 - b.s0) * ln((per.s0 + 1e-4) / (b.s0 + 1e-4)) +
+       (per.s1 - b.s1) * ln((per.s1 + 1e-4) / (b.s1 + 1e-4)) +
+       (per.s2 - b.s2) * ln((per.s2 + 1e-4) / (b.s2 + 1e-4)) +
+       (per.s3 - b.s3) * ln((per.s3 + 1e-4) / (b.s3 + 1e-4)) +
+       (per.s4 - b.s4) * ln((per.s4 + 1e-4) / (b.s4 + 1e-4)) +
+       (per.s5 - b.s5) * ln((per.s5 + 1e-4) / (b.s5 + 1e-4)) +
+       (per.s6 - b.s6) * ln((per.s6 + 1e-4) / (b.s6 + 1e-4)) +
+       (per.s7 - b.s7) * ln((per.s7 + 1e-4) / (b.s7 + 1e-4)) +
+       (per.s8 - b.s8) * ln((per.s8 + 1e-4) / (b.s8 + 1e-4)) +
+       (per.s9 - b.s9) * ln((per.s9 + 1e-4) / (b.s9 + 1e-4)) as psi
+from per, b
+"""
