@@ -43,6 +43,9 @@ def quantile_bucket(df: DataFrame, order_col: str, out_col: str = "_bucket",
     as_double = df.withColumn("_order_d", F.col(order_col).cast("double"))
     bounds = as_double.approxQuantile("_order_d", probs, rel_error) if n_buckets > 1 else []
     splits = [float("-inf")] + sorted({b for b in bounds if b is not None}) + [float("inf")]
+    if len(splits) < 3:
+        # No inner boundary (one bucket asked for, or no rows): everything is bucket 0.
+        return as_double.withColumn(out_col, F.when(F.col("_order_d").isNotNull(), F.lit(0))).drop("_order_d")
     bucketizer = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket_d", handleInvalid="keep")
     out = bucketizer.transform(as_double)
     return out.withColumn(out_col, F.when(F.col("_order_d").isNotNull(), F.col("_bucket_d").cast("int"))) \

@@ -76,3 +76,8 @@ def test_performance_per_split(spark):
     for r in out.values():
         m = r["confusion_matrix"]
         assert r["accuracy"] == pytest.approx((m[0][0] + m[1][1]) / sum(map(sum, m)))
+
+
+def test_rank_metrics_of_no_rows_are_null(spark):
+    r = metrics.rank_metrics(scored(spark, [], [])).collect()
+    assert r == [] or (r[0]["auc_roc"] is None and r[0]["avg_precision"] is None)

@@ -87,3 +87,20 @@ def test_exact_median_property(spark, values):
         assert got is None
     else:
         assert got == pytest.approx(float(np.median(present)), rel=1e-12, abs=1e-12)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(st.integers(0, 2), st.integers(-5, 5)), min_size=1, max_size=80),
+       n_buckets=st.integers(1, 9))
+def test_bucketed_running_sums_equal_brute_force(spark, values, n_buckets):
+    from carepath.functions.ranking import quantile_bucket, running_sums
+
+    rows = [(g, i, v) for i, (g, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "g int, pos long, v long").repartition(3)
+    bucketed = quantile_bucket(df, "pos", "_b", n_buckets)
+    out = running_sums(bucketed, [F.col("pos").asc()], "_b", ["v"], ["g"]).collect()
+    got = {r["pos"]: r["v_cum"] for r in out}
+    totals: dict[int, int] = {}
+    for g, i, v in rows:
+        totals[g] = totals.get(g, 0) + v
+        assert got[i] == totals[g]
