@@ -2,7 +2,7 @@
 
 Runs one named query or job over the raw tables in ``data_dir``. With
 ``--out`` the result is written as Parquet there; otherwise up to ``--show``
-rows are printed. Under ``spark-submit`` the cluster's session settings apply.
+rows are printed. ``run_data_tests`` ends with exit code 1 when a test fails. Under ``spark-submit`` the cluster's session settings apply.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
+    if args.query == "run_data_tests" and not df.where("status = 'fail'").isEmpty():
+        return 1
     return 0
 
 

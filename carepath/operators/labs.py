@@ -45,6 +45,8 @@ def late_results(mart: DataFrame, staged_labs: DataFrame) -> DataFrame:
     return (
         listed.join(stays, "enc_id", "inner")
         .where(F.col("taken_ts") > F.col("discharge_ts"))
+        # Without this exchange the count would reuse the join's partitions, and Spark would not split a hot one.
+        .repartition("taken_ts")
         .groupBy("enc_id")
         .agg(F.count(F.lit(1)).alias("late_results"))
     )

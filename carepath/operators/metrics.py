@@ -74,7 +74,7 @@ def rank_metrics(df: DataFrame, y: str = "y", score: str = "p", group: Sequence[
     )
     return out.select(
         *group,
-        F.try_divide(F.col("_auc_num"), (F.col("P") * F.col("N")).cast("double")).alias("auc_roc"),
+        F.try_divide(F.col("_auc_num"), F.col("P").cast("double") * F.col("N").cast("double")).alias("auc_roc"),
         F.try_divide(F.col("_ap_num"), F.col("P").cast("double")).alias("avg_precision"),
     )
 

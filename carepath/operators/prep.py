@@ -81,7 +81,9 @@ def exact_quantile_ranks(df: DataFrame, cols: Sequence[str], ranks_of: callable,
         if moments is not None:
             for i, c in enumerate(cols):
                 r = stats.get(i)
-                moments[c] = (0, None, None) if r is None else (int(r["n"]), r["mean"], r["var"])
+                moments[c] = (0, None, None) if r is None else (
+                    # Sums of a repeated value are inexact; its mean and variance are not.
+                    (int(r["n"]), float(r["lo"]), 0.0) if r["lo"] == r["hi"] else (int(r["n"]), r["mean"], r["var"]))
         found: dict[int, dict[int, float]] = {i: {} for i in range(len(cols))}
         active: list[_Range] = []
         for i in range(len(cols)):
@@ -172,6 +174,9 @@ def medians_and_scales(df: DataFrame, cols: Sequence[str], n_buckets: int = 4096
         m = (vals[ks[0]] + vals[ks[-1]]) / 2.0
         medians[c] = m
         k, a, v = moments[c]
+        if v == 0 and a == m:
+            scales[c] = (m, 1.0)
+            continue
         nulls = n_rows - k
         center = (k * a + nulls * m) / n_rows
         var = (k * v + k * (a - center) ** 2 + nulls * (m - center) ** 2) / n_rows

@@ -17,7 +17,7 @@ from carepath.schemas import LAB_AVERAGES
 REQUIRED = ("sex", "age", "length_of_stay_days")
 FIELDS = ("sex", "age", "length_of_stay_days", *LAB_AVERAGES)
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -40,7 +40,12 @@ def _text_as_double(x: str) -> Column:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Typed fields and reasons for each request row (no deduplication)."""
-    parsed = requests.select("request_id", "received_ts", F.expr("try_parse_json(body)").alias("_v"))
+    # The parser stops behind the first value. Only a body that is one whole value also parses inside
+    # an object, and as the only element of an array.
+    one_value = F.expr("""try_parse_json(concat('{"v":', body, '}')) is not null
+        and try_variant_get(try_parse_json(concat('[', body, ']')), '$[0]', 'variant') is not null
+        and try_variant_get(try_parse_json(concat('[', body, ']')), '$[1]', 'variant') is null""")
+    parsed = requests.select("request_id", "received_ts", F.when(one_value, F.expr("try_parse_json(body)")).alias("_v"))
     parsed = parsed.select(
         "request_id", "received_ts",
         F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False)).alias("_obj"),
@@ -53,7 +58,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     sex_ok = t["sex"] == "STRING"
     sex = F.expr("try_variant_get(_x_sex, '$', 'string')")
 
-    age_text = F.trim(F.expr("try_variant_get(_x_age, '$', 'string')"))
+    age_text = F.expr("try_variant_get(_x_age, '$', 'string')")
     age_num = (F.when(_is_number(t["age"]), F.expr("try_variant_get(_x_age, '$', 'double')"))
                .when((t["age"] == "STRING") & age_text.rlike(INTEGER_TEXT), _text_as_double("_x_age")))
     age_ok = age_num.isNotNull() & (age_num == F.floor(age_num)) & age_num.between(0, 120)

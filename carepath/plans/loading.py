@@ -77,6 +77,7 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
         # Three independent outputs of the same cached verdicts, submitted as concurrent Spark jobs;
         # the tables themselves are still written parents first.
         run_concurrently(write_tables, write_quarantine, write_counts)
+        catalog.point_tables(spark, root)
         counts = spark.read.parquet(catalog.stored_path(root, "load_counts"))
     finally:
         for t in LOAD_ORDER:

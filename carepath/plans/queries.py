@@ -244,7 +244,8 @@ def q_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.assign_splits(clean_mart_once(spark, data_dir)).select("enc_id", "split")
+    labels = materialize(clean_mart(spark, data_dir).select("enc_id", schemas.LABEL))
+    return modeling.assign_splits(labels).select("enc_id", "split")
 
 
 def q_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +267,7 @@ def q_impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = materialize(labeled_mart(spark, data_dir))
+    rows = materialize(labeled_mart(spark, data_dir).select("enc_id", "sex"))
     fill, levels = prep.mode_and_levels(prep.level_counts(rows, "sex"))
     return prep.one_hot(rows, "sex", fill, levels)
 

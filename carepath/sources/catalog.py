@@ -57,6 +57,17 @@ def create_tables(spark: SparkSession, root: str, namespace: str = NAMESPACE) ->
     return spark.createDataFrame(rows, schema)
 
 
+def point_tables(spark: SparkSession, root: str, namespace: str = NAMESPACE) -> None:
+    """Let the catalog's raw tables read the files now stored under ``root``.
+
+    A table may have been created for another folder, or hold a list of files that a load replaced.
+    """
+    for name in RAW_TABLE_DDL:
+        table = qualified(name, namespace)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{stored_path(root, name, namespace)}'")
+        spark.catalog.refreshTable(table)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a query as a temporary view (no stored copy)."""
     df.createOrReplaceTempView(name)

@@ -20,12 +20,16 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "timestampFormat": TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 # An empty string is written as a quoted empty field. On read the parser turns a quoted empty
 # field into a marker (an unquoted one stays NULL), and the marker becomes "" again.
 EMPTY_MARK = "\u0000empty\u0000"
 WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
-READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK}
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK, "multiLine": "true"}
+# Text may hold line breaks, so a file is read by one task; this bounds its size.
+ROWS_PER_FILE = 1_000_000
 
 
 def _text_safe(df: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out = _text_safe(df)
     if single_file:
         out = out.coalesce(1)
-    writer = out.write.mode(mode).options(**WRITE_OPTIONS)
+    writer = out.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
