@@ -59,19 +59,20 @@ def fit_weights(features: list[np.ndarray], labels: np.ndarray, positive_share:
     where the fitted rows hold both classes in other proportions.
     """
     size = 1 << HASH_BITS
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    feature = np.concatenate(features) if features else np.zeros(0, np.int64)
-    of_toxic = labels[row] == 1
-    toxic = np.bincount(feature[of_toxic], minlength=size)
-    clean = np.bincount(feature[~of_toxic], minlength=size)
+    toxic, clean = np.zeros(size, np.int32), np.zeros(size, np.int32)
+    for own, label in zip(features, labels, strict=True):
+        (toxic if label == 1 else clean)[own] += 1
     n1, n0 = (labels == 1).sum(), (labels == 0).sum()
     ratio = np.log((toxic + 1) / (n1 + 2)) - np.log((clean + 1) / (n0 + 2))
     ratio[(toxic + clean < MIN_ROWS) | (np.abs(ratio) < MIN_RATIO)] = 0
     names = np.flatnonzero(ratio)
     place = np.zeros(size, np.int64)
     place[names] = np.arange(len(names))
-    used = ratio[feature] != 0
-    row, value, feature = row[used], ratio[feature[used]], place[feature[used]]
+    # Most n-grams are left out here, row by row, so that only small arrays cover all rows.
+    features = [own[ratio[own] != 0] for own in features]
+    row = np.repeat(np.arange(len(features)), [len(own) for own in features])
+    feature = np.concatenate(features)
+    value, feature = ratio[feature], place[feature]
     # Scaled so that a row's squared length is about 1 on average; keeps the step size independent of the data.
     scale = 1 / np.sqrt(max(1.0, np.square(value).sum() / max(1, len(labels))))
     value = value * scale
@@ -114,8 +115,8 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     shares = {c: min(1.0, rows_per_class / counts[c]) for c in (0, 1)}
     place = F.pmod(F.xxhash64("content"), F.lit(1_000_000)) / 1_000_000
     chosen = rows.where((F.col("label") == 0) & (place < shares[0]) | (F.col("label") == 1) & (place < shares[1]))
-    got = chosen.mapInPandas(extract, "label int, features binary").toPandas()
-    features = [np.frombuffer(f, "<u4").astype(np.int64) for f in got["features"]]
+    got = chosen.mapInPandas(extract, "label int, features binary").toArrow()
+    features = [np.frombuffer(f.as_buffer(), "<u4") for f in got["features"]]
     return fit_weights(features, got["label"].to_numpy(), counts[1] / (counts[0] + counts[1]))
 
 
