@@ -110,14 +110,14 @@ def repeated_windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     18 bytes further on, which doubles the compared length.
     """
     word = eight_bytes(data)
-    active = np.argsort(word, kind="stable")
+    active = np.argsort(word)
     tied = word[active]
     rank = np.zeros(len(data) + MATCH_BYTES, np.int64)
     group = np.zeros(len(active), np.int64)
     for ahead in (0, 8, 16, 18):
         if ahead:
             key = group << 32 | rank[active + ahead]
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             active, group, tied = active[order], group[order], key[order]
         index = np.arange(len(active))
         new = np.append(True, tied[1:] != tied[:-1])[:len(active)]
