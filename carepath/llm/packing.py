@@ -13,39 +13,55 @@ from pyspark.sql import functions as F
 
 from carepath.config import materialize
 from carepath.llm.common import free_name, gapless_ranks, read_table, ship_package, small_table
-from carepath.llm.tokens import Remembered, once_per_worker, tokenizer_file
+from carepath.llm.tokens import WORDS_REMEMBERED, once_per_worker, tokenizer_file
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 CAPACITY = 2048
 END_ID = 0
 PATTERN_BINS = 256
 PATTERN_PARTS = 4
+# Characters of text whose new words are encoded together.
+GROUP_CHARS = 1_000_000
 
 
-def id_encoder(tokenizer: bytes) -> Callable[[str], bytes]:
-    """Token ids of a text, as little-endian unsigned 32-bit numbers.
+def id_encoder(tokenizer: bytes) -> Callable[[list[str]], Iterator[bytes]]:
+    """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    The byte-level pre-tokenizer always cuts before a space that follows another character than
-    white space, or that starts a word. So a text is encoded by its space-separated words, whose
-    ids are remembered. Texts with longer runs of white space are encoded whole.
+    The byte-level pre-tokenizer never joins a character to white space behind it. So a text is encoded
+    by its words, each with the white space before it; their ids are remembered, and new ones of several
+    texts are encoded together. Texts with the separators U+001C to U+001F, which not every library
+    counts as white space, are encoded whole.
     """
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_buffer(tokenizer)
-
-    def encode(text: str) -> bytes:
-        return np.array(t.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    of_word = Remembered(lambda word: encode(" " + word))
-    run = re.compile(r"\s\s")
-
-    def ids(text: str) -> bytes:
-        if run.search(text) or text[:1].isspace() or text[-1:].isspace():
-            return encode(text)
-        first, *rest = text.split(" ")
-        return encode(first) + b"".join(map(of_word.__getitem__, rest))
-
-    return ids
+    word, unclear = re.compile(r"\s*\S+|\s+"), re.compile("[\x1c-\x1f]")
+    known: dict[str, bytes] = {}
+
+    def encode(texts: list[str]) -> Iterator[bytes]:
+        split = [[text] if unclear.search(text) else word.findall(text) for text in texts]
+        if len(known) > WORDS_REMEMBERED:
+            known.clear()
+        new = list(set().union(*split).difference(known))
+        for w, encoded in zip(new, t.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[w] = np.array(encoded.ids, "<u4").tobytes()
+        for words in split:
+            yield b"".join(map(known.__getitem__, words))
+
+    return encode
+
+
+def text_groups(texts: list[str], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+    """The texts in order, in groups that end once they hold ``chars`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= chars:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text",
@@ -66,8 +82,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
         encoder = once_per_worker(version, lambda: id_encoder(tokenizer))
         for batch in batches:
             rows = []
-            for k, content in zip(batch["k"], batch["content"], strict=True):
-                ids = encoder(content) + end
+            encoded = (ids for group in text_groups(list(batch["content"])) for ids in encoder(group))
+            for k, ids in zip(batch["k"], encoded, strict=True):
+                ids += end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(k, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
