@@ -32,13 +32,15 @@ def buckets_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, lo: int = 1
 
 
 def quantile_bucket(df: DataFrame, order_col: str, out_col: str = "_bucket",
-                    n_buckets: int = DEFAULT_BUCKETS, rel_error: float = 1e-3) -> DataFrame:
+                    n_buckets: int = DEFAULT_BUCKETS, rel_error: float | None = None) -> DataFrame:
     """Add ``out_col``: an integer bucket, non-decreasing in ``order_col``.
 
     Boundaries are approximate quantiles, so buckets hold similar row counts
     whatever the value distribution; only the ``n_buckets`` boundaries reach
-    the driver. NULLs of ``order_col`` get bucket NULL.
+    the driver. NULLs of ``order_col`` get bucket NULL. Unless ``rel_error`` is
+    given, boundaries are exact to a quarter of a bucket.
     """
+    rel_error = rel_error or 0.25 / n_buckets
     probs = [i / n_buckets for i in range(1, n_buckets)]
     as_double = df.withColumn("_order_d", F.col(order_col).cast("double"))
     bounds = as_double.approxQuantile("_order_d", probs, rel_error) if n_buckets > 1 else []

@@ -41,21 +41,33 @@ def patient_values_ok(sex: Column, age: Column) -> Column:
     return (sex.isNull() | sex.isin("M", "F")) & (age.isNull() | age.between(0, 120))
 
 
-def patient_verdicts(patients: DataFrame) -> DataFrame:
-    prof = key_profile(patients, "patient_id")
+def _beside_stored(profile: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
+    """Add ``stored`` (this very row is stored already) and ``changed`` (another row is, under the key)."""
+    if stored is None:
+        return profile.withColumns({"stored": F.lit(False), "changed": F.lit(False)})
+    rows = stored.select(F.col(key).alias("_key"), F.struct(*profile.schema["lo"].dataType.names).alias("_row"))
+    known, same = F.col("_key").isNotNull(), F.col("lo").eqNullSafe(F.col("_row"))
+    return (profile.join(rows, F.col(key) == F.col("_key"), "left")
+            .withColumns({"stored": known & same, "changed": known & ~same}).drop("_key", "_row"))
+
+
+def patient_verdicts(patients: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    prof = _beside_stored(key_profile(patients, "patient_id"), "patient_id", stored)
     reason = (
         F.when(F.col("patient_id").isNull(), "null_key")
         .when(~F.col("lo").eqNullSafe(F.col("hi")), "conflicting_key")
+        .when(F.col("changed"), "changed_row")
         .when(~patient_values_ok(F.col("lo.sex"), F.col("lo.age")), "invalid_value")
     )
     # ``hi`` only serves the verdict; dropping it halves what later steps carry.
-    return prof.withColumn("reason", reason).drop("hi")
+    return prof.withColumn("reason", reason).drop("hi", "changed")
 
 
-def _child_verdicts(child: DataFrame, table: str, accepted_parent_ids: DataFrame) -> DataFrame:
+def _child_verdicts(child: DataFrame, table: str, accepted_parent_ids: DataFrame,
+                    stored: DataFrame | None = None) -> DataFrame:
     key = KEYS[table]
     ref, _ = PARENT[table]
-    prof = key_profile(child, key)
+    prof = _beside_stored(key_profile(child, key), key, stored)
     parents = accepted_parent_ids.select(F.col(accepted_parent_ids.columns[0]).alias("_parent"),
                                          F.lit(True).alias("_parent_ok"))
     # Accepted parent ids are unique, so this left join never multiplies rows.
@@ -63,44 +75,54 @@ def _child_verdicts(child: DataFrame, table: str, accepted_parent_ids: DataFrame
     reason = (
         F.when(F.col(key).isNull(), "null_key")
         .when(~F.col("lo").eqNullSafe(F.col("hi")), "conflicting_key")
+        .when(F.col("changed"), "changed_row")
         .when(F.col(f"lo.{ref}").isNotNull() & F.col("_parent_ok").isNull(), "unknown_parent")
     )
-    return joined.withColumn("reason", reason).drop("_parent", "_parent_ok", "hi")
+    return joined.withColumn("reason", reason).drop("_parent", "_parent_ok", "hi", "changed")
 
 
 @dataclass
 class Verdicts:
-    """Per-key verdicts of the three raw tables (columns: key, copies, lo, reason)."""
+    """Per-key verdicts of the three raw tables (columns: key, copies, lo, stored, reason)."""
 
     patients: DataFrame
     encounters: DataFrame
     labs: DataFrame
 
     def accepted(self, table: str) -> DataFrame:
-        """Accepted rows, one per key, with the raw table's columns."""
-        return getattr(self, table).where(F.col("reason").isNull()).select("lo.*")
+        """Accepted rows that aren't stored yet, one per key, with the raw table's columns."""
+        return getattr(self, table).where(F.col("reason").isNull() & ~F.col("stored")).select("lo.*")
 
 
-def apply_load_rules(raw: dict[str, DataFrame]) -> Verdicts:
-    """Apply the load rules: keys, patient values, then references, parents first."""
-    patients = patient_verdicts(raw["patients"])
-    pat_ids = patients.where(F.col("reason").isNull()).select("patient_id")
-    encounters = _child_verdicts(raw["encounters"], "encounters", pat_ids)
-    enc_ids = encounters.where(F.col("reason").isNull()).select("enc_id")
-    labs = _child_verdicts(raw["labs"], "labs", enc_ids)
+def apply_load_rules(raw: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None) -> Verdicts:
+    """Apply the load rules: keys, patient values, then references, parents first.
+
+    With ``stored`` tables, children may also name a stored parent, and a row that differs from the
+    one stored under its key is rejected.
+    """
+    stored = stored or {}
+
+    def parent_ids(verdicts: DataFrame, table: str) -> DataFrame:
+        new = verdicts.where(F.col("reason").isNull() & ~F.col("stored")).select(KEYS[table])
+        return new.unionAll(stored[table].select(KEYS[table])) if stored else new
+
+    patients = patient_verdicts(raw["patients"], stored.get("patients"))
+    encounters = _child_verdicts(raw["encounters"], "encounters", parent_ids(patients, "patients"),
+                                 stored.get("encounters"))
+    labs = _child_verdicts(raw["labs"], "labs", parent_ids(encounters, "encounters"), stored.get("labs"))
     return Verdicts(patients, encounters, labs)
 
 
 def load_counts(verdicts: Verdicts) -> DataFrame:
-    """Per table: rows read, loaded (distinct accepted), duplicate (extra copies) and rejected."""
+    """Per table: rows read, loaded (distinct accepted), duplicate (extra copies, stored rows) and rejected."""
     parts = []
     for name in ("patients", "encounters", "labs"):
         j = getattr(verdicts, name)
         ok = F.col("reason").isNull()
         stats = j.agg(
             F.sum("copies").alias("rows_read"),
-            F.count_if(ok).alias("rows_loaded"),
-            F.sum(F.when(ok, F.col("copies") - 1).otherwise(0)).alias("rows_duplicate"),
+            F.count_if(ok & ~F.col("stored")).alias("rows_loaded"),
+            F.sum(F.when(ok, F.col("copies") - F.when(F.col("stored"), 0).otherwise(1)).otherwise(0)).alias("rows_duplicate"),
         )
         parts.append(stats.select(
             F.lit(name).alias("table_name"),

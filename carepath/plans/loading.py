@@ -41,14 +41,13 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     rejects all its rows; patients must have a valid sex and age; children must
     name an accepted parent. Parents are written first. Rejected rows are
     quarantined with their reason. With ``full_refresh`` the tables are
-    replaced; otherwise accepted rows whose key is already stored are skipped,
-    so a rerun after a stop never loads a row twice.
+    replaced. Otherwise the batch is added to them: children may name a stored
+    parent, a row that is stored already counts as a duplicate, so a rerun never
+    loads it twice, and one that differs from the stored row of its key is
+    quarantined as ``changed_row``.
     """
     catalog.create_tables(spark, root)
-    if not full_refresh:
-        raw = dict(raw)
-        stored = stored_raw(spark, root)
-    verdicts = apply_load_rules(raw)
+    verdicts = apply_load_rules(raw, None if full_refresh else stored_raw(spark, root))
     # Each verdict table feeds the write, the quarantine and the counts: keep it rather than recompute.
     for t in LOAD_ORDER:
         getattr(verdicts, t).persist(StorageLevel.MEMORY_AND_DISK)
@@ -58,10 +57,7 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
             for t in reversed(LOAD_ORDER):
                 spark.createDataFrame([], schemas.RAW[t]).write.mode("overwrite").parquet(catalog.stored_path(root, t))
         for t in LOAD_ORDER:
-            accepted = verdicts.accepted(t)
-            if not full_refresh:
-                accepted = accepted.join(stored[t].select(KEYS[t]), KEYS[t], "left_anti")
-            accepted.write.mode("append").parquet(catalog.stored_path(root, t))
+            verdicts.accepted(t).write.mode("append").parquet(catalog.stored_path(root, t))
 
     def write_quarantine() -> None:
         quarantine = None

@@ -153,14 +153,19 @@ def seed_synthetic_tables(spark: SparkSession, root: str, n: int = 200, seed: in
 
     With ``empty_first`` the tables are emptied children first, then written,
     so a rerun with the same arguments gives the same tables. Otherwise the
-    new rows are appended.
+    new rows are appended: patients follow the stored ones of the seed, and lab ids
+    continue after the largest.
     """
     from carepath.operators import generate
     now = now or dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc)
     catalog.create_tables(spark, root)
-    patients = generate.generate_patients(spark, n, seed)
+    first, last_lab = 0, 0
+    if not empty_first:
+        first = spark.read.parquet(catalog.stored_path(root, "patients")).count()
+        last_lab = spark.read.parquet(catalog.stored_path(root, "labs")).agg(F.max("lab_id")).first()[0] or 0
+    patients = generate.generate_patients(spark, n, seed, first=first)
     encounters = generate.generate_encounters(patients, now, seed)
-    labs = generate.generate_labs(encounters, seed, n_patients=n)
+    labs = generate.generate_labs(encounters, seed, n_patients=first + n, start_after=last_lab)
     made = {
         "patients": patients.select("patient_id", "sex", "age"),
         "encounters": encounters.select("enc_id", "patient_id", "admit_ts", "discharge_ts", "readmit_30d"),
