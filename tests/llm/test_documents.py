@@ -91,9 +91,9 @@ def test_word_memory_gives_the_same_tokens_as_whole_texts():
     with open(byte, "rb") as f:
         ids = packing.id_encoder(f.read())
     sp, t = SentencePieceProcessor(model_file=piece), Tokenizer.from_file(byte)
-    for text in texts:
+    for text, encoded in zip(texts, ids(texts), strict=True):
         assert count(text) == len(sp.encode(text)), text
-        assert np.frombuffer(ids(text), "<u4").tolist() == t.encode(text, add_special_tokens=False).ids, text
+        assert np.frombuffer(encoded, "<u4").tolist() == t.encode(text, add_special_tokens=False).ids, text
 
 
 def test_packing_places_every_piece_once(odd_docs, no_docs):
