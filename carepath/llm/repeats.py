@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,25 +13,25 @@ from pyspark.sql import functions as F
 from carepath.llm.common import free_name, read_table, ship_package
 
 MATCH_BYTES = 50
-GRAM_BYTES = 12
-SHARD_BYTES = 2_000_000
+GRAM_BYTES = 24
+SHARD_BYTES = 4_000_000
 BLOCK_BYTES = 8_000_000
-_PRIME = 0x01000193
+_PRIME = 0x9E3779B97F4A7C15
 
-PIECE = np.dtype([("doc", "<i8"), ("crc", "<u4"), ("start", "<i4"), ("windows", "<i4"), ("least", "<u4"), ("known", "?")])
+PIECE = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("crc", "<i8"), ("start", "<i8"), ("windows", "<i8")])
 
 
 def least_grams(data: np.ndarray) -> np.ndarray:
-    """For each 50-byte window, the least hash of the 12-byte grams in it: equal windows, equal values."""
-    def power(n: int) -> np.uint32:
-        return np.uint32(pow(_PRIME, n, 1 << 32))
-
-    one = data.astype(np.uint32)
-    two = one[:-1] * power(1) + one[1:]
-    four = two[:-2] * power(2) + two[2:]
-    h = (four[:-4] * power(4) + four[4:])[:-4] * power(4) + four[8:]
-    h = (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-    h ^= h >> np.uint32(13)
+    """For each 50-byte window, the least hash of the 24-byte grams in it: equal windows, equal values."""
+    h, span = data.astype(np.uint64), 1
+    while span < 8:
+        h = h[:-span] * np.uint64(pow(_PRIME, span, 1 << 64)) + h[span:]
+        span *= 2
+    eight = np.uint64(pow(_PRIME, 8, 1 << 64))
+    h = (h[:-16] * eight + h[8:-8]) * eight + h[16:]
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    h ^= h >> np.uint64(29)
     span, width = 1, MATCH_BYTES - GRAM_BYTES + 1
     while 2 * span <= width:
         h = np.minimum(h[:-span], h[span:])
@@ -46,23 +45,29 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-def cut_pieces(docs: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces of the texts, their places in the joined bytes, and those bytes.
+def text_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """The rows of the batches and their texts as bytes, in blocks of about 8 MB."""
+    for batch in batches:
+        texts = [t.encode("utf-8", "surrogatepass") for t in batch["content"]]
+        block = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
+        for b in np.unique(block):
+            rows = np.flatnonzero(block == b)
+            yield batch.iloc[rows], [texts[i] for i in rows]
+
+
+def cut_pieces(rows: pd.DataFrame, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces of texts of 50 bytes or more, their places in the joined bytes, and those bytes.
 
-    A piece holds neighbouring windows with one least gram, so all equal windows of a corpus lie in
-    pieces of one shard. Of pieces that are equal here, the one of the smallest document goes on; the
-    others are marked as known repeats.
+    A piece holds neighbouring windows with one least gram, so equal windows of a corpus always lie in
+    pieces of one gram.
     """
     lengths = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
-    if len(data) < MATCH_BYTES:
-        return np.zeros(0, PIECE), np.zeros(0, np.int64), data
     least = least_grams(data)
     ends = np.cumsum(lengths)
     inside = np.ones(len(least) + 1, bool)
     # Windows that begin in the last 49 bytes of a text reach into the next one.
-    inside[np.minimum(spread(np.maximum(ends - MATCH_BYTES + 1, ends - lengths),
-                             np.minimum(lengths, MATCH_BYTES - 1)), len(least))] = False
+    inside[np.minimum(spread(ends - MATCH_BYTES + 1, np.full(len(ends), MATCH_BYTES - 1)), len(least))] = False
     inside[-1] = False
     fresh = inside[:-1].copy()
     fresh[1:] &= (least[1:] != least[:-1]) | ~inside[:-2]
@@ -70,28 +75,29 @@ def cut_pieces(docs: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.nda
     last = inside[:-1] & (~inside[1:] | np.append(fresh[1:], True))
     pieces = np.zeros(len(at), PIECE)
     doc = np.searchsorted(ends, at, side="right")
-    pieces["doc"], pieces["start"], pieces["least"] = docs[doc], at - (ends - lengths)[doc], least[at]
-    pieces["crc"] = np.array([zlib.crc32(t) for t in texts], np.uint32)[doc]
+    pieces["gram"], pieces["start"] = least[at], at - (ends - lengths)[doc]
+    pieces["doc"], pieces["crc"] = rows["doc"].to_numpy()[doc], rows["crc"].to_numpy()[doc]
     pieces["windows"] = np.flatnonzero(last) - at + 1
-    mark_known(pieces, at, data)
     return pieces, at, data
 
 
-def mark_known(pieces: np.ndarray, at: np.ndarray, data: np.ndarray) -> None:
-    """Mark pieces that equal, byte for byte, a piece of a smaller document."""
-    size = pieces["windows"].astype(np.int64) + MATCH_BYTES - 1
+def known_pieces(pieces: np.ndarray, at: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Which pieces equal, byte for byte, a piece of a smaller document."""
+    known = np.zeros(len(pieces), bool)
+    size = pieces["windows"] + MATCH_BYTES - 1
     # Two words from the ends and the least gram tell nearly all pieces apart; the bytes then decide.
     word = eight_bytes(data)
-    order = np.lexsort((pieces["doc"], word[at + size - 8], word[at], size, pieces["least"]))
-    keys = np.column_stack([pieces["least"][order], size[order], word[at][order].view(np.int64),
-                            word[at + size - 8][order].view(np.int64)])
-    new = np.append(True, (keys[1:] != keys[:-1]).any(1))
+    keys = np.column_stack([pieces["gram"], size.astype(np.uint64), word[at], word[at + size - 8]])
+    order = np.lexsort((pieces["doc"], *keys.T))
+    keys = keys[order]
+    new = np.append(True, (keys[1:] != keys[:-1]).any(1))[:len(order)]
     leader = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     later = pieces["doc"][order] > pieces["doc"][leader]
     copy, first = order[later], leader[later]
     if len(copy):
         same = data[spread(at[copy], size[copy])] == data[spread(at[first], size[copy])]
-        pieces["known"][copy] = np.logical_and.reduceat(same, np.cumsum(size[copy]) - size[copy])
+        known[copy] = np.logical_and.reduceat(same, np.cumsum(size[copy]) - size[copy])
+    return known
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -130,27 +136,20 @@ def repeated_windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return active, group
 
 
+def runs_of(pieces: np.ndarray, first: np.ndarray, last: np.ndarray) -> pd.DataFrame:
+    """Byte ranges to remove, from the first and last window of each run within its text."""
+    return pd.DataFrame({"doc": pieces["doc"], "crc": pieces["crc"], "first": first, "last": last + MATCH_BYTES})
+
+
 def find_repeats(pieces: np.ndarray, data: np.ndarray) -> pd.DataFrame:
-    """Removed runs ``(doc, crc, first, last)`` of the pieces of one shard; ``data`` holds the bytes of unknown ones."""
-    known, open_ = pieces[pieces["known"]], pieces[~pieces["known"]]
-    size = open_["windows"].astype(np.int64) + MATCH_BYTES - 1
-    at = np.cumsum(size) - size
-    # A gram found in one document only can't be part of a match.
-    order = np.lexsort((open_["doc"], open_["least"]))
-    least, doc = open_["least"][order], open_["doc"][order]
-    cuts = np.flatnonzero(np.append(True, least[1:] != least[:-1])[:len(least)])
-    shared = np.zeros(len(open_), bool)
-    if len(cuts):
-        several = doc[cuts] != doc[np.append(cuts[1:], len(doc)) - 1]
-        shared[order] = np.repeat(several, np.diff(np.append(cuts, len(doc))))
-    data = data[spread(at[shared], size[shared])]
-    open_, size = open_[shared], size[shared]
+    """Byte ranges ``(doc, crc, first, last)`` that smaller documents have too, for the pieces of one shard."""
+    size = pieces["windows"] + MATCH_BYTES - 1
     at = np.cumsum(size) - size
     place, rank = repeated_windows(data)
     piece = np.searchsorted(at, place, side="right") - 1
-    full = place - at[piece] < open_["windows"][piece] if len(place) else np.zeros(0, bool)
+    full = place - at[piece] < pieces["windows"][piece]
     place, rank, piece = place[full], rank[full], piece[full]
-    doc = open_["doc"][piece]
+    doc = pieces["doc"][piece]
     cuts = np.flatnonzero(np.append(True, rank[1:] != rank[:-1])[:len(rank)])
     smallest = np.repeat(np.minimum.reduceat(doc, cuts), np.diff(np.append(cuts, len(doc)))) if len(cuts) else doc
     gone = np.sort(place[doc > smallest])
@@ -158,52 +157,108 @@ def find_repeats(pieces: np.ndarray, data: np.ndarray) -> pd.DataFrame:
     new = np.append(True, (np.diff(gone) > 1) | (np.diff(piece) > 0))[:len(gone)]
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(gone))[:len(first)] - 1
-    owner = open_[piece[first]]
+    owner = pieces[piece[first]]
     start = owner["start"] + gone[first] - at[piece[first]]
-    return pd.DataFrame({
-        "doc": np.concatenate([known["doc"], owner["doc"]]), "crc": np.concatenate([known["crc"], owner["crc"]]).astype(np.int64),
-        "first": np.concatenate([known["start"], start]).astype(np.int64),
-        "last": np.concatenate([known["start"] + known["windows"] - 1, start + gone[last] - gone[first]]).astype(np.int64)
-        + MATCH_BYTES})
+    return runs_of(owner, start, start + gone[last] - gone[first])
+
+
+def shard_rows(pieces: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that the pieces' grams belong to, with the indices of its pieces."""
+    shard = (pieces["gram"] >> np.uint64(20)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.flatnonzero(np.diff(shard[order])) + 1
+    for rows in np.split(order, cuts) if len(order) else ():
+        yield int(shard[rows[0]]), rows
+
+
+def shared_grams(texts: DataFrame, shards: int) -> DataFrame:
+    """``(doc, crc, grams)``: those least grams of each text that another text has as well.
+
+    Only hashes are shuffled, each once for a block of texts. What a block already finds shared passes
+    through shards of its own (negative numbers), so a gram of very many texts gathers nowhere.
+    """
+    fields = ("gram", "doc", "crc")
+
+    def note(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor(level=1)
+        for rows, contents in text_blocks(batches):
+            pieces = cut_pieces(rows, contents)[0]
+            order = np.argsort(pieces["gram"], kind="stable")
+            gram = pieces["gram"][order]
+            new = np.append(True, gram[1:] != gram[:-1])[:len(gram)]
+            repeated = order[~(new & np.append(new[1:], True)[:len(new)])]
+            # Pieces in the order of the texts, so that the documents' ids compress well.
+            single = pieces[np.sort(order[new])]
+            out = [(shard, len(own), *(pack.compress(single[f][own].tobytes()) for f in fields))
+                   for shard, own in shard_rows(single, shards)]
+            if len(repeated):
+                own = pieces[np.sort(repeated)]
+                out.append((-1 - int(own["gram"][0] % np.uint64(shards)), len(own),
+                            *(pack.compress(own[f].tobytes()) for f in fields)))
+            yield pd.DataFrame(out, columns=["shard", "n", *fields])
+
+    def share(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        unpack = zstandard.ZstdDecompressor()
+        gram, doc, crc = (np.frombuffer(b"".join(map(unpack.decompress, group[f])), PIECE[f]) for f in fields)
+        if key[0] >= 0:
+            order = np.argsort(gram)
+            new = np.append(True, gram[order][1:] != gram[order][:-1])
+            both = order[~(new & np.append(new[1:], True))]
+            gram, doc, crc = gram[both], doc[both], crc[both]
+        order = np.lexsort((crc, doc))
+        gram, doc, crc = gram[order], doc[order], crc[order]
+        cuts = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(crc) != 0))[:len(doc)])
+        return pd.DataFrame({"doc": doc[cuts], "crc": crc[cuts],
+                             "grams": [g.tobytes() for g in np.split(gram, cuts[1:])] if len(cuts) else []})
+
+    return (texts.mapInPandas(note, "shard int, n int, gram binary, doc binary, crc binary")
+            .groupBy("shard").applyInPandas(share, "doc long, crc long, grams binary")
+            .groupBy("doc", "crc").agg(F.collect_list("grams").alias("grams")))
 
 
 def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc, crc, spans)``: byte ranges of each text covered by strings of smaller documents."""
+    """``(doc, crc, spans)``: byte ranges of each text covered by strings of smaller documents.
+
+    A first pass finds the grams that several texts have. Only the pieces around those are then sent
+    to the shards, where suffix arrays decide.
+    """
     ship_package(docs.sparkSession)
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     shards = max(1, total // SHARD_BYTES)
+    texts = (docs.select(F.col(key).cast("long").alias("doc"), F.crc32(text).alias("crc"), F.col(text).alias("content"))
+             .where(F.col("doc").isNotNull() & (F.octet_length("content") >= MATCH_BYTES)))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
-            texts = [t.encode("utf-8", "surrogatepass") for t in batch["content"]]
-            ids = batch["doc"].to_numpy(np.int64)
-            block = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
-            for b in np.unique(block):
-                rows = np.flatnonzero(block == b)
-                pieces, at, data = cut_pieces(ids[rows], [texts[i] for i in rows])
-                shard = (pieces["least"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(shards)
-                order = np.argsort(shard, kind="stable")
-                cuts = np.flatnonzero(np.append(True, np.diff(shard[order]) > 0)[:len(order)])
-                out = []
-                for own in np.split(order, cuts[1:]) if len(order) else []:
-                    fresh = own[~pieces["known"][own]]
-                    size = pieces["windows"][fresh].astype(np.int64) + MATCH_BYTES - 1
-                    body = data[spread(at[fresh], size)].tobytes()
-                    out.append((int(shard[own[0]]), len(own), pack.compress(pieces[own].tobytes() + body)))
-                yield pd.DataFrame(out, columns=["shard", "n", "packed"])
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
+        for rows, contents in text_blocks(batches):
+            pieces, at, data = cut_pieces(rows, contents)
+            shared = np.isin(pieces["gram"], np.frombuffer(b"".join(g for grams in rows["grams"] for g in grams), "<u8"))
+            pieces, at = pieces[shared], at[shared]
+            known = known_pieces(pieces, at, data)
+            out = []
+            if known.any():
+                # Already decided: these pass through a shard of their own, without their bytes.
+                own = pieces[known]
+                out.append((-1 - int(own["gram"][0] % np.uint64(shards)), len(own), pack.compress(own.tobytes())))
+            pieces, at = pieces[~known], at[~known]
+            for shard, own in shard_rows(pieces, shards):
+                body = data[spread(at[own], pieces["windows"][own] + MATCH_BYTES - 1)]
+                out.append((shard, len(own), pack.compress(pieces[own].tobytes() + body.tobytes())))
+            yield pd.DataFrame(out, columns=["shard", "n", "packed"])
+
+    def search(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor()
         pieces, data = [], []
         for n, packed in zip(group["n"], group["packed"], strict=True):
             raw = unpack.decompress(packed)
             pieces.append(np.frombuffer(raw, PIECE, n))
             data.append(np.frombuffer(raw, np.uint8, offset=n * PIECE.itemsize))
-        return find_repeats(np.concatenate(pieces), np.concatenate(data))
+        found = np.concatenate(pieces)
+        if key[0] < 0:
+            return runs_of(found, found["start"], found["start"] + found["windows"] - 1)
+        return find_repeats(found, np.concatenate(data))
 
-    runs = (docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("content"))
-            .where(F.col("doc").isNotNull() & (F.octet_length("content") >= MATCH_BYTES))
+    runs = (texts.join(shared_grams(texts, shards), ["doc", "crc"])
             .mapInPandas(route, "shard int, n int, packed binary")
             .groupBy("shard").applyInPandas(search, "doc long, crc long, first long, last long"))
     return runs.groupBy("doc", "crc").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
