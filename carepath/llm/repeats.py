@@ -15,7 +15,7 @@ from carepath.llm.common import free_name, read_table, ship_package
 MATCH_BYTES = 50
 GRAM_BYTES = 24
 SHARD_BYTES = 4_000_000
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 _PRIME = 0x9E3779B97F4A7C15
 
 PIECE = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("crc", "<i8"), ("start", "<i8"), ("windows", "<i8")])
@@ -46,8 +46,9 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def text_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
-    """The rows of the batches and their texts as bytes, in blocks of about 8 MB."""
+    """The rows of the batches and their texts as bytes, in blocks of about 4 MB."""
     for batch in batches:
+        batch = batch[batch["content"].notna() & batch["doc"].notna()]
         texts = [t.encode("utf-8", "surrogatepass") for t in batch["content"]]
         block = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
         for b in np.unique(block):
@@ -162,62 +163,70 @@ def find_repeats(pieces: np.ndarray, data: np.ndarray) -> pd.DataFrame:
     return runs_of(owner, start, start + gone[last] - gone[first])
 
 
-def shard_rows(pieces: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that the pieces' grams belong to, with the indices of its pieces."""
-    shard = (pieces["gram"] >> np.uint64(20)) % np.uint64(shards)
+def shard_keys(pieces: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each piece's gram (upper half) and 32 further bits of its hash (lower half)."""
+    return (pieces["gram"] >> np.uint64(32)) % np.uint64(shards) << np.uint64(32) | pieces["gram"] & np.uint64(0xFFFFFFFF)
+
+
+def by_shard(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard among the keys, with the indices of its keys in their order."""
+    shard = (keys >> np.uint64(32)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
-    cuts = np.flatnonzero(np.diff(shard[order])) + 1
-    for rows in np.split(order, cuts) if len(order) else ():
+    for rows in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else ():
         yield int(shard[rows[0]]), rows
 
 
+def more_than_once(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the first of each key, and of all keys found more than once."""
+    order = np.argsort(keys, kind="stable")
+    new = np.append(True, keys[order][1:] != keys[order][:-1])[:len(keys)]
+    return np.sort(order[new]), np.sort(order[~(new & np.append(new[1:], True)[:len(keys)])])
+
+
 def shared_grams(texts: DataFrame, shards: int) -> DataFrame:
-    """``(doc, crc, grams)``: those least grams of each text that another text has as well.
+    """``(doc, grams)``: keys of the least grams of each text that another text has as well.
 
-    Only hashes are shuffled, each once for a block of texts. What a block already finds shared passes
-    through shards of its own (negative numbers), so a gram of very many texts gathers nowhere.
+    Only 32 bits of each hash are shuffled, once for a block of texts: within one shard few grams agree
+    by chance, and those that do only cost a look at their bytes. What a block already finds shared
+    passes through shards of its own (negative numbers), so a gram of very many texts gathers nowhere.
     """
-    fields = ("gram", "doc", "crc")
-
     def note(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=1)
+
+        def packed(shard: int, keys: np.ndarray, docs: np.ndarray) -> tuple[int, bytes, bytes]:
+            # Neighbouring ids differ little, so their differences compress well.
+            return shard, pack.compress(keys.tobytes()), pack.compress(np.diff(docs, prepend=0).tobytes())
+
         for rows, contents in text_blocks(batches):
             pieces = cut_pieces(rows, contents)[0]
-            order = np.argsort(pieces["gram"], kind="stable")
-            gram = pieces["gram"][order]
-            new = np.append(True, gram[1:] != gram[:-1])[:len(gram)]
-            repeated = order[~(new & np.append(new[1:], True)[:len(new)])]
-            # Pieces in the order of the texts, so that the documents' ids compress well.
-            single = pieces[np.sort(order[new])]
-            out = [(shard, len(own), *(pack.compress(single[f][own].tobytes()) for f in fields))
-                   for shard, own in shard_rows(single, shards)]
+            keys, docs = shard_keys(pieces, shards), pieces["doc"]
+            single, repeated = more_than_once(keys)
+            out = [packed(shard, keys[single][own].astype("<u4"), docs[single][own])
+                   for shard, own in by_shard(keys[single])]
             if len(repeated):
-                own = pieces[np.sort(repeated)]
-                out.append((-1 - int(own["gram"][0] % np.uint64(shards)), len(own),
-                            *(pack.compress(own[f].tobytes()) for f in fields)))
-            yield pd.DataFrame(out, columns=["shard", "n", *fields])
+                out.append(packed(-1 - int(keys[repeated[0]] >> np.uint64(32)), keys[repeated], docs[repeated]))
+            yield pd.DataFrame(out, columns=["shard", "grams", "docs"])
 
     def share(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        unpack = zstandard.ZstdDecompressor()
-        gram, doc, crc = (np.frombuffer(b"".join(map(unpack.decompress, group[f])), PIECE[f]) for f in fields)
+        unpack = zstandard.ZstdDecompressor().decompress
+        doc = np.concatenate([np.cumsum(np.frombuffer(unpack(d), "<i8")) for d in group["docs"]])
+        keys = np.frombuffer(b"".join(map(unpack, group["grams"])), "<u4" if key[0] >= 0 else "<u8")
         if key[0] >= 0:
-            order = np.argsort(gram)
-            new = np.append(True, gram[order][1:] != gram[order][:-1])
-            both = order[~(new & np.append(new[1:], True))]
-            gram, doc, crc = gram[both], doc[both], crc[both]
-        order = np.lexsort((crc, doc))
-        gram, doc, crc = gram[order], doc[order], crc[order]
-        cuts = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(crc) != 0))[:len(doc)])
-        return pd.DataFrame({"doc": doc[cuts], "crc": crc[cuts],
-                             "grams": [g.tobytes() for g in np.split(gram, cuts[1:])] if len(cuts) else []})
+            both = more_than_once(keys)[1]
+            doc, keys = doc[both], keys[both].astype("<u8") | np.uint64(key[0] << 32)
+        order = np.argsort(doc, kind="stable")
+        doc, keys = doc[order], keys[order]
+        cuts = np.flatnonzero(np.append(True, np.diff(doc) != 0)[:len(doc)])
+        return pd.DataFrame({"doc": doc[cuts],
+                             "grams": [k.tobytes() for k in np.split(keys, cuts[1:])] if len(cuts) else []})
 
-    return (texts.mapInPandas(note, "shard int, n int, gram binary, doc binary, crc binary")
-            .groupBy("shard").applyInPandas(share, "doc long, crc long, grams binary")
-            .groupBy("doc", "crc").agg(F.collect_list("grams").alias("grams")))
+    return (texts.mapInPandas(note, "shard int, grams binary, docs binary")
+            .groupBy("shard").applyInPandas(share, "doc long, grams binary")
+            .groupBy("doc").agg(F.collect_list("grams").alias("grams")))
 
 
 def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc, crc, spans)``: byte ranges of each text covered by strings of smaller documents.
+    """``(doc, spans)``: byte ranges covered by strings of smaller documents, each with its text's checksum.
 
     A first pass finds the grams that several texts have. Only the pieces around those are then sent
     to the shards, where suffix arrays decide.
@@ -225,14 +234,15 @@ def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
     ship_package(docs.sparkSession)
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     shards = max(1, total // SHARD_BYTES)
-    texts = (docs.select(F.col(key).cast("long").alias("doc"), F.crc32(text).alias("crc"), F.col(text).alias("content"))
-             .where(F.col("doc").isNotNull() & (F.octet_length("content") >= MATCH_BYTES)))
+    columns = (F.col(key).cast("long").alias("doc"), F.crc32(text).alias("crc"),
+               F.when(F.octet_length(text) >= MATCH_BYTES, F.col(text)).alias("content"))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=1)
-        for rows, contents in text_blocks(batches):
+        for rows, contents in text_blocks(batch[batch["grams"].notna()] for batch in batches):
             pieces, at, data = cut_pieces(rows, contents)
-            shared = np.isin(pieces["gram"], np.frombuffer(b"".join(g for grams in rows["grams"] for g in grams), "<u8"))
+            shared = np.isin(shard_keys(pieces, shards),
+                             np.frombuffer(b"".join(g for grams in rows["grams"] for g in grams), "<u8"))
             pieces, at = pieces[shared], at[shared]
             known = known_pieces(pieces, at, data)
             out = []
@@ -241,7 +251,7 @@ def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
                 own = pieces[known]
                 out.append((-1 - int(own["gram"][0] % np.uint64(shards)), len(own), pack.compress(own.tobytes())))
             pieces, at = pieces[~known], at[~known]
-            for shard, own in shard_rows(pieces, shards):
+            for shard, own in by_shard(shard_keys(pieces, shards)):
                 body = data[spread(at[own], pieces["windows"][own] + MATCH_BYTES - 1)]
                 out.append((shard, len(own), pack.compress(pieces[own].tobytes() + body.tobytes())))
             yield pd.DataFrame(out, columns=["shard", "n", "packed"])
@@ -258,10 +268,14 @@ def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
             return runs_of(found, found["start"], found["start"] + found["windows"] - 1)
         return find_repeats(found, np.concatenate(data))
 
-    runs = (texts.join(shared_grams(texts, shards), ["doc", "crc"])
+    grams = shared_grams(docs.select(*columns), shards).toDF("_doc", "_grams")
+    # An outer join on the key alone, like the one that removes the spans: Spark then shuffles the texts
+    # once for both.
+    runs = (docs.select(key, text).join(grams, F.col(key) == F.col("_doc"), "left")
+            .select(*columns, F.col("_grams").alias("grams"))
             .mapInPandas(route, "shard int, n int, packed binary")
             .groupBy("shard").applyInPandas(search, "doc long, crc long, first long, last long"))
-    return runs.groupBy("doc", "crc").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
+    return runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("first", "last", "crc"))).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -274,7 +288,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     docs = docs.drop(*[c for c in ("removed", "kept_bytes") if c not in (key, text)])
     spans = find_repeated_spans(docs, key, text)
-    names = [free_name(docs, f"_{c}") for c in ("doc", "crc", "spans")]
+    names = [free_name(docs, f"_{c}") for c in ("doc", "spans")]
     spans = spans.toDF(*names)
 
     @F.pandas_udf("removed array<struct<first:bigint,last:bigint>>, kept_bytes binary")
@@ -295,8 +309,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pd.DataFrame({"removed": removed, "kept_bytes": kept})
 
     result = free_name(docs, "_result")
-    return (docs.join(spans, (F.col(key) == F.col(names[0])) & (F.crc32(text) == F.col(names[1])), "left")
-            .withColumn(result, cut(F.col(text), F.col(names[2]))).select(*docs.columns, f"{result}.*"))
+    # Of rows that share a key, each takes the spans of its own text.
+    own = F.filter(names[1], lambda span: span["crc"] == F.crc32(text))
+    return (docs.join(spans, F.col(key) == F.col(names[0]), "left")
+            .withColumn(result, cut(F.col(text), own)).select(*docs.columns, f"{result}.*"))
 
 
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
