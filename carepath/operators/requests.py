@@ -94,19 +94,18 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return parse_requests(requests.dropDuplicates(["request_id"]))
 
 
-def daily_summary(checked: DataFrame, scored: DataFrame) -> DataFrame:
+def daily_summary(scored: DataFrame) -> DataFrame:
     """Per UTC day of arrival: requests, valid requests, their share, mean score and high-risk share.
 
-    ``checked`` holds one validated row per request; ``scored`` the valid ones' probability and label.
+    ``scored`` holds one row per request with ``received_ts``, ``valid``, ``probability`` and ``label``;
+    scores of requests that aren't valid don't count.
     """
     utc_day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("received_ts").cast("timestamp_ntz")))
-    rows = checked.select("request_id", "valid", utc_day.alias("day")).join(
-        scored.select("request_id", "probability", "label"), "request_id", "left")
-    return rows.groupBy("day").agg(
+    return scored.groupBy(utc_day.alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if("valid").alias("valid_requests"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg(F.col("label").cast("double")).alias("high_risk_share"),
+        F.avg(F.when(F.col("valid"), F.col("probability"))).alias("mean_probability"),
+        F.avg(F.when(F.col("valid"), F.col("label").cast("double"))).alias("high_risk_share"),
     ).select("day", "requests", "valid_requests",
              (F.col("valid_requests") / F.col("requests")).alias("valid_share"),
              "mean_probability", "high_risk_share")

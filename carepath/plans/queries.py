@@ -447,9 +447,8 @@ def q_derived_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def q_request_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, validity and mean score of the scoring requests under model_params."""
-    checked = materialize(requests.validate_requests(read_table(spark, data_dir, "score_requests")), "checked")
-    scored = scoring.score(checked.where("valid"), params_spec(spark, data_dir), keep=["request_id"])
-    return requests.daily_summary(checked, scored)
+    checked = requests.validate_requests(read_table(spark, data_dir, "score_requests"))
+    return requests.daily_summary(scoring.score(checked, params_spec(spark, data_dir), keep=["received_ts", "valid"]))
 
 
 def q_lab_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -579,8 +578,6 @@ CHECK_PRIMARY_KEY_SQL = quality.PRIMARY_KEY_SQL
 
 REFRESH_RISK_MART_SQL = keys.CLEAN_MART_SQL
 
-RISK_MART_SQL = mart.RISK_MART_SQL
-
 # Labeled clean mart with the model_params probability p and label y, for DuckDB.
 _SCORED_SQL = f"""
 with m as ({keys.CLEAN_MART_SQL}),
@@ -974,7 +971,7 @@ select rule_id, table_name, column_name, check_type, failures, failures = 0 as p
 
 RUN_DATA_TESTS_SQL = f"""
 with sp as ({STG_PATIENTS_SQL}), se as ({STG_ENCOUNTERS_SQL}), sl as ({STG_LABS_SQL}),
-mr as ({RISK_MART_SQL}),
+mr as (select se.enc_id, se.patient_id, se.readmit_30d from se join sp on sp.patient_id = se.patient_id),
 s1 as (select 1 as id union all select cast(null as integer)),
 s2 as (select id from s1 where id = 1),
 t(model, column_name, test, failures) as (

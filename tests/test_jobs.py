@@ -5,7 +5,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from carepath import schemas
@@ -87,12 +86,13 @@ def test_boosted_trees_beat_chance_on_held_out_rows(spark):
     rows = [(f"e{i}", int(age[i]), float(los[i]), "F" if i % 2 else "M", int(y[i]), "train" if i < 900 else "test")
             for i in range(n)]
     df = spark.createDataFrame(rows, "enc_id string, age int, length_of_stay_days double, sex string, y int, split string")
-    gbt = GBTClassifier(maxIter=20, maxDepth=3, seed=1)
-    spec, model = training.fit_classifier(df.where("split = 'train'"), gbt, "y")
+    spec, model = training.fit_boosted_trees(df.where("split = 'train'"), n_trees=20, depth=3, rate=0.3)
     scored = training.score_with(df.where("split = 'test'"), spec, model, keep=("y",))
     acc = scored.where((F.col("probability") >= 0.5).cast("int") == F.col("y")).count() / scored.count()
     assert acc > 0.9
-    assert len(model.featureImportances.toArray()) == len(spec.slot_names)
+    ranked = training.importance_frame(spark, spec.slot_names, model.featureImportances.toArray().tolist()).collect()
+    assert len(ranked) == len(spec.slot_names)
+    assert {r["feature"].split("__")[-1] for r in ranked[:2]} == {"age", "length_of_stay_days"}
 
 
 def test_model_performance_laws(spark, sf001):

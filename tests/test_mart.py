@@ -127,19 +127,28 @@ def test_calendar_reports_ignore_the_session_time_zone(spark):
              dt.datetime(2025, 3, 1, 0, 0, 1, tzinfo=dt.timezone.utc)]
     enc = spark.createDataFrame([(t, True, 1.0) for t in times], "admit_ts timestamp, readmit_30d boolean, "
                                                                  "length_of_stay_days double")
-    checked = spark.createDataFrame([(f"r{i}", t, True) for i, t in enumerate(times)],
-                                    "request_id string, received_ts timestamp, valid boolean")
-    scored = spark.createDataFrame([(f"r{i}", 0.5, 1) for i in range(len(times))],
-                                   "request_id string, probability double, label int")
+    scored = spark.createDataFrame([(t, True, 0.5, 1) for t in times],
+                                   "received_ts timestamp, valid boolean, probability double, label int")
     original = spark.conf.get("spark.sql.session.timeZone")
     results = []
     try:
         for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
             spark.conf.set("spark.sql.session.timeZone", zone)
             months = sorted((r["admit_month"], r["encounters"]) for r in cohort_by_month(enc).collect())
-            days = sorted((str(r["day"]), r["requests"]) for r in daily_summary(checked, scored).collect())
+            days = sorted((str(r["day"]), r["requests"]) for r in daily_summary(scored).collect())
             results.append((months, days))
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert results[0] == results[1] == results[2]
     assert results[0][0] == [("2025-01", 1), ("2025-02", 1), ("2025-03", 1)]
+
+
+def test_daily_summary_ignores_scores_of_rejected_requests(spark):
+    from carepath.operators.requests import daily_summary
+
+    scored = spark.sql("""
+        select timestamp '2025-01-01 10:00:00Z' as received_ts, valid, probability, label
+        from values (true, 0.2D, 0), (true, 0.6D, 1), (false, 0.9D, 1), (false, 0.9D, 1) as t(valid, probability, label)""")
+    row = daily_summary(scored).collect()[0]
+    assert (row["requests"], row["valid_requests"], row["valid_share"]) == (4, 2, 0.5)
+    assert row["mean_probability"] == pytest.approx(0.4) and row["high_risk_share"] == 0.5
