@@ -48,7 +48,7 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def text_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
     """The rows of the batches and their texts as bytes, in blocks of about 4 MB."""
     for batch in batches:
-        batch = batch[batch["content"].notna() & batch["doc"].notna()]
+        batch = batch[batch["content"].notna()]
         texts = [t.encode("utf-8", "surrogatepass") for t in batch["content"]]
         block = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
         for b in np.unique(block):
@@ -234,8 +234,9 @@ def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
     ship_package(docs.sparkSession)
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     shards = max(1, total // SHARD_BYTES)
-    columns = (F.col(key).cast("long").alias("doc"), F.crc32(text).alias("crc"),
-               F.when(F.octet_length(text) >= MATCH_BYTES, F.col(text)).alias("content"))
+    # No NULL among the keys: pandas would turn a column with one into rounded floats.
+    columns = (F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("doc"), F.crc32(text).alias("crc"),
+               F.when(F.col(key).isNotNull() & (F.octet_length(text) >= MATCH_BYTES), F.col(text)).alias("content"))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=1)

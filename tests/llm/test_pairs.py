@@ -31,6 +31,14 @@ def test_repeated_passages_match_brute_force(odd_docs, no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_repeated_passages_keep_large_keys_apart_beside_a_null_key(spark):
+    text = prose(1, 30)
+    rows = [(None, text), (2**60, text), (2**60 + 1, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = {r.doc_id: bytes(r.kept_bytes).decode() for r in repeats.remove_repeats(docs).collect()}
+    assert kept == {None: text, 2**60: text, 2**60 + 1: ""}
+
+
 def test_simhash_components_match_brute_force(spark, odd_docs, no_docs):
     def plain(text):
         words = (text or "").encode().lower().split()
