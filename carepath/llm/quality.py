@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = "#*$%&|<>"
+# Signs that may stand around a word.
+PUNCTUATION = string.punctuation + "¡¿«»‹›“”„‘’‚…–—"
 
 # Frequent function words of English, French, Spanish and German.
 STOP_WORDS = """
@@ -71,7 +75,8 @@ def text_counts(text: Column) -> dict[str, Column]:
         "words": let(words_of(text), lambda w: F.struct(
             F.size(w).alias("n"), F.char_length(F.array_join(w, "")).alias("chars"),
             count_repeat_words(w).alias("repeat"),
-            F.size(F.filter(w, lambda x: x.isin(*dict.fromkeys(STOP_WORDS)))).alias("stop"))),
+            F.size(F.filter(w, lambda x: F.lower(F.btrim(x, F.lit(PUNCTUATION))).isin(
+                *dict.fromkeys(STOP_WORDS)))).alias("stop"))),
     }
 
 
@@ -79,9 +84,10 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", thresholds=THRESHOL
     """Judge every text by the threshold table; adds the counts, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of under ten words or with over a fifth of their words in repeated
-    five-word windows. ``kept`` also asks for every metric of ``thresholds`` to lie in its range. NULL
-    and empty texts have no words and fail. Columns of the added names are replaced; each row is
-    judged by itself, so repeated rows get equal verdicts.
+    five-word windows. ``kept`` also asks for every metric of ``thresholds`` to lie in its range. The least
+    stop-word share only counts for texts that need more than one stop word to reach it: in shorter ones
+    a single word would decide. NULL and empty texts have no words and fail. Columns of the added names
+    are replaced; each row is judged by itself, so repeated rows get equal verdicts.
     """
     m = text_counts(F.col(text))
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
@@ -100,7 +106,8 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", thresholds=THRESHOL
     verdict = ~failed
     for name, least, greatest in thresholds:
         if least is not None:
-            verdict = verdict & (metrics[name] >= least)
+            enough = metrics[name] >= least
+            verdict = verdict & (enough | (n * least <= 1) if name == "stop_word_share" else enough)
         if greatest is not None:
             verdict = verdict & (metrics[name] <= greatest)
     return counted.select(

@@ -64,6 +64,15 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert {r.doc_id: r.kept for r in quality.apply_quality_rules(docs).collect()} == {1: True, 2: False}
 
 
+def test_stop_words_count_in_any_case_and_beside_punctuation(spark):
+    filler = "river stone lamp winter garden paper cloud music silver table window bread mountain"
+    rows = [(1, f"The {filler} (and) it was on. «Der» {filler}"), (2, filler), (3, f"{filler} harbour meadow {filler[::-1]}")]
+    out = {r.doc_id: r for r in quality.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[1].stop_word_share * out[1].n_words == pytest.approx(6) and out[1].n_words == 32
+    # One stop word would decide over the second text, but not over the third.
+    assert [out[i].stop_word_share for i in (2, 3)] == [0, 0] and out[2].kept and not out[3].kept
+
+
 def test_token_counts_equal_the_library_and_are_cached(odd_docs, no_docs, scratch_dir):
     from sentencepiece import SentencePieceProcessor
 
