@@ -40,7 +40,7 @@ TITLED = re.compile(rf"\b(?:(?P<male>{'|'.join(MALE_TITLES)})|(?P<female>{'|'.jo
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """``(start, end, kind, value)`` of each mention; ``value`` is the same for all spellings of one entity."""
     found = []
-    if re.search(r"\d\d|@", text):
+    if re.search(r"[\d@]", text):
         for m in WITH_DIGITS.finditer(text):
             kind, value = m.lastgroup, m.group()
             same = value.lower() if kind in ("email", "ip") else re.sub(r"\D", "", value)

@@ -118,6 +118,10 @@ def test_surrogates_keep_type_and_coreference(spark, odd_docs, no_docs):
     assert privacy.replace_personal_data(no_docs).count() == 0
 
 
+def test_addresses_of_single_digits_are_found():
+    assert [e[2:] for e in privacy.find_entities("The name server is 8.8.8.8 now.")] == [("ip", "8.8.8.8")]
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     values = [f"{i:02d}" for i in range(0, 60, 2)]
     entities = spark.createDataFrame([("phone", v) for v in values], "kind string, value string")
