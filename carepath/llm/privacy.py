@@ -16,6 +16,10 @@ from carepath.config import materialize
 from carepath.llm.common import free_name, read_table, ship_package
 
 DEFAULT_KEY = "change this key for each release"
+# Surrogates that equal the value itself are drawn again with attempts from here on.
+SAME_VALUE = 1_000_000
+# After so many collisions a spelled name gets another letter, so that short names don't run out.
+DRAWS_PER_LENGTH = 8
 
 # Forms of address before a name, in four languages.
 MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Don")
@@ -38,7 +42,10 @@ TITLED = re.compile(rf"\b(?:(?P<male>{'|'.join(MALE_TITLES)})|(?P<female>{'|'.jo
 
 
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
-    """``(start, end, kind, value)`` of each mention; ``value`` is the same for all spellings of one entity."""
+    """``(start, end, kind, value)`` of each mention; ``value`` is the same for all spellings of one entity.
+
+    The value of a given name is the person's full name, since only that tells people apart.
+    """
     found = []
     if re.search(r"[\d@]", text):
         for m in WITH_DIGITS.finditer(text):
@@ -50,15 +57,22 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         at, names = m.start("name"), m["name"].split(" ")
         for i, name in enumerate(names):
             kind = "family" if i == len(names) - 1 else "male" if m["male"] else "female"
-            found.append((at, at + len(name), kind, name.lower()))
+            found.append((at, at + len(name), kind, name.lower() if kind == "family" else m["name"].lower()))
             at += len(name) + 1
     found.sort()
     return [e for i, e in enumerate(found) if i == 0 or e[0] >= max(x[1] for x in found[max(0, i - 3):i])]
 
 
 def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of an entity: of the same kind, length and script, never the value itself."""
-    stream, used = b"", 0
+    """The replacement of an entity: of the same kind and script, never the value itself.
+
+    Only names change their length. For a given name, ``value`` is the full name and the result replaces
+    its first part. Without collisions it is the same for all family names.
+    """
+    person, stream, used = value, b"", 0
+    if kind in NAMES:
+        value = value.split(" ")[0]
+    collisions = attempt % SAME_VALUE
 
     def draw(n: int) -> int:
         nonlocal stream, used
@@ -70,7 +84,11 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "ip":
         out = ".".join(str(1 + draw(254)) for _ in range(4))
     elif kind in NAMES:
-        out = NAMES[kind][draw(len(NAMES[kind]))].lower() if value.isascii() else _spell(value, draw)
+        # Each collision joins one name more, so there are always enough for all people of one family name.
+        out = ("".join(NAMES[kind][draw(len(NAMES[kind]))] for _ in range(collisions + 1)).lower() if value.isascii()
+               else _spell(value + value[-1] * (collisions // DRAWS_PER_LENGTH), draw))
+    elif kind == "family":
+        out = _spell(value + value[-1] * (collisions // DRAWS_PER_LENGTH), draw)
     elif kind in ("card", "phone"):
         # The first digit stays: it names the card's issuer or the country.
         out = value[0] + "".join(str(draw(10)) for _ in value[1:])
@@ -81,7 +99,7 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
         # An address keeps its signs and its top-level domain.
         body, dot, top = value.rpartition(".") if kind == "email" else (value, "", "")
         out = _spell(body, draw) + dot + top
-    return surrogate(key, kind, value, attempt + 1_000_000) if out == value else out
+    return surrogate(key, kind, person, attempt + SAME_VALUE) if out == value else out
 
 
 def _spell(value: str, draw) -> str:
@@ -135,17 +153,18 @@ def resolve_collisions(entities: DataFrame, key: str) -> DataFrame:
 
     ``entities`` holds distinct ``(kind, value)``. Of the entities with one surrogate, the smallest
     keeps it; the others draw again, and so does an entity whose surrogate is a real value of the
-    corpus. It ends when all surrogates differ. Given names are shared by many people and may repeat.
+    corpus. It ends when all surrogates differ. Given names are compared together with the family name:
+    people of different family names may share one.
     """
     ship_package(entities.sparkSession)
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = zip(b["kind"], b["value"], b["attempt"], strict=True)
-            yield b.assign(surrogate=[surrogate(key, k, v, int(a)) for k, v, a in rows])
+            yield b.assign(surrogate=[
+                " ".join([surrogate(key, k, v, int(a)), *(v.split(" ")[1:] if k in NAMES else ())]) for k, v, a in rows])
 
     schema = "kind string, value string, attempt int, surrogate string"
-    entities = entities.where(~F.col("kind").isin(*NAMES))
     current = materialize(entities.withColumn("attempt", F.lit(0)).mapInPandas(draw, schema), "surrogates")
     real = entities.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
     while True:
@@ -164,8 +183,9 @@ def replace_personal_data(docs: DataFrame, text: str = "text", key: str = DEFAUL
     """Replace e-mail and IP addresses, phone and card numbers, and names after a form of address.
 
     An entity gets the same surrogate wherever and however it is written, and two entities never
-    share one (given names aside). The surrogate follows from ``key``, and keeps kind, layout, capitals,
-    script and, for given names, the gender that the form of address shows. NULL texts stay NULL; other
+    share one; people are told apart by given and family name together. The surrogate follows from
+    ``key``, and keeps kind, layout, capitals, script and, for given names, the gender that the form of
+    address shows. NULL texts stay NULL; other
     columns and the number of rows don't change.
     """
     ship_package(docs.sparkSession)

@@ -130,6 +130,24 @@ def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     assert len(set(final)) == len(final) and not set(final) & {v for v in values if v < "12"}
 
 
+def test_people_of_one_family_name_stay_distinct(spark):
+    # All persons are made up for this test; there are more of them than names to draw from.
+    given = [a + b for a in ("Al", "Ber", "Cor", "Dan", "Él", "Fre") for b in ("do", "in", "mar", "ric", "ton", "vin", "wald")]
+    rows = [(i, f"Mr {name} Smith met Mr {name} Jones and Mr Smith.") for i, name in enumerate(given)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = [r.text.rstrip(".").split(" ") for r in privacy.replace_personal_data(docs, key="k").collect()]
+    assert len({w[1] for w in out}) == len({w[5] for w in out}) == len(given)
+    assert len({w[2] for w in out}) == 1 and all(w[2] == w[9] != w[6] for w in out)
+
+
+def test_short_family_names_do_not_run_out(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    entities = spark.createDataFrame([("family", a + b) for a in letters for b in letters], "kind string, value string")
+    redrawn = {r.value: r.attempt for r in privacy.resolve_collisions(entities, "k").collect()}
+    final = {privacy.surrogate("k", "family", a + b, redrawn.get(a + b, 0)) for a in letters for b in letters}
+    assert len(final) == 676 and all(len(name) > 2 for name in final)
+
+
 def test_forest_tells_secrets_from_other_strings(spark, no_docs):
     # All keys and digests are made up for this test.
     def key(i):
