@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,14 @@ MATCH_BYTES = 50
 GRAM_BYTES = 24
 SHARD_BYTES = 4_000_000
 BLOCK_BYTES = 4_000_000
+# A gram of more pieces than this is split by the content of each window. Blocks with fewer than
+# COUNTED_PIECES pieces of a gram leave it out of the count.
+HOT_PIECES = 50_000
+COUNTED_PIECES = 4
 _PRIME = 0x9E3779B97F4A7C15
 
 PIECE = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("crc", "<i8"), ("start", "<i8"), ("windows", "<i8")])
+WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc", "<i8"), ("crc", "<i8"), ("start", "<i8")])
 
 
 def least_grams(data: np.ndarray) -> np.ndarray:
@@ -101,6 +107,42 @@ def known_pieces(pieces: np.ndarray, at: np.ndarray, data: np.ndarray) -> np.nda
     return known
 
 
+def cut_windows(pieces: np.ndarray, at: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Every 50-byte window of the pieces, with a 128-bit cryptographic hash in the place of its bytes."""
+    place = spread(at, pieces["windows"])
+    owner = np.repeat(np.arange(len(pieces)), pieces["windows"])
+    body = data.tobytes()
+    hashes = b"".join(blake2b(body[p:p + MATCH_BYTES], digest_size=16).digest() for p in place.tolist())
+    windows = np.zeros(len(place), WINDOW)
+    windows["high"], windows["low"] = np.frombuffer(hashes, "<u8").reshape(-1, 2).T
+    windows["doc"], windows["crc"] = pieces["doc"][owner], pieces["crc"][owner]
+    windows["start"] = pieces["start"][owner] + place - at[owner]
+    return windows
+
+
+def known_windows(windows: np.ndarray) -> np.ndarray:
+    """Which windows equal a window of a smaller document."""
+    order = np.lexsort((windows["doc"], windows["low"], windows["high"]))
+    high, low, doc = (windows[name][order] for name in ("high", "low", "doc"))
+    new = np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))[:len(order)]
+    known = np.zeros(len(windows), bool)
+    known[order] = doc > doc[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return known
+
+
+def join_windows(windows: np.ndarray) -> np.ndarray:
+    """Pieces made of neighbouring windows."""
+    windows = windows[np.lexsort((windows["start"], windows["crc"], windows["doc"]))]
+    doc, crc, start = windows["doc"], windows["crc"], windows["start"]
+    new = np.append(True, (doc[1:] != doc[:-1]) | (crc[1:] != crc[:-1]) | (np.diff(start) > 1))[:len(windows)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(windows))[:len(first)] - 1
+    pieces = np.zeros(len(first), PIECE)
+    pieces["gram"], pieces["doc"], pieces["crc"] = windows["high"][first], doc[first], crc[first]
+    pieces["start"], pieces["windows"] = start[first], start[last] - start[first] + 1
+    return pieces
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each place as one number that sorts like them."""
     w = np.append(data, np.zeros(7, np.uint8)).astype(np.uint64)
@@ -176,6 +218,36 @@ def by_shard(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shard[rows[0]]), rows
 
 
+def deal_pieces(pieces: np.ndarray, at: np.ndarray, data: np.ndarray, hot: np.ndarray,
+                shards: int) -> list[tuple[int, int, bytes]]:
+    """``(shard, n, packed)``: the pieces of one block for the shards that search them.
+
+    Shards from 0 hold pieces with their bytes. Those from ``shards`` on hold single windows of ``hot``
+    grams, dealt by the windows' own content. Negative ones hold what the block has decided already.
+    """
+    pack = zstandard.ZstdCompressor(level=1).compress
+    known = known_pieces(pieces, at, data)
+    decided = pieces[known]
+    pieces, at = pieces[~known], at[~known]
+    out = []
+    split = np.isin(pieces["gram"], hot)
+    if split.any():
+        windows = cut_windows(pieces[split], at[split], data)
+        pieces, at = pieces[~split], at[~split]
+        known = known_windows(windows)
+        decided = np.concatenate([decided, join_windows(windows[known])])
+        windows = windows[~known]
+        keys = windows["high"] % np.uint64(shards) + np.uint64(shards) << np.uint64(32)
+        out += [(shard, len(own), pack(windows[own].tobytes())) for shard, own in by_shard(keys)]
+    if len(decided):
+        # These pass through a shard of their own, without their bytes.
+        out.append((-1 - int(decided["gram"][0] % np.uint64(shards)), len(decided), pack(decided.tobytes())))
+    for shard, own in by_shard(shard_keys(pieces, shards)):
+        body = data[spread(at[own], pieces["windows"][own] + MATCH_BYTES - 1)]
+        out.append((shard, len(own), pack(pieces[own].tobytes() + body.tobytes())))
+    return out
+
+
 def more_than_once(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indices of the first of each key, and of all keys found more than once."""
     order = np.argsort(keys, kind="stable")
@@ -183,6 +255,18 @@ def more_than_once(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(order[new]), np.sort(order[~(new & np.append(new[1:], True)[:len(keys)])])
 
 
+def hot_grams(texts: DataFrame) -> np.ndarray:
+    """The least grams of more than ``HOT_PIECES`` pieces: too many for the task of one shard."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, contents in text_blocks(batches):
+            grams, n = np.unique(cut_pieces(rows, contents)[0]["gram"], return_counts=True)
+            often = n >= COUNTED_PIECES
+            yield pd.DataFrame({"gram": grams[often].view(np.int64), "n": n[often]})
+
+    counts = texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return np.array([r["gram"] for r in counts.where(F.col("n") > HOT_PIECES).collect()], np.int64).view(np.uint64)
+
+
 def shared_grams(texts: DataFrame, shards: int) -> DataFrame:
     """``(doc, grams)``: keys of the least grams of each text that another text has as well.
 
@@ -229,7 +313,8 @@ def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """``(doc, spans)``: byte ranges covered by strings of smaller documents, each with its text's checksum.
 
     A first pass finds the grams that several texts have. Only the pieces around those are then sent
-    to the shards, where suffix arrays decide.
+    to the shards, where suffix arrays decide. Text around a gram of very many pieces is compared window
+    by window instead, so that no shard gets all of it.
     """
     ship_package(docs.sparkSession)
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
@@ -239,36 +324,28 @@ def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
                F.when(F.col(key).isNotNull() & (F.octet_length(text) >= MATCH_BYTES), F.col(text)).alias("content"))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pack = zstandard.ZstdCompressor(level=1)
         for rows, contents in text_blocks(batch[batch["grams"].notna()] for batch in batches):
             pieces, at, data = cut_pieces(rows, contents)
             shared = np.isin(shard_keys(pieces, shards),
                              np.frombuffer(b"".join(g for grams in rows["grams"] for g in grams), "<u8"))
-            pieces, at = pieces[shared], at[shared]
-            known = known_pieces(pieces, at, data)
-            out = []
-            if known.any():
-                # Already decided: these pass through a shard of their own, without their bytes.
-                own = pieces[known]
-                out.append((-1 - int(own["gram"][0] % np.uint64(shards)), len(own), pack.compress(own.tobytes())))
-            pieces, at = pieces[~known], at[~known]
-            for shard, own in by_shard(shard_keys(pieces, shards)):
-                body = data[spread(at[own], pieces["windows"][own] + MATCH_BYTES - 1)]
-                out.append((shard, len(own), pack.compress(pieces[own].tobytes() + body.tobytes())))
+            out = deal_pieces(pieces[shared], at[shared], data, hot, shards)
             yield pd.DataFrame(out, columns=["shard", "n", "packed"])
 
     def search(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor()
-        pieces, data = [], []
+        pieces, data, kind = [], [], WINDOW if key[0] >= shards else PIECE
         for n, packed in zip(group["n"], group["packed"], strict=True):
             raw = unpack.decompress(packed)
-            pieces.append(np.frombuffer(raw, PIECE, n))
-            data.append(np.frombuffer(raw, np.uint8, offset=n * PIECE.itemsize))
+            pieces.append(np.frombuffer(raw, kind, n))
+            data.append(np.frombuffer(raw, np.uint8, offset=n * kind.itemsize))
         found = np.concatenate(pieces)
-        if key[0] < 0:
+        if key[0] >= shards:
+            found = join_windows(found[known_windows(found)])
+        if not 0 <= key[0] < shards:
             return runs_of(found, found["start"], found["start"] + found["windows"] - 1)
         return find_repeats(found, np.concatenate(data))
 
+    hot = hot_grams(docs.select(*columns))
     grams = shared_grams(docs.select(*columns), shards).toDF("_doc", "_grams")
     # An outer join on the key alone, like the one that removes the spans: Spark then shuffles the texts
     # once for both.

@@ -1,19 +1,25 @@
 """Operators that compare documents, against brute force on small tables."""
 
 import numpy as np
+import pandas as pd
+import pytest
 import xxhash
 
 from carepath.llm import decontamination, privacy, repeats, secrets, simhash
 from tests.llm.conftest import prose
 
 
-def test_repeated_passages_match_brute_force(odd_docs, no_docs):
+@pytest.mark.parametrize("hot_pieces", [repeats.HOT_PIECES, 3])
+def test_repeated_passages_match_brute_force(odd_docs, no_docs, monkeypatch, hot_pieces):
+    monkeypatch.setattr(repeats, "HOT_PIECES", hot_pieces)
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     passage = prose(500, 20)
     more = docs.sparkSession.createDataFrame(
         [(60 + i, f"{prose(600 + i, i)} {passage} {prose(700 + i, i)}", "", 0) for i in range(12)]
         + [(80, "ab" * 200, "", 0), (81, "ba" * 100, "", 0), (82, "x" * 49, "", 0), (83, "x" * 49, "", 0)], docs.schema)
-    docs = docs.unionAll(more)
+    docs = docs.unionAll(more).coalesce(2)
+    assert (len(repeats.hot_grams(docs.selectExpr("doc_id doc", "crc32(text) crc", "if(length(text) > 49, text, null) content")))
+            > 0) == (hot_pieces == 3)
     data = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     first = {}
     for i in sorted(data):
@@ -31,6 +37,17 @@ def test_repeated_passages_match_brute_force(odd_docs, no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_a_passage_of_all_documents_is_dealt_to_many_shards():
+    passage = prose(500, 12)
+    texts = [f"{prose(1000 + i, 9)} {passage} {prose(3000 + i, 9)}".encode() for i in range(400)]
+    pieces, at, data = repeats.cut_pieces(pd.DataFrame({"doc": range(400), "crc": range(400)}), texts)
+    grams, n = np.unique(pieces["gram"], return_counts=True)
+    hot = grams[n > 100]
+    own = np.isin(pieces["gram"], hot)
+    dealt = [n for shard, n, _ in repeats.deal_pieces(pieces[own], at[own], data, hot, 50) if shard >= 0]
+    assert len(dealt) == 50 and max(dealt) < 0.1 * sum(dealt)
+
+
 def test_repeated_passages_keep_large_keys_apart_beside_a_null_key(spark):
     text = prose(1, 30)
     rows = [(None, text), (2**60, text), (2**60 + 1, text)]
