@@ -17,6 +17,12 @@ CANDIDATE = r"(?=[A-Za-z_+/=.-]{0,200}[0-9])[A-Za-z0-9_+/=.-]{16,}"
 # Neighbouring words that name a secret, and ones that name a harmless identifier.
 SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|credential|bearer|private|auth)"
 HARMLESS_WORDS = r"(?i)(commit|sha\d*|md5|digest|checksum|hash|uuid|version|example|sample|revision|etag|build)"
+# The name of a secret with its sign of assignment, up to the value or the value's opening quote. Nothing
+# in it gives characters back, so that it ends at the same place with or without the value behind it.
+ASSIGNMENT = (SECRET_WORDS.replace("(?i)(", "(?i:") + r"""[A-Za-z0-9_-]{0,60}+["']?+[ \t]*+[:=]{1,2}+>?+[ \t]*+"""
+              r"""(?:(?i:bearer|basic)[ \t]++)?+["']?+""")
+# A quoted value ends at its quote, another one at white space, a quote, a comma or a semicolon.
+VALUE = r"""(?:(?<=")[^"\n]++|(?<=')[^'\n]++|[^\s"',;]++)"""
 NEIGHBOUR_CHARS = 40
 FIT_ROWS = 20_000
 DICTIONARY_TRIGRAMS = 3_000
@@ -28,12 +34,15 @@ FEATURES = ["length", "transitions", "digit_share", "upper_share", "coverage", "
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row for each secret-like string of each whole text, in the order of the text.
 
+    These are long runs of characters with a digit, and all values assigned to a word that names a
+    secret, whatever their length. A run inside a longer value is a candidate of its own.
     Adds ``candidate``, ``position`` (characters before it), ``before`` and ``after`` (its
     neighbourhood). Columns of those names are replaced. Texts without candidates, NULL and empty
     texts give no rows.
     """
     docs = docs.drop(*[c for c in ("candidate", "position", "before", "after") if c != text])
-    found = F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0))
+    runs = F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0))
+    assignments = F.regexp_extract_all(F.col(text), F.lit(ASSIGNMENT + VALUE), F.lit(0))
 
     def placed(strings: Column) -> Column:
         """Each string with its place: the search goes on behind the string before it."""
@@ -47,8 +56,17 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
 
         return F.aggregate(strings, start, step, lambda done: done["all"])
 
+    def value_of(whole: Column) -> Column:
+        return let(F.regexp_replace(whole["candidate"], f"^{ASSIGNMENT}", ""), lambda value: F.struct(
+            value.alias("candidate"),
+            (whole["position"] + F.char_length(whole["candidate"]) - F.char_length(value)).alias("position")))
+
+    # A run of a name and its value ("token=...") is left to the value.
+    alone = F.filter(let(runs, placed), lambda run: ~run["candidate"].rlike(f"^[A-Za-z_.-]*?{ASSIGNMENT}."))
+    found = F.array_sort(F.array_union(alone, F.transform(let(assignments, placed), value_of)),
+                         lambda a, b: a["position"] - b["position"])
     found_name = free_name(docs, "_found")
-    rows = docs.where(F.size(found) > 0).withColumn(found_name, F.explode(let(found, placed)))
+    rows = docs.withColumn(found_name, F.explode(found))
     at, string = F.col(f"{found_name}.position"), F.col(f"{found_name}.candidate")
     from_place = F.greatest(at - NEIGHBOUR_CHARS, F.lit(0))
     return (rows.withColumn("before", F.substring(F.col(text), from_place + 1, at - from_place))

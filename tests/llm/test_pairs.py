@@ -165,6 +165,21 @@ def test_short_family_names_do_not_run_out(spark):
     assert len(final) == 676 and all(len(name) > 2 for name in final)
 
 
+def test_values_of_secret_names_are_candidates(spark):
+    # All secrets are made up for this test.
+    rows = [(1, 'Winter2024! is set: password = "Winter2024!"', ["Winter2024!"]), (2, "password: hunter2hunter", ["hunter2hunter"]),
+            (3, '{"api_key": "abcdefghijklmnopqrstuvw", "n": 1}', ["abcdefghijklmnopqrstuvw"]),
+            (4, "my_token=a1b2c3d4e5f6a7b8c9d0 and secret='two words'", ["a1b2c3d4e5f6a7b8c9d0", "two words"]),
+            (5, "Authorization: Bearer abcdefgh", ["abcdefgh"]), (6, 'password = "" or the password alone', []), (7, None, [])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, expected array<string>")
+    found = secrets.find_candidates(docs).collect()
+    for i, text, expected in rows:
+        own = [r for r in found if r.doc_id == i]
+        assert [r.candidate for r in own] == expected
+        assert all(text[r.position:].startswith(r.candidate) for r in own)
+        assert all(r.before.endswith(("=", "= ", '"', "'", ": ", "Bearer ")) for r in own)
+
+
 def test_forest_tells_secrets_from_other_strings(spark, no_docs):
     # All keys and digests are made up for this test.
     def key(i):
