@@ -17,10 +17,10 @@ MATCH_BYTES = 50
 GRAM_BYTES = 24
 SHARD_BYTES = 4_000_000
 BLOCK_BYTES = 4_000_000
-# A gram of more pieces than this is split by the content of each window. Blocks with fewer than
-# COUNTED_PIECES pieces of a gram leave it out of the count.
+# A gram of about this many pieces or more is split by the content of each window. At most MOST_HOT
+# grams, the commonest, are; so few fit into every task.
 HOT_PIECES = 50_000
-COUNTED_PIECES = 4
+MOST_HOT = 200_000
 _PRIME = 0x9E3779B97F4A7C15
 
 PIECE = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("crc", "<i8"), ("start", "<i8"), ("windows", "<i8")])
@@ -256,15 +256,23 @@ def more_than_once(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hot_grams(texts: DataFrame) -> np.ndarray:
-    """The least grams of more than ``HOT_PIECES`` pieces: too many for the task of one shard."""
+    """The least grams of about ``HOT_PIECES`` pieces or more: too many for the task of one shard.
+
+    One piece in ``every`` is counted, chosen by its text and place, so a hot gram still has hundreds.
+    The count only decides how pieces travel: they are compared exactly either way.
+    """
+    every = max(1, HOT_PIECES // 800)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, contents in text_blocks(batches):
-            grams, n = np.unique(cut_pieces(rows, contents)[0]["gram"], return_counts=True)
-            often = n >= COUNTED_PIECES
-            yield pd.DataFrame({"gram": grams[often].view(np.int64), "n": n[often]})
+            pieces = cut_pieces(rows, contents)[0]
+            mixed = (pieces["crc"].astype(np.uint64) << np.uint64(32) ^ pieces["start"].astype(np.uint64)) * np.uint64(_PRIME)
+            grams, n = np.unique(pieces["gram"][(mixed >> np.uint64(33)) % np.uint64(every) == 0], return_counts=True)
+            yield pd.DataFrame({"gram": grams.view(np.int64), "n": n})
 
     counts = texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return np.array([r["gram"] for r in counts.where(F.col("n") > HOT_PIECES).collect()], np.int64).view(np.uint64)
+    hot = counts.where(F.col("n") * every > HOT_PIECES).orderBy(F.desc("n")).limit(MOST_HOT)
+    return np.array([r["gram"] for r in hot.collect()], np.int64).view(np.uint64)
 
 
 def shared_grams(texts: DataFrame, shards: int) -> DataFrame:
@@ -297,7 +305,7 @@ def shared_grams(texts: DataFrame, shards: int) -> DataFrame:
         keys = np.frombuffer(b"".join(map(unpack, group["grams"])), "<u4" if key[0] >= 0 else "<u8")
         if key[0] >= 0:
             both = more_than_once(keys)[1]
-            doc, keys = doc[both], keys[both].astype("<u8") | np.uint64(key[0] << 32)
+            doc, keys = doc[both], keys[both].astype("<u8") | np.uint64(int(key[0]) << 32)
         order = np.argsort(doc, kind="stable")
         doc, keys = doc[order], keys[order]
         cuts = np.flatnonzero(np.append(True, np.diff(doc) != 0)[:len(doc)])

@@ -9,15 +9,18 @@ from carepath.llm import decontamination, privacy, repeats, secrets, simhash
 from tests.llm.conftest import prose
 
 
-@pytest.mark.parametrize("hot_pieces", [repeats.HOT_PIECES, 3])
-def test_repeated_passages_match_brute_force(odd_docs, no_docs, monkeypatch, hot_pieces):
+@pytest.mark.parametrize(("hot_pieces", "shard_bytes"), [
+    (repeats.HOT_PIECES, repeats.SHARD_BYTES), (3, repeats.SHARD_BYTES), (repeats.HOT_PIECES, 5_000), (3, 5_000)])
+def test_repeated_passages_match_brute_force(odd_docs, no_docs, monkeypatch, hot_pieces, shard_bytes):
     monkeypatch.setattr(repeats, "HOT_PIECES", hot_pieces)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     passage = prose(500, 20)
     more = docs.sparkSession.createDataFrame(
         [(60 + i, f"{prose(600 + i, i)} {passage} {prose(700 + i, i)}", "", 0) for i in range(12)]
         + [(80, "ab" * 200, "", 0), (81, "ba" * 100, "", 0), (82, "x" * 49, "", 0), (83, "x" * 49, "", 0)], docs.schema)
-    docs = docs.unionAll(more).coalesce(2)
+    # Over many partitions, equal strings only meet in the shards.
+    docs = docs.unionAll(more).repartition(16, "doc_id") if shard_bytes == 5_000 else docs.unionAll(more).coalesce(2)
     assert (len(repeats.hot_grams(docs.selectExpr("doc_id doc", "crc32(text) crc", "if(length(text) > 49, text, null) content")))
             > 0) == (hot_pieces == 3)
     data = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
