@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -33,7 +34,11 @@ SPACE = "▁"
 # reaches over such a place.
 PARTS = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]*)*| +")
 
-Part = tuple[int, int, int, str, np.ndarray]
+# Every id with each of the three signs that may follow it.
+_signed = [f"{i}{sign}" for i in range(ID_SPAN) for sign in ",|;"]
+
+# Number of A's tokens, groups as text (each with its closing sign), and linked id pairs.
+Part = tuple[int, str, bytes]
 
 
 def farthest_overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
@@ -56,33 +61,31 @@ def last_of_group(pointers: np.ndarray) -> np.ndarray:
         pointers = doubled
 
 
-def align_parts(a: list[np.ndarray], b: list[np.ndarray], a_sizes: np.ndarray, b_sizes: np.ndarray) -> Iterator[Part]:
-    """Alignment of each part, given its ids under both tokenizers and the byte length of every id.
-
-    A part gives its numbers of A tokens, B tokens and groups, the groups as text and the linked id pairs.
-    """
-    n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-    a_ids, b_ids = np.concatenate(a), np.concatenate(b)
+def align_parts(a_ids: np.ndarray, b_ids: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, a_sizes: np.ndarray,
+                b_sizes: np.ndarray) -> Iterator[Part]:
+    """Alignment of parts from their ids one after the other, their token counts and each id's byte length."""
     a_ends, b_ends = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
     terminal = last_of_group(farthest_overlaps(a_ends, b_ends))
-    group = np.unique(terminal, return_inverse=True)[1]
+    # Groups are numbered by their terminal token, which is always one of B.
+    group = np.cumsum(np.bincount(terminal - len(a_ids), minlength=len(b_ids)) > 0)[terminal - len(a_ids)] - 1
     a_group, b_group = group[:len(a_ids)], group[len(a_ids):]
     ends = np.union1d(a_ends, b_ends)
-    links = a_ids[np.searchsorted(a_ends, ends)].astype(np.int64) * ID_SPAN + b_ids[np.searchsorted(b_ends, ends)]
+    links = a_ids[np.searchsorted(a_ends, ends)].astype("<u4") * np.uint32(ID_SPAN) + b_ids[np.searchsorted(b_ends, ends)].astype("<u4")
+    packed = links.astype("<u4").tobytes()
+    # Every token is written with the sign behind it, group by group, A before B.
+    sign = np.concatenate([np.where(np.append(a_group[1:] != a_group[:-1], True), 1, 0),
+                           np.where(np.append(b_group[1:] != b_group[:-1], True), 2, 0)])
+    place = np.concatenate([np.arange(len(a_ids)) + np.append(0, np.cumsum(np.bincount(b_group)))[a_group],
+                            np.arange(len(b_ids)) + np.cumsum(np.bincount(a_group))[b_group]])
+    order = np.empty(len(place), np.int64)
+    order[place] = np.concatenate([a_ids, b_ids]) * 3 + sign
+    written = list(map(_signed.__getitem__, order.tolist()))
     at_a, at_b = np.cumsum(n_a), np.cumsum(n_b)
-    at_link = np.searchsorted(ends, a_ends[at_a - 1]) + 1
-    at_group = b_group[at_b - 1] + 1
-    # Every token is written with the sign behind it; places follow group by group, A before B.
-    signed = np.concatenate([np.char.add(a_ids.astype("U6"), np.where(np.append(a_group[1:] != a_group[:-1], True), "|", ",")),
-                             np.char.add(b_ids.astype("U6"), np.where(np.append(b_group[1:] != b_group[:-1], True), ";", ","))])
-    order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-    written = signed[order].tolist()
-    at_token = at_a + at_b
-    start = (0, 0, 0, 0, 0)
-    for end in zip(at_a.tolist(), at_b.tolist(), at_group.tolist(), at_token.tolist(), at_link.tolist(), strict=True):
-        yield (end[0] - start[0], end[1] - start[1], end[2] - start[2], "".join(written[start[3]:end[3]]),
-               links[start[4]:end[4]])
-        start = end
+    at_link = 4 * (np.searchsorted(ends, a_ends[at_a - 1]) + 1)
+    token, link = 0, 0
+    for n, next_token, next_link in zip(n_a.tolist(), (at_a + at_b).tolist(), at_link.tolist(), strict=True):
+        yield n, "".join(written[token:next_token]), packed[link:next_link]
+        token, link = next_token, next_link
 
 
 def text_aligner(byte_tokenizer: bytes, piece_model: bytes) -> Callable[[list[str]], Iterator[Part | None]]:
@@ -110,19 +113,26 @@ def text_aligner(byte_tokenizer: bytes, piece_model: bytes) -> Callable[[list[st
     known: dict[str, Part | None] = {}
 
     def align_new(new: list[str]) -> dict[str, Part | None]:
-        a = [np.array(e.ids) for e in t.encode_batch_fast(new, add_special_tokens=False)]
+        a = [e.ids for e in t.encode_batch_fast(new, add_special_tokens=False)]
         # The model puts a space before every text but an empty one.
-        b = [np.array(ids or [sp.piece_to_id(SPACE)]) for ids in sp.encode([part[1:] for part in new], num_threads=1)]
-        good = []
-        for i, part in enumerate(new):
-            data = part.encode("utf-8", "surrogatepass")
-            if b"".join(map(a_bytes.__getitem__, a[i])) == data == b"".join(map(b_bytes.__getitem__, b[i])):
-                good.append(i)
-        found = dict.fromkeys(new)
-        if good:
-            aligned = align_parts([a[i] for i in good], [b[i] for i in good], a_sizes, b_sizes)
-            found |= zip([new[i] for i in good], aligned, strict=True)
-        return found
+        b = [ids or [sp.piece_to_id(SPACE)] for ids in sp.encode([part[1:] for part in new], num_threads=1)]
+
+        def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            return np.fromiter(chain.from_iterable(ids), np.int64, counts.sum()), counts
+
+        def given_back(ids: list[list[int]], table: list[bytes], parts: list[str]) -> bool:
+            return b"".join(map(table.__getitem__, chain.from_iterable(ids))) == "".join(parts).encode("utf-8", "surrogatepass")
+
+        (a_ids, n_a), (b_ids, n_b) = flat(a), flat(b)
+        ends = [np.cumsum(sizes[ids])[np.cumsum(n) - 1] for ids, n, sizes in ((a_ids, n_a, a_sizes), (b_ids, n_b, b_sizes))]
+        if (ends[0] == ends[1]).all() and given_back(a, a_bytes, new) and given_back(b, b_bytes, new):
+            return dict(zip(new, align_parts(a_ids, b_ids, n_a, n_b, a_sizes, b_sizes), strict=True))
+        if len(new) == 1:
+            return {new[0]: None}
+        # Some part isn't given back: halving the parts leads to it.
+        half = len(new) // 2
+        return align_new(new[:half]) | align_new(new[half:])
 
     def align(texts: list[str]) -> Iterator[Part | None]:
         if len(known) > WORDS_REMEMBERED:
@@ -136,8 +146,8 @@ def text_aligner(byte_tokenizer: bytes, piece_model: bytes) -> Callable[[list[st
             if not found or None in found:
                 yield None
             else:
-                n_a, n_b, groups, written, links = zip(*found)
-                yield sum(n_a), sum(n_b), sum(groups), "".join(written)[:-1], np.concatenate(links)
+                n_a, written, links = zip(*found)
+                yield sum(n_a), "".join(written), b"".join(links)
         for part in new:
             if len(part) > PART_CHARS:
                 del known[part]
@@ -173,8 +183,10 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: st
                 size += len(content)
                 if size > BLOCK_CHARS:
                     block, size = uuid4().int >> 65, len(content)
-                n_a, n_b, groups, written, links = part or (0, 0, 0, "", np.zeros(0))
-                rows.append((n_a, n_b, groups, written, links.astype("<u4").tobytes(), block, row))
+                n_a, written, links = part or (0, "", b"")
+                n_groups = written.count(";")
+                # Every end of a token closes one link, and ends at which both have one close a group.
+                rows.append((n_a, len(links) // 4 + n_groups - n_a, n_groups, written[:-1], links, block, row))
             yield pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups", "links", "block", "row"])
 
     align.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
