@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from carepath.config import materialize
 from carepath.llm.common import read_table, ship_package
 from carepath.llm.packing import BYTE_TOKENIZER, text_groups
-from carepath.llm.tokens import PIECE_MODEL, WORDS_REMEMBERED, once_per_worker, tokenizer_file
+from carepath.llm.tokens import PIECE_MODEL, once_per_worker, tokenizer_file
 
-# Characters of text whose id pairs are counted together, and the longest part of a text that is remembered.
+# Characters of text whose id pairs are counted together, and the longest part of a text that a
+# worker remembers, and about how many.
 BLOCK_CHARS = 16_000_000
 PART_CHARS = 60
+PARTS_REMEMBERED = 200_000
 # A pair of ids is one number: the first tokenizer's id times this, plus the second's.
 ID_SPAN = 1 << 16
 SPACE = "▁"
@@ -135,7 +137,7 @@ def text_aligner(byte_tokenizer: bytes, piece_model: bytes) -> Callable[[list[st
         return align_new(new[:half]) | align_new(new[half:])
 
     def align(texts: list[str]) -> Iterator[Part | None]:
-        if len(known) > WORDS_REMEMBERED:
+        if len(known) > PARTS_REMEMBERED:
             known.clear()
         split = [(PARTS.findall(f" {text}") if by_part else [f" {text}"]) if text else [] for text in texts]
         new = list(set().union(*split).difference(known))
@@ -155,16 +157,17 @@ def text_aligner(byte_tokenizer: bytes, piece_model: bytes) -> Callable[[list[st
     return align
 
 
-def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: str = "text") -> DataFrame:
-    """Add ``alignment`` to each row: how two tokenizers cut a space and the whole text.
+def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str, key: str = "doc_id",
+                text: str = "text") -> DataFrame:
+    """``key`` of each row and how two tokenizers cut a space and the whole text.
 
     ``byte_tokenizer`` is a byte-level tokenizer file (A), ``piece_model`` a SentencePiece model (B). The
-    struct holds ``n_a``, ``n_b`` and ``n_groups``; ``groups`` as text (``a1,a2|b1;a3|b2,b3``, ids in
+    result has ``n_a``, ``n_b`` and ``n_groups``; ``groups`` as text (``a1,a2|b1;a3|b2,b3``, ids in
     order); and ``links``, the linked id pairs in order, each as a little-endian unsigned 32-bit number,
     A's id times 65,536 plus B's. ``block`` and ``row`` number the rows of about 16 million characters for
     :func:`count_links`; they differ between runs, so store the result before using them twice. Strings of
     special tokens are plain text. Texts that are NULL, empty or not given back byte for byte by both
-    tokenizers have no tokens. An ``alignment`` column of the input is replaced.
+    tokenizers have no tokens. Other columns are ignored; repeated rows and keys stay.
     """
     ship_package(docs.sparkSession)
     files = []
@@ -173,25 +176,30 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: st
             files.append(f.read())
     version = "alignment:" + ":".join(str(zlib.crc32(f)) for f in files)
 
-    def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = once_per_worker(version, lambda: text_aligner(*files))
+        block, size, row = uuid4().int >> 65, 0, 0
         for batch in batches:
-            rows, block, size = [], uuid4().int >> 65, 0
-            texts = [t or "" for t in batch]
-            found = (part for group in text_groups(texts) for part in aligner(group))
-            for row, (content, part) in enumerate(zip(texts, found, strict=True)):
-                size += len(content)
+            at = 0
+            # Results leave group by group: written groups take several times the memory of their texts.
+            for texts in text_groups(list(batch["content"])):
+                rows = []
+                for n_a, written, links in (part or (0, "", b"") for part in aligner(texts)):
+                    n_groups, row = written.count(";"), row + 1
+                    # Every end of a token closes one link, and ends at which both have one close a group.
+                    rows.append((n_a, len(links) // 4 + n_groups - n_a, n_groups, written[:-1], links, block, row))
+                found = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups", "links", "block", "row"])
+                found.insert(0, "k", batch["k"].iloc[at:at + len(texts)].to_numpy())
+                yield found
+                at, size = at + len(texts), size + sum(map(len, texts))
                 if size > BLOCK_CHARS:
-                    block, size = uuid4().int >> 65, len(content)
-                n_a, written, links = part or (0, "", b"")
-                n_groups = written.count(";")
-                # Every end of a token closes one link, and ends at which both have one close a group.
-                rows.append((n_a, len(links) // 4 + n_groups - n_a, n_groups, written[:-1], links, block, row))
-            yield pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups", "links", "block", "row"])
+                    block, size = uuid4().int >> 65, 0
 
-    align.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    kind = "n_a long, n_b long, n_groups long, groups string, links binary, block long, row int"
-    return docs.withColumn("alignment", F.pandas_udf(align, kind)(F.col(text)))
+    # As text, a key beside a NULL one isn't turned into a rounded float.
+    given = docs.select(F.col(key).cast("string").alias("k"), F.coalesce(F.col(text), F.lit("")).alias("content"))
+    fields = "n_a long, n_b long, n_groups long, groups string, links binary, block long, row long"
+    return given.mapInPandas(align, f"k string, {fields}").select(
+        F.col("k").cast(docs.schema[key].dataType).alias(key), *[f.split()[0] for f in fields.split(", ")])
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -225,13 +233,13 @@ def count_links(aligned: DataFrame) -> DataFrame:
     ranked = totals.withColumn("best", F.col("total") == F.max("total").over(of_b))
     sent = pairs.select("block", "pair").join(ranked, "pair")
     return (aligned.select("block", "row", "links").groupBy("block").cogroup(sent.groupBy("block"))
-            .applyInPandas(add_up, "block long, row int, n_links long, n_best long, count_sum long"))
+            .applyInPandas(add_up, "block long, row long, n_links long, n_best long, count_sum long"))
 
 
 def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token groups and links between two public tokenizers for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    aligned = align_texts(docs, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)).select("doc_id", "alignment.*")
+    aligned = align_texts(docs, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
     return stored.drop("links").join(count_links(stored), ["block", "row"]).select(

@@ -24,8 +24,8 @@ def test_alignment_matches_all_overlaps_of_whole_texts(spark, odd_docs):
     t.encode_special_tokens = True
     docs = odd_docs.select("doc_id", "text").unionAll(
         spark.createDataFrame([(100 + i, x) for i, x in enumerate(ODD)], "doc_id long, text string"))
-    docs = docs.withColumns({"row": F.lit(1), "n_a": F.lit("clash")})
-    stored = alignment.materialize(alignment.align_texts(docs, *files).select("doc_id", "text", "alignment.*"))
+    docs = docs.withColumns({"row": F.lit(1), "k": F.lit("clash")})
+    stored = alignment.materialize(alignment.align_texts(docs, *files, key="text"))
     found = stored.join(alignment.count_links(stored), ["block", "row"]).collect()
     assert len(found) == docs.count()
 
