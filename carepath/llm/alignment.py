@@ -16,6 +16,7 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +27,11 @@ from carepath.llm.tokens import PIECE_MODEL, once_per_worker, tokenizer_file
 
 # Characters of text whose id pairs are counted together, and the longest part of a text that a
 # worker remembers, and about how many.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 PART_CHARS = 60
-PARTS_REMEMBERED = 200_000
+PARTS_REMEMBERED = 100_000
+# Characters of text whose new parts are encoded together.
+GROUP_CHARS = 250_000
 # A pair of ids is one number: the first tokenizer's id times this, plus the second's.
 ID_SPAN = 1 << 16
 SPACE = "▁"
@@ -164,8 +167,8 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str, key: str
     ``byte_tokenizer`` is a byte-level tokenizer file (A), ``piece_model`` a SentencePiece model (B). The
     result has ``n_a``, ``n_b`` and ``n_groups``; ``groups`` as text (``a1,a2|b1;a3|b2,b3``, ids in
     order); and ``links``, the linked id pairs in order, each as a little-endian unsigned 32-bit number,
-    A's id times 65,536 plus B's. ``block`` and ``row`` number the rows of about 16 million characters for
-    :func:`count_links`; they differ between runs, so store the result before using them twice. Strings of
+    A's id times 65,536 plus B's, compressed with zstd. ``block`` and ``row`` number the rows of about
+    eight million characters for :func:`count_links`; they differ between runs, so store the result before using them twice. Strings of
     special tokens are plain text. Texts that are NULL, empty or not given back byte for byte by both
     tokenizers have no tokens. Other columns are ignored; repeated rows and keys stay.
     """
@@ -177,17 +180,17 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str, key: str
     version = "alignment:" + ":".join(str(zlib.crc32(f)) for f in files)
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = once_per_worker(version, lambda: text_aligner(*files))
+        aligner, pack = once_per_worker(version, lambda: text_aligner(*files)), zstandard.ZstdCompressor().compress
         block, size, row = uuid4().int >> 65, 0, 0
         for batch in batches:
             at = 0
             # Results leave group by group: written groups take several times the memory of their texts.
-            for texts in text_groups(list(batch["content"])):
+            for texts in text_groups(list(batch["content"]), GROUP_CHARS):
                 rows = []
                 for n_a, written, links in (part or (0, "", b"") for part in aligner(texts)):
                     n_groups, row = written.count(";"), row + 1
                     # Every end of a token closes one link, and ends at which both have one close a group.
-                    rows.append((n_a, len(links) // 4 + n_groups - n_a, n_groups, written[:-1], links, block, row))
+                    rows.append((n_a, len(links) // 4 + n_groups - n_a, n_groups, written[:-1], pack(links), block, row))
                 found = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups", "links", "block", "row"])
                 found.insert(0, "k", batch["k"].iloc[at:at + len(texts)].to_numpy())
                 yield found
@@ -212,16 +215,19 @@ def count_links(aligned: DataFrame) -> DataFrame:
     is in every text costs one row for a block. No task gathers more than one block, or the pairs of one
     B id, which the vocabulary bounds.
     """
+    def unpack(links: pd.Series) -> list[bytes]:
+        return list(map(zstandard.ZstdDecompressor().decompress, links))
+
     def by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, rows in batch.groupby("block"):
-                pair, n = np.unique(np.frombuffer(b"".join(rows["links"]), "<u4"), return_counts=True)
+                pair, n = np.unique(np.frombuffer(b"".join(unpack(rows["links"])), "<u4"), return_counts=True)
                 yield pd.DataFrame({"block": block, "pair": pair.astype(np.int64), "n": n})
 
     def add_up(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        counts = counts.sort_values("pair")
-        at = np.searchsorted(counts["pair"].to_numpy(), np.frombuffer(b"".join(rows["links"]), "<u4"))
-        ends = np.cumsum([0, *(len(x) // 4 for x in rows["links"])])
+        counts, links = counts.sort_values("pair"), unpack(rows["links"])
+        at = np.searchsorted(counts["pair"].to_numpy(), np.frombuffer(b"".join(links), "<u4"))
+        ends = np.cumsum([0, *(len(x) // 4 for x in links)])
         total = np.append(0, np.cumsum(counts["total"].to_numpy()[at]))[ends]
         best = np.append(0, np.cumsum(counts["best"].to_numpy(np.int64)[at]))[ends]
         return pd.DataFrame({"block": rows["block"], "row": rows["row"], "n_links": np.diff(ends),
