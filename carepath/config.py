@@ -47,12 +47,6 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable by registering the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/lineage")
-
-
 def materialize(df, name: str = "materialized"):
     """Write ``df`` once as Parquet under the shared root and return a frame reading it.
 
@@ -90,6 +84,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(hpath))
+
+
+def write_completed(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written ``path`` to its end; a stopped one leaves no success mark."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def path_is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

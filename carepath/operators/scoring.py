@@ -19,7 +19,6 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carepath.functions.columns import percent_text
 from carepath.schemas import NUMERIC_FEATURES
@@ -144,14 +143,6 @@ def feature_names(spec: LinearSpec) -> list[tuple[int, str]]:
     return list(enumerate(spec.slot_names))
 
 
-def spec_to_rows(spec: LinearSpec) -> list[tuple]:
-    """The spec in ``model_params`` layout."""
-    rows = [("intercept", None, None, None, None, None, None, spec.intercept)]
-    rows += [(s.name, s.source_column, None, s.fill_value, None, s.center, s.spread, s.weight) for s in spec.numeric]
-    rows += [(s.name, s.source_column, s.level, None, s.fill_level, None, None, s.weight) for s in spec.levels]
-    return rows
-
-
 # --- persisted form -------------------------------------------------------------------------------
 
 class LinearRiskModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -222,11 +213,3 @@ def load_model(spark: SparkSession, path: str) -> LinearRiskModel:
     if not path_exists(spark, f"{path.rstrip('/')}/metadata"):
         raise FileNotFoundError(f"no model saved at {path}")
     return LinearRiskModel.load(path)
-
-
-PARAMS_SCHEMA = T.StructType([
-    T.StructField("term", T.StringType()), T.StructField("source_column", T.StringType()),
-    T.StructField("level", T.StringType()), T.StructField("fill_value", T.DoubleType()),
-    T.StructField("fill_level", T.StringType()), T.StructField("center", T.DoubleType()),
-    T.StructField("spread", T.DoubleType()), T.StructField("weight", T.DoubleType()),
-])

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 LOAD_ORDER = ("patients", "encounters", "labs")
 
 
-def _quarantine(raw: DataFrame, verdicts: DataFrame, table: str) -> DataFrame:
+def quarantined_rows(raw: DataFrame, verdicts: DataFrame, table: str) -> DataFrame:
     """Every rejected raw row with its table and reason, the row kept as JSON text."""
     key = KEYS[table]
     rejected_keys = verdicts.where(F.col("reason").isNotNull() & F.col(key).isNotNull()).select(key, "reason")
@@ -62,7 +62,7 @@ def load_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     def write_quarantine() -> None:
         quarantine = None
         for t in LOAD_ORDER:
-            q = _quarantine(raw[t], getattr(verdicts, t), t)
+            q = quarantined_rows(raw[t], getattr(verdicts, t), t)
             quarantine = q if quarantine is None else quarantine.unionByName(q)
         quarantine.write.mode("overwrite").parquet(catalog.stored_path(root, "quarantine"))
 

@@ -17,9 +17,10 @@ from carepath.config import materialize, new_work_dir
 from carepath.functions.ranking import dense_ids
 from carepath.operators import (generate, keys, labs, mart, metrics, prep, quality, requests, scoring, split,
                                 staging, training)
-from carepath.plans import loading, mart_jobs, modeling
+from carepath.plans import deliveries, loading, mart_jobs, modeling
 from carepath.sources import catalog, files
-from carepath.sources.tables import read_raw, read_table
+from carepath.sources.tables import read_delivery, read_raw, read_table, table_path
+from carepath.streaming import feed, vitals
 
 
 # --- staging and the mart over the tables as given ---------------------------------------------
@@ -85,6 +86,26 @@ def q_load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_raw_tables(spark, read_raw(spark, data_dir), root, full_refresh=True)
 
 
+def _loaded(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A fresh work folder with the raw tables loaded."""
+    root = new_work_dir(spark, job)
+    loading.load_raw_tables(spark, read_raw(spark, data_dir), root, full_refresh=True)
+    return root
+
+
+def q_append_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw tables, then add the next delivery to them."""
+    return deliveries.append_raw_batch(spark, read_delivery(spark, data_dir), _loaded(spark, data_dir, "append_raw_batch"))
+
+
+def q_update_risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the mart, add the next delivery, and bring the mart up to date with it."""
+    root = _loaded(spark, data_dir, "update_risk_mart")
+    deliveries.start_risk_mart(spark, root)
+    deliveries.append_raw_batch(spark, read_delivery(spark, data_dir), root)
+    return deliveries.update_risk_mart(spark, root)
+
+
 def q_cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI row, written as a one-row CSV report with a header and returned as written."""
     out = new_work_dir(spark, "cohort_overview")
@@ -364,7 +385,6 @@ def q_score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def q_score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request table through the scorer to completion and return its scores."""
-    from carepath.sources.tables import table_path
     from carepath.streaming import requests as stream
     root, path = _saved_params_model(spark, data_dir, "score_request_stream")
     spec = scoring.load_model(spark, path).spec()
@@ -374,6 +394,26 @@ def q_score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.read_scores(spark, f"{root}/out")
 
 
+def q_live_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the lab results to completion and return each encounter's current score."""
+    root = new_work_dir(spark, "live_risk_stream")
+    query = vitals.live_risk_stream(spark, table_path(data_dir, "labs"), clean_mart(spark, data_dir),
+                                    params_spec(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return vitals.current_risk(spark, f"{root}/out")
+
+
+def q_request_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the arrival log to its end and return the hours published per channel."""
+    root = new_work_dir(spark, "request_feed_stream")
+    for last in (False, True):
+        if last:
+            feed.end_feed(spark, f"{root}/out")
+        for query in feed.watch_feed(spark, table_path(data_dir, "request_arrivals"), f"{root}/out", f"{root}/checkpoint"):
+            query.awaitTermination()
+    return feed.read_hours(spark, f"{root}/out")
+
+
 # --- files ------------------------------------------------------------------------------------------
 
 def q_export_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,17 @@ CHECK_RULES = T.StructType([
     T.StructField("ref_column", T.StringType()),
 ])
 
+# Results of a delivery are numbered within it; they get their ``lab_id`` when they are stored.
+NEW_LABS = T.StructType([T.StructField("result_no", T.LongType()), *LABS.fields[1:]])
+
+REQUEST_ARRIVALS = T.StructType([
+    T.StructField("arrival_no", T.LongType()),
+    T.StructField("request_id", T.StringType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("received_ts", T.TimestampType()),
+    T.StructField("arrived_ts", T.TimestampType()),
+])
+
 RAW = {
     "patients": PATIENTS,
     "encounters": ENCOUNTERS,
@@ -61,6 +72,10 @@ RAW = {
     "score_requests": SCORE_REQUESTS,
     "model_params": MODEL_PARAMS,
     "check_rules": CHECK_RULES,
+    "new_patients": PATIENTS,
+    "new_encounters": ENCOUNTERS,
+    "new_labs": NEW_LABS,
+    "request_arrivals": REQUEST_ARRIVALS,
 }
 
 # Key column of each raw table.

@@ -28,3 +28,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three clinical tables, keyed by name."""
     return {name: read_table(spark, data_dir, name) for name in ("patients", "encounters", "labs")}
+
+
+def read_delivery(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The next delivery of the clinical tables, keyed by the table that it belongs to."""
+    return {name: read_table(spark, data_dir, f"new_{name}") for name in ("patients", "encounters", "labs")}

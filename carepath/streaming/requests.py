@@ -25,6 +25,13 @@ from carepath.schemas import SCORE_REQUESTS
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state, which grows with distinct keys, in RocksDB and off the JVM heap."""
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or ""
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
@@ -49,10 +56,7 @@ def score_request_stream(spark: SparkSession, source: str, spec: LinearSpec, out
     watermark on ``received_ts`` passes them by that much, and rows older than the watermark
     are no longer accepted.
     """
-    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or ""
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        # Deduplication state grows with distinct request ids: keep it in RocksDB, off the JVM heap.
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    keep_state_on_disk(spark)
     reader = spark.readStream.schema(SCORE_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
