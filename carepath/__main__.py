@@ -2,12 +2,14 @@
 
 Runs one named query or job over the raw tables in ``data_dir``. With
 ``--out`` the result is written as Parquet there; otherwise up to ``--show``
-rows are printed. ``run_data_tests`` ends with exit code 1 when a test fails. Under ``spark-submit`` the cluster's session settings apply.
+rows are printed. ``--model PATH`` is where ``serve_trained_model`` saves its model and
+``score_with_saved_model`` finds it in a later run. ``run_data_tests`` ends with exit code 1 when a test fails. Under ``spark-submit`` the cluster's session settings apply.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from carepath.config import build_session
@@ -24,9 +26,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--model", help="folder of the trained model, kept between runs")
     args = parser.parse_args(argv)
+    query = getattr(queries, f"q_{args.query}")
+    model = inspect.signature(query).parameters.get("model_path")
+    if args.model and not model:
+        parser.error(f"{args.query} takes no --model")
+    if model and model.default is inspect.Parameter.empty and not args.model:
+        parser.error(f"{args.query} needs --model")
     spark = build_session(app_name=f"carepath-{args.query}")
-    df = getattr(queries, f"q_{args.query}")(spark, args.data_dir)
+    df = query(spark, args.data_dir, *filter(None, [args.model]))
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -130,6 +130,26 @@ def score(df: DataFrame, spec: LinearSpec, keep: list[str] | tuple[str, ...] = (
     return df.select(*keep, p.alias("probability")).withColumn("label", label_column(F.col("probability")))
 
 
+def explain(df: DataFrame, spec: LinearSpec, key: str = "enc_id") -> DataFrame:
+    """What each input column adds to a row's log-odds: ``key, feature, contribution, rank``.
+
+    A column's contribution is the sum of weight times slot over its slots, so a missing value counts
+    through its fill. Rank 1 has the largest absolute contribution, compared to nine decimals; ties go by
+    name. With the intercept, a row's contributions add up to its log-odds. Each row is ranked inside an
+    array, without a shuffle.
+    """
+    slots = [*spec.numeric, *spec.levels]
+    parts: dict[str, Column] = {}
+    for slot, column in zip(slots, slot_columns(spec), strict=True):
+        part = F.lit(slot.weight) * column
+        parts[slot.source_column] = parts[slot.source_column] + part if slot.source_column in parts else part
+    # Sorted upwards: the strongest first, and one that can't be computed last.
+    entries = F.array(*[F.struct(F.coalesce(-F.round(F.abs(part), 9), F.lit(1.0)).alias("order"), F.lit(name).alias("feature"),
+                                 part.alias("contribution")) for name, part in parts.items()])
+    ranked = df.select(key, F.posexplode(F.sort_array(entries)).alias("place", "entry"))
+    return ranked.select(key, "entry.feature", "entry.contribution", (F.col("place") + 1).alias("rank"))
+
+
 def risk_band(scored: DataFrame, key: str = "enc_id") -> DataFrame:
     """Display form: percentage text with two decimals and a HIGH or LOW band."""
     return scored.select(

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath import schemas
-from carepath.config import path_exists, run_concurrently
-from carepath.operators import metrics, prep, scoring, split, training
+from carepath.config import materialize, path_exists, run_concurrently
+from carepath.operators import metrics, prep, requests, scoring, split, training
 from carepath.operators.mart import cohort_overview
 from carepath.sources import catalog, files
 
@@ -106,6 +106,47 @@ def train_readmission_model(spark: SparkSession, features_dir: str, out_dir: str
     return stored.orderBy(order).select(*[f.name for f in schemas.METRICS.fields])
 
 
+def cross_validate(mart: DataFrame, folds: int = 5, seed: int = split.DEFAULT_SEED) -> DataFrame:
+    """Metrics of the logistic model on each fold, fitted on the others; a patient's stays share a fold.
+
+    One row per fold with ``patients``, ``encounters`` and the metrics of :func:`metrics.performance`. The
+    fits are independent Spark jobs and run side by side. Every stay is scored by the model that has not
+    seen its patient, all in one pass.
+    """
+    rows = labeled(mart)
+    dealt = materialize(rows.join(split.deal_groups(rows, "patient_id", folds, seed), "patient_id"), "folds")
+    sizes = dealt.groupBy("fold").agg(F.countDistinct("patient_id").alias("patients"), F.count(F.lit(1)).alias("encounters"))
+    used = [r["fold"] for r in dealt.select("fold").distinct().collect()]
+    specs = run_concurrently(*[lambda k=k: training.fit_logistic(dealt.where(F.col("fold") != k).drop("fold"), "y") for k in used])
+    p = F.lit(None).cast("double")
+    for k, spec in zip(used, specs, strict=True):
+        p = F.when(F.col("fold") == k, scoring.probability_column(spec)).otherwise(p)
+    measured = metrics.performance(dealt.select("fold", "y", p.alias("p")), "y", "p", ["fold"])
+    return sizes.join(measured, "fold").select("fold", "patients", "encounters", *[f.name for f in schemas.METRICS.fields[1:]])
+
+
+def train_and_save(mart: DataFrame, model_path: str, seed: int = split.DEFAULT_SEED) -> scoring.LinearSpec:
+    """Fit the logistic model on the mart's train split and save it, preprocessing included, at ``model_path``."""
+    assigned = materialize(assign_splits(mart, seed), "assigned")
+    spec = training.fit_logistic(assigned.where(F.col("split") == "train"), "y")
+    scoring.LinearRiskModel.from_spec(spec).write().overwrite().save(model_path)
+    return spec
+
+
+def score_requests(spark: SparkSession, raw_requests: DataFrame, model_path: str, root: str) -> DataFrame:
+    """Score valid requests with the model saved at ``model_path``; quarantine the others with their reasons.
+
+    Nothing is fitted here, and a missing model is an error. Scores are stored under ``root``.
+    """
+    spec = scoring.load_model(spark, model_path).spec()
+    checked = requests.validate_requests(raw_requests)
+    checked.write.mode("overwrite").parquet(f"{root}/checked")
+    stored = spark.read.schema(checked.schema).parquet(f"{root}/checked")
+    stored.where(~F.col("valid")).select("request_id", "received_ts", "reasons") \
+        .write.mode("overwrite").parquet(f"{root}/quarantine")
+    return catalog.store_table(spark, scoring.score(stored.where("valid"), spec, keep=["request_id"]), "request_scores", root)
+
+
 def score_encounters(spark: SparkSession, mart: DataFrame, model_path: str, root: str) -> DataFrame:
     """Score every mart encounter with the stored model (loaded once); store the scores as a table."""
     model = scoring.load_model(spark, model_path)

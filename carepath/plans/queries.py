@@ -231,6 +231,10 @@ def q_predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_mart(spark, data_dir).select("enc_id", scoring.probability_column(spec).alias("probability"))
 
 
+def q_explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.explain(clean_mart(spark, data_dir), params_spec(spark, data_dir))
+
+
 def q_assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = params_spec(spark, data_dir)
     return clean_mart(spark, data_dir).select("enc_id", scoring.features_array(spec).alias("features"))
@@ -323,6 +327,10 @@ def q_train_readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.train_readmission_model(spark, f"{out}/features", f"{out}/ml")
 
 
+def q_cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.cross_validate(clean_mart_once(spark, data_dir))
+
+
 def _boosted(spark: SparkSession, data_dir: str):
     assigned = materialize(modeling.assign_splits(clean_mart_once(spark, data_dir)))
     train = assigned.where(F.col("split") == "train")
@@ -373,14 +381,21 @@ def q_validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def q_score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests scored once each; rejects quarantined with their reasons."""
     root, path = _saved_params_model(spark, data_dir, "score_requests_batch")
-    spec = scoring.load_model(spark, path).spec()
-    checked = requests.validate_requests(read_table(spark, data_dir, "score_requests"))
-    checked.write.mode("overwrite").parquet(f"{root}/checked")
-    stored = spark.read.parquet(f"{root}/checked")
-    stored.where(~F.col("valid")).select("request_id", "received_ts", "reasons") \
-        .write.mode("overwrite").parquet(f"{root}/quarantine")
-    scored = scoring.score(stored.where("valid"), spec, keep=["request_id"])
-    return catalog.store_table(spark, scored, "request_scores", root)
+    return modeling.score_requests(spark, read_table(spark, data_dir, "score_requests"), path, root)
+
+
+def q_serve_trained_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the model, save it at ``model_path``, and score the requests with the saved copy."""
+    root = new_work_dir(spark, "serve_trained_model")
+    model_path = model_path or f"{root}/model"
+    modeling.train_and_save(clean_mart_once(spark, data_dir), model_path)
+    return modeling.score_requests(spark, read_table(spark, data_dir, "score_requests"), model_path, root)
+
+
+def q_score_with_saved_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Score the requests with the model that an earlier run saved at ``model_path``."""
+    return modeling.score_requests(spark, read_table(spark, data_dir, "score_requests"), model_path,
+                                   new_work_dir(spark, "score_with_saved_model"))
 
 
 def q_score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,10 @@ def hourly_feed(arrivals: DataFrame, allowed_hours: int = ALLOWED_DELAY_HOURS) -
     again, or a log line that is written twice, changes nothing.
     """
     timed = arrivals.withWatermark("received_ts", f"{allowed_hours} hours")
-    counted = timed.where((delay_micros() <= allowed_hours * 3_600_000_000) & F.col("request_id").isNotNull())
+    # The end of a feed must reach the watermark. Spark moves conditions in front of it unless they read the
+    # requests' time, so the end is told by its time.
+    counted = timed.where((delay_micros() <= allowed_hours * 3_600_000_000) & F.col("request_id").isNotNull()
+                          & (F.col("received_ts") < F.lit(FEED_END).cast("timestamp")))
     first = counted.groupBy(F.window("received_ts", "1 hour").alias("hour"), "channel", "request_id").agg(
         F.min(F.struct("arrived_ts", "arrival_no", delay_micros().alias("delay"))).alias("first"))
     return first.groupBy("hour", "channel").agg(
@@ -71,7 +74,7 @@ def end_feed(spark: SparkSession, out_dir: str) -> None:
     """Declare that no delivery follows; the next run then publishes all hours that are still open."""
     end = F.lit(FEED_END).cast("timestamp")
     spark.range(1, numPartitions=1).select(
-        F.lit(None).cast("long").alias("arrival_no"), F.lit(None).cast("string").alias("request_id"),
+        F.lit(None).cast("long").alias("arrival_no"), F.lit("").alias("request_id"),
         F.lit(None).cast("string").alias("channel"), end.alias("received_ts"), end.alias("arrived_ts"),
     ).write.mode("append").parquet(f"{out_dir}/ends")
 

@@ -37,6 +37,8 @@ def live_risk_stream(spark: SparkSession, source: str, stays: DataFrame, spec: L
     since late results count: state holds one key for each result and one row for each encounter.
     """
     keep_state_on_disk(spark)
+    # The table can be read before the first result arrives.
+    spark.createDataFrame([], LIVE_ROWS).write.mode("ignore").parquet(f"{out_dir}/batch_id=-1")
     known = materialize(stays.select("enc_id", "sex", "age", "length_of_stay_days"), "stays")
     reader = spark.readStream.schema(LABS)
     if max_files_per_trigger:
