@@ -15,8 +15,8 @@ import datetime as dt
 from carepath import schemas
 from carepath.config import materialize, new_work_dir
 from carepath.functions.ranking import dense_ids
-from carepath.operators import (generate, keys, labs, mart, metrics, prep, quality, requests, scoring, split,
-                                staging, training)
+from carepath.operators import (generate, intervals, keys, labs, mart, metrics, prep, quality, requests, scoring, split,
+                                staging, stays, training)
 from carepath.plans import deliveries, loading, mart_jobs, modeling
 from carepath.sources import catalog, files
 from carepath.sources.tables import read_delivery, read_raw, read_table, table_path
@@ -515,6 +515,22 @@ def q_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.patient_history(clean_mart(spark, data_dir))
 
 
+def q_labs_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stays.labs_at_admission(clean_mart_once(spark, data_dir), keys.accepted_labs(read_raw(spark, data_dir)))
+
+
+def q_overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stays.overlapping_stays(clean_mart(spark, data_dir))
+
+
+def q_readmission_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stays.readmission_curve(clean_mart(spark, data_dir))
+
+
+def q_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.metric_intervals(materialize(scored_labeled(spark, data_dir), "scored"))
+
+
 def q_score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score distribution drift per admission month (UTC) under model_params, against the first month."""
     spec = params_spec(spark, data_dir)
