@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from carepath.llm.common import free_name, let, read_table, words_of
 SEED_MASKS = ("####-#", "##-#-##")
 OVERLAP_WORDS = 13
 MIN_SIMILARITY = 0.8
+# Shorter items have masks of their own: three words in a row survive the replacements tolerated in items
+# of 6 to 12 words, and even shorter items must be found whole.
+SHORT_MASK, SHORT_WORDS, WHOLE_WORDS = "###", 12, 5
 MAX_BROADCAST_ROWS = 1_000_000
 # What separates compared words: white space and ASCII punctuation.
 SEPARATORS = r"[\x00-\x20!-/:-@\[-`{-~]+"
@@ -23,22 +28,29 @@ def compared_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), SEPARATORS), "")
 
 
-def seed_hashes(words: Column) -> Column:
+def masks_for(n_words: int) -> tuple[str, ...]:
+    """The masks that find an item of so many words."""
+    if n_words <= WHOLE_WORDS:
+        return ("#" * n_words,)
+    return (SHORT_MASK,) if n_words <= SHORT_WORDS else SEED_MASKS
+
+
+def seed_hashes(words: Column, masks: Iterable[str] = SEED_MASKS) -> Column:
     """For each mask, the hashes of the compared words where it is laid at each word of the text.
 
     Near the end, where a mask reaches beyond the text, the words that are left are hashed.
     """
     def laid(h: Column) -> Column:
         return F.array(*[F.transform(h, lambda word, at: F.xxhash64(
-            F.lit(number), word, *[F.get(h, at + i) for i, sign in enumerate(mask) if i and sign == "#"]))
-            for number, mask in enumerate(SEED_MASKS)])
+            F.lit(mask), word, *[F.get(h, at + i) for i, sign in enumerate(mask) if i and sign == "#"]))
+            for mask in masks])
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), laid)
 
 
-def _seeds(df: DataFrame, words: Column, key: str) -> DataFrame:
+def _seeds(df: DataFrame, words: Column, key: str, masks: Iterable[str]) -> DataFrame:
     """``key``, ``at`` (the place of the seed's first word) and ``h`` for every seed."""
-    return (df.select(key, F.explode(seed_hashes(words)).alias("of_mask"))
+    return (df.select(key, F.explode(seed_hashes(words, masks)).alias("of_mask"))
             .select(key, F.posexplode("of_mask").alias("at", "h")))
 
 
@@ -50,21 +62,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     compared word by word, so replaced words are tolerated: an item leaks if ``OVERLAP_WORDS`` of its
     words in a row (all of a shorter item) agree with the text in at least ``MIN_SIMILARITY`` of the
     places. ``first_word`` is where the item would begin in the text, ``same_words`` how many of the
-    item's ``item_words`` agree there. Items too short for a seed (under six words), NULL and empty
+    item's ``item_words`` agree there. Items under six words must be found unchanged. NULL and empty
     texts match nothing; copies of a text share one digest and one result.
     """
     items = materialize(benchmark.select(F.col(item).alias("item_id"), compared_words(F.col(item_text)).alias("item_text"))
                         .where(F.size("item_text") > 0).distinct(), "benchmark_items")
-    item_seeds = _seeds(items, F.col("item_text"), "item_id").select(
-        "item_id", "h", F.col("at").alias("item_at")).distinct()
-    item_seeds = materialize(item_seeds, "benchmark_seeds")
+    # A text is only searched with the masks that some item needs.
+    lengths = [r[0] for r in items.select(F.least(F.size("item_text"), F.lit(SHORT_WORDS + 1))).distinct().collect()]
+    masks = sorted({mask for n in lengths for mask in masks_for(n)}) or SEED_MASKS
+    own = F.least(F.size("item_text"), F.lit(SHORT_WORDS + 1))
+    item_seeds = None
+    for n in lengths or [SHORT_WORDS + 1]:
+        of_length = _seeds(items.where(own == n), F.col("item_text"), "item_id", masks_for(n))
+        item_seeds = of_length if item_seeds is None else item_seeds.unionAll(of_length)
+    item_seeds = materialize(item_seeds.select("item_id", "h", F.col("at").alias("item_at")).distinct(), "benchmark_seeds")
     if item_seeds.count() <= MAX_BROADCAST_ROWS:
         item_seeds = F.broadcast(item_seeds)
     texts = docs.select(F.xxhash64(F.col(text)).alias("digest"), F.col(text).alias("content")).where("content <> ''")
-    hits = (_seeds(texts, compared_words(F.col("content")), "digest").join(item_seeds, "h")
+    hits = (_seeds(texts, compared_words(F.col("content")), "digest", masks).join(item_seeds, "h")
             .select("digest", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct())
     hits = materialize(hits, "seed_hits")
-    wanted = hits.groupBy("digest").agg(F.collect_set(F.struct("item_id", "first_word")).alias("hits"))
+    # Stored before the join, so that Spark can split a text that a large share of all rows have.
+    wanted = materialize(hits.groupBy("digest").agg(F.collect_set(F.struct("item_id", "first_word")).alias("hits")), "wanted")
     longest = items.agg(F.coalesce(F.max(F.size("item_text")), F.lit(1))).first()[0]
     # Only the words beside each hit leave the projection, not the whole text once for each hit.
     beside = let(compared_words(F.col("content")), lambda words: F.transform("hits", lambda hit: F.struct(

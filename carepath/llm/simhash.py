@@ -122,6 +122,22 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .select(F.col("simhash").alias("node"), F.coalesce("final", "component").alias("component")))
 
 
+def place_fingerprints(texts: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                       max_bits: int = MAX_BITS) -> tuple[DataFrame, DataFrame]:
+    """Stored ``(key, simhash)`` of each row, and ``(simhash, component, component_id)`` of each fingerprint.
+
+    ``texts`` has ``key`` and ``text``. Aggregates are stored before they are joined: Spark can then split a
+    fingerprint or a component that a large share of all rows have.
+    """
+    marked = materialize(add_fingerprints(texts, shingle_words=shingle_words).drop("text"), "fingerprints")
+    prints = marked.groupBy("simhash").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("least"))
+    nodes = materialize(prints, "distinct_fingerprints")
+    linked = link_fingerprints(nodes.select("simhash", "n"), max_bits).withColumnRenamed("node", "simhash")
+    named = materialize(nodes.join(linked, "simhash").select("simhash", "component", "least"), "components")
+    least = materialize(named.groupBy("component").agg(F.min("least").alias("component_id")), "component_ids")
+    return marked, materialize(named.join(least, "component").select("simhash", "component", "component_id"), "placed")
+
+
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``key``, ``simhash`` and ``component_id`` for each row.
@@ -132,23 +148,29 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows stay and share a component.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    marked = materialize(add_fingerprints(texts, shingle_words=shingle_words).drop("text"), "fingerprints")
-    prints = marked.groupBy("simhash").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("least"))
-    nodes = materialize(prints, "distinct_fingerprints")
-    linked = link_fingerprints(nodes.select("simhash", "n"), max_bits).withColumnRenamed("node", "simhash")
-    named = nodes.join(linked, "simhash").select("simhash", "component", "least")
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (marked.join(named.join(least, "component").select("simhash", "component_id"), "simhash")
-            .select(F.col("key").alias(key), "simhash", "component_id"))
+    marked, placed = place_fingerprints(texts, shingle_words, max_bits)
+    return marked.join(placed, "simhash").select(F.col("key").alias(key), "simhash", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of its near-duplicate group."""
-    groups = group_near_duplicates(docs, key, text)
-    chosen = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct()
-    name = free_name(docs, "_chosen")
-    chosen = materialize(chosen.withColumnRenamed(key, name), "chosen")
-    return docs.join(chosen, F.col(key).eqNullSafe(F.col(name)), "left_semi")
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest key, NULL being greatest.
+
+    Where several rows have that key, any one of them stays.
+    """
+    marked, placed = place_fingerprints(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    first = marked.join(placed, "simhash").where(F.col("key").eqNullSafe(F.col("component_id")))
+    name, component, simhash = (free_name(docs, n) for n in ("_chosen", "_component", "_simhash"))
+    # Rows that share a key, or have none, can't be told apart by it; there are few, and they are placed anew.
+    several = materialize(marked.groupBy(F.col("key").alias(name)).agg(F.count(F.lit(1)).alias("n"))
+                          .where(F.col(name).isNull() | (F.col("n") > 1)).select(name), "several")
+    single = materialize(first.select(F.col("key").alias(name)).join(several, name, "left_anti").where(F.col(name).isNotNull()), "chosen")
+    alone = docs.join(single, F.col(key) == F.col(name), "left_semi")
+    if several.isEmpty():
+        return alone
+    here = F.col(key).eqNullSafe(F.col(name))
+    of_text = placed.select(F.col("simhash").alias(simhash), F.col("component").alias(component), F.col("component_id").alias(name))
+    shared = add_fingerprints(docs.join(several, here, "left_semi"), text, simhash).join(of_text, simhash).where(here)
+    return alone.unionByName(shared.dropDuplicates([component]).select(*docs.columns))
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

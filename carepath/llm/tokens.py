@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.config import new_work_dir, path_exists
+from carepath.config import materialize, new_work_dir, path_exists
 from carepath.llm.common import free_name, read_table, ship_package
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -105,13 +105,18 @@ def count_tokens(docs: DataFrame, model_file: str, cache: str, text: str = "text
     # Two runs may have stored the same digest; the counts are equal.
     counts = (spark.read.parquet(cache).where(F.col("tokenizer") == version)
               .groupBy(F.col("content_digest").alias(digest)).agg(F.max("n_tokens").alias("n_tokens")))
+    # Stored before the join, so that Spark can split a text that a large share of all rows have.
+    counts = materialize(counts, "token_counts")
     return keyed.join(counts, digest).drop(digest)
 
 
-def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds 4,096 tokens."""
+def count_document_tokens(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 4,096 tokens.
+
+    Give a lasting ``cache`` folder to encode only texts that no earlier run has counted.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cache = new_work_dir(spark, "token_cache")
+    cache = cache or new_work_dir(spark, "token_cache")
     # Sizes are taken before the join, so that it moves ids and digests only.
     sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
     return count_tokens(sized, tokenizer_file(PIECE_MODEL), cache).select(

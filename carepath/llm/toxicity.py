@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ MIN_RATIO = 0.7
 STEPS = 300
 PENALTY = 1e-5
 FOLDS = 5
+THRESHOLD_FOLDS = 8
 
 
 def gram_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,13 +52,46 @@ def present_features(texts: list[str], weights: np.ndarray | None = None) -> tup
     return (pairs >> np.uint64(HASH_BITS)).astype(np.int64), (pairs & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
 
 
-def fit_weights(features: list[np.ndarray], labels: np.ndarray, positive_share: float) -> tuple[np.ndarray, float]:
-    """Weight of each hashed n-gram and the bias.
+def best_threshold(margins: np.ndarray, labels: np.ndarray, positive_share: float) -> float:
+    """The margin that separates the classes best by F1, halfway to the next row.
+
+    Rows are weighed so that the classes have the shares that they have among all labelled rows.
+    """
+    order = np.argsort(-margins)
+    margins, hit = margins[order], labels[order] == 1
+    found = np.cumsum(hit) * positive_share / hit.sum()
+    alarms = np.cumsum(~hit) * (1 - positive_share) / (~hit).sum()
+    f1 = 2 * found / (found + alarms + positive_share)
+    f1[:-1][margins[1:] == margins[:-1]] = 0
+    best = int(f1.argmax())
+    return float(margins[best] + margins[min(best + 1, len(margins) - 1)]) / 2
+
+
+def fit_model(features: list[np.ndarray], labels: np.ndarray, positive_share: float) -> tuple[np.ndarray, float]:
+    """Weights and a bias that puts the best threshold at a score of 0.5.
+
+    The threshold is found by cross-validation: every row is scored by a fit that hasn't seen it, nor any
+    copy of its text. ``positive_share`` is the share of label 1 among all labelled rows. With too few
+    rows for that, the bias follows from that share alone.
+    """
+    weights, bias = fit_weights(features, labels)
+    fold = np.array([crc32(own.tobytes()) % THRESHOLD_FOLDS for own in features])
+    margins = np.zeros(len(labels))
+    for k in range(THRESHOLD_FOLDS):
+        seen, own = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+        if len(set(labels[seen])) < 2:
+            return weights, bias + np.log(positive_share / (1 - positive_share)) - np.log((labels == 1).sum() / (labels != 1).sum())
+        other, other_bias = fit_weights([features[i] for i in seen], labels[seen])
+        margins[own] = [other[features[i]].sum() + other_bias for i in own]
+    return weights, bias - best_threshold(margins, labels, positive_share)
+
+
+def fit_weights(features: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weight of each hashed n-gram and the bias, for classes in the proportions of the given rows.
 
     Each present n-gram counts as its log-count ratio between the classes, and a logistic regression
     with a quadratic penalty weighs those values. N-grams of few rows or with a ratio near zero are
-    left out. ``positive_share`` is the share of label 1 among all labelled rows; it sets the bias right
-    where the fitted rows hold both classes in other proportions.
+    left out.
     """
     size = 1 << HASH_BITS
     toxic, clean = np.zeros(size, np.int32), np.zeros(size, np.int32)
@@ -85,21 +120,21 @@ def fit_weights(features: list[np.ndarray], labels: np.ndarray, positive_share:
         gradient = np.bincount(feature, value * error[row], len(names)) / len(labels) + PENALTY * ahead
         last, last_bias = w, bias
         w, bias = ahead - 2 * gradient, ahead_bias - 2 * error.mean()
-    odds = np.log(positive_share / (1 - positive_share)) - np.log(n1 / n0)
     weights = np.zeros(size, np.float32)
     weights[names] = w * ratio[names] * scale
-    return weights, float(bias + odds)
+    return weights, float(bias)
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
                  rows_per_class: int = FIT_ROWS_PER_CLASS) -> tuple[np.ndarray, float]:
-    """Fit on at most ``rows_per_class`` labelled rows of each class, chosen by a hash of the text.
+    """Fit on about ``rows_per_class`` labelled rows of each class, chosen by a hash of the whole row.
 
     Rows with a NULL label are left out; a NULL text is an empty one. Both labels must occur. Features
     are taken on the executors; the Spark driver holds those of the chosen rows only.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("content"), F.col(label).cast("int").alias("label"))
+    place = F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)) / 1_000_000
+    rows = labelled.select(place.alias("place"), F.coalesce(F.col(text), F.lit("")).alias("content"), F.col(label).cast("int").alias("label"))
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not counts.get(0) or not counts.get(1):
         raise ValueError("labelled rows of both classes are needed")
@@ -113,11 +148,10 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
 
     # A threshold on the hash picks about the wanted number without sorting texts.
     shares = {c: min(1.0, rows_per_class / counts[c]) for c in (0, 1)}
-    place = F.pmod(F.xxhash64("content"), F.lit(1_000_000)) / 1_000_000
-    chosen = rows.where((F.col("label") == 0) & (place < shares[0]) | (F.col("label") == 1) & (place < shares[1]))
+    chosen = rows.where(F.when(F.col("label") == 0, F.col("place") < shares[0]).when(F.col("label") == 1, F.col("place") < shares[1]))
     got = chosen.mapInPandas(extract, "label int, features binary").toArrow()
     features = [np.frombuffer(f.as_buffer(), "<u4") for f in got["features"]]
-    return fit_weights(features, got["label"].to_numpy(), counts[1] / (counts[0] + counts[1]))
+    return fit_model(features, got["label"].to_numpy(), counts[1] / (counts[0] + counts[1]))
 
 
 def score_toxicity(text: Column, model: tuple[np.ndarray, float]) -> Column:

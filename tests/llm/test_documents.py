@@ -155,3 +155,8 @@ def test_toxicity_is_learnt_from_labels(spark, no_docs):
 def test_crc_of_ids_is_that_of_little_endian_numbers(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert packing.pack_texts(docs).first().ids_crc32 == zlib.crc32(b"\0\0\0\0")
+
+
+def test_the_threshold_lies_between_the_classes():
+    margins, labels = np.array([-3.0, -2.0, -1.5, -0.5, 0.5]), np.array([0, 0, 0, 1, 1])
+    assert toxicity.best_threshold(margins, labels, 0.1) == -1.0

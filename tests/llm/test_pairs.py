@@ -196,3 +196,28 @@ def test_forest_tells_secrets_from_other_strings(spark, no_docs):
     found = secrets.scan_secrets(docs, forest).orderBy("position").collect()
     assert [(r.doc_id, r.candidate, r.position) for r in found] == [(1, key(901), 12), (1, key(901), 64)]
     assert secrets.scan_secrets(no_docs, forest).count() == 0
+
+
+def test_one_row_of_each_group_stays_despite_repeated_and_missing_keys(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, a, "x"), (1, a, "y"), (1, b, "x"), (2, b, "x"), (3, a, "x"), (None, a, "x"), (None, c, "x"), (None, c, "y"), (4, "d", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _chosen string")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (1, b), (0, c), (4, "d")])
+
+
+def test_short_benchmark_items_are_found(spark):
+    words = prose(8, 12).split()
+    items = {n: " ".join(words[:n]) for n in (1, 3, 5, 6, 9, 12)}
+    changed = {n: " ".join("other" if i in places else w for i, w in enumerate(words[:n]))
+               for n, places in {6: [2], 9: [4], 12: [3, 7]}.items()}
+    docs = [(n, f"Before it, {text}! And after.") for n, text in items.items()]
+    docs += [(100 + n, f"before {text} after") for n, text in changed.items()]
+    docs += [(200, " ".join(["before", words[1], words[0][::-1], words[2]]))]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    digest = {r.digest: r.doc_id for r in spark.createDataFrame(docs, "doc_id long, text string").selectExpr("doc_id", "xxhash64(text) digest").collect()}
+    leaks = {(digest[r.digest], r.item_id) for r in found}
+    assert {(n, n) for n in items} | {(100 + n, n) for n in changed} <= leaks
+    assert not any(doc == 200 for doc, _ in leaks)
