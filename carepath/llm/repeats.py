@@ -16,7 +16,7 @@ from carepath.llm.common import free_name, read_table, ship_package
 MATCH_BYTES = 50
 GRAM_BYTES = 24
 SHARD_BYTES = 2_000_000
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 # A gram of about this many pieces or more is split by the content of each window. At most MOST_HOT
 # grams, the commonest, are; so few fit into every task.
 HOT_PIECES = 50_000
@@ -24,6 +24,9 @@ MOST_HOT = 200_000
 _PRIME = 0x9E3779B97F4A7C15
 
 PIECE = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("crc", "<i8"), ("start", "<i8"), ("windows", "<i8")])
+# The same as it is sent. 32 bits of the gram's hash are enough within a shard.
+SENT = {"gram": "<u4", "doc": "<i8", "crc": "<u4", "start": "<u4", "windows": "<u4"}
+SENT_BYTES = sum(np.dtype(kind).itemsize for kind in SENT.values())
 WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc", "<i8"), ("crc", "<i8"), ("start", "<i8")])
 
 
@@ -31,10 +34,16 @@ def least_grams(data: np.ndarray) -> np.ndarray:
     """For each 50-byte window, the least hash of the 24-byte grams in it: equal windows, equal values."""
     h, span = data.astype(np.uint64), 1
     while span < 8:
-        h = h[:-span] * np.uint64(pow(_PRIME, span, 1 << 64)) + h[span:]
+        longer = h[:-span] * np.uint64(pow(_PRIME, span, 1 << 64))
+        longer += h[span:]
+        h = longer
         span *= 2
     eight = np.uint64(pow(_PRIME, 8, 1 << 64))
-    h = (h[:-16] * eight + h[8:-8]) * eight + h[16:]
+    longer = h[:-16] * eight
+    longer += h[8:-8]
+    longer *= eight
+    longer += h[16:]
+    h = longer
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(29)
@@ -52,7 +61,7 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def text_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
-    """The rows of the batches and their texts as bytes, in blocks of about 4 MB."""
+    """The rows of the batches and their texts as bytes, in blocks of about 2 MB."""
     for batch in batches:
         batch = batch[batch["content"].notna()]
         texts = [t.encode("utf-8", "surrogatepass") for t in batch["content"]]
@@ -88,16 +97,37 @@ def cut_pieces(rows: pd.DataFrame, texts: list[bytes]) -> tuple[np.ndarray, np.n
     return pieces, at, data
 
 
+def words_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The eight bytes from each of the given places as one number."""
+    return data[at[:, None] + np.arange(8)].view("<u8").ravel()
+
+
+def pack_pieces(pieces: np.ndarray) -> bytes:
+    """Pieces column by column; ids as differences, which compress well."""
+    return b"".join((np.diff(pieces[name], prepend=0) if name == "doc" else pieces[name]).astype(kind).tobytes()
+                    for name, kind in SENT.items())
+
+
+def unpack_pieces(raw: bytes, n: int) -> np.ndarray:
+    pieces, offset = np.empty(n, PIECE), 0
+    for name, kind in SENT.items():
+        column = np.frombuffer(raw, kind, n, offset)
+        pieces[name] = np.cumsum(column) if name == "doc" else column
+        offset += column.nbytes
+    return pieces
+
+
 def known_pieces(pieces: np.ndarray, at: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Which pieces equal, byte for byte, a piece of a smaller document."""
     known = np.zeros(len(pieces), bool)
     size = pieces["windows"] + MATCH_BYTES - 1
-    # Two words from the ends and the least gram tell nearly all pieces apart; the bytes then decide.
-    word = eight_bytes(data)
-    keys = np.column_stack([pieces["gram"], size.astype(np.uint64), word[at], word[at + size - 8]])
-    order = np.lexsort((pieces["doc"], *keys.T))
+    # The least gram, the length and a word from each end tell nearly all pieces apart; the bytes then decide.
+    keys = pieces["gram"].copy()
+    for part in (size.astype(np.uint64), words_at(data, at), words_at(data, at + size - 8)):
+        keys = (keys ^ keys >> np.uint64(31)) * np.uint64(_PRIME) + part
+    order = np.lexsort((pieces["doc"], keys))
     keys = keys[order]
-    new = np.append(True, (keys[1:] != keys[:-1]).any(1))[:len(order)]
+    new = np.append(True, keys[1:] != keys[:-1])[:len(order)]
     leader = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     later = pieces["doc"][order] > pieces["doc"][leader]
     copy, first = order[later], leader[later]
@@ -184,10 +214,26 @@ def runs_of(pieces: np.ndarray, first: np.ndarray, last: np.ndarray) -> pd.DataF
     return pd.DataFrame({"doc": pieces["doc"], "crc": pieces["crc"], "first": first, "last": last + MATCH_BYTES})
 
 
+def whole_runs(pieces: np.ndarray) -> pd.DataFrame:
+    """The byte ranges of pieces to remove from end to end."""
+    return runs_of(pieces, pieces["start"], pieces["start"] + pieces["windows"] - 1)
+
+
 def find_repeats(pieces: np.ndarray, data: np.ndarray) -> pd.DataFrame:
-    """Byte ranges ``(doc, crc, first, last)`` that smaller documents have too, for the pieces of one shard."""
+    """Byte ranges ``(doc, crc, first, last)`` that smaller documents have too, for the pieces of one shard.
+
+    Pieces that equal one of a smaller document go whole. Of the others, those with a gram of their own
+    have no window in common with any; only the rest needs the suffix array.
+    """
     size = pieces["windows"] + MATCH_BYTES - 1
     at = np.cumsum(size) - size
+    known = known_pieces(pieces, at, data)
+    rest = np.flatnonzero(~known)
+    rest = rest[more_than_once(pieces["gram"][rest])[1]]
+    whole = whole_runs(pieces[known])
+    data = data[spread(at[rest], size[rest])]
+    pieces, size = pieces[rest], size[rest]
+    at = np.cumsum(size) - size
     place, rank = repeated_windows(data)
     piece = np.searchsorted(at, place, side="right") - 1
     full = place - at[piece] < pieces["windows"][piece]
@@ -202,7 +248,7 @@ def find_repeats(pieces: np.ndarray, data: np.ndarray) -> pd.DataFrame:
     last = np.append(first[1:], len(gone))[:len(first)] - 1
     owner = pieces[piece[first]]
     start = owner["start"] + gone[first] - at[piece[first]]
-    return runs_of(owner, start, start + gone[last] - gone[first])
+    return pd.concat([whole, runs_of(owner, start, start + gone[last] - gone[first])])
 
 
 def shard_keys(pieces: np.ndarray, shards: int) -> np.ndarray:
@@ -241,10 +287,10 @@ def deal_pieces(pieces: np.ndarray, at: np.ndarray, data: np.ndarray, hot: np.nd
         out += [(shard, len(own), pack(windows[own].tobytes())) for shard, own in by_shard(keys)]
     if len(decided):
         # These pass through a shard of their own, without their bytes.
-        out.append((-1 - int(decided["gram"][0] % np.uint64(shards)), len(decided), pack(decided.tobytes())))
+        out.append((-1 - int(decided["gram"][0] % np.uint64(shards)), len(decided), pack(pack_pieces(decided))))
     for shard, own in by_shard(shard_keys(pieces, shards)):
         body = data[spread(at[own], pieces["windows"][own] + MATCH_BYTES - 1)]
-        out.append((shard, len(own), pack(pieces[own].tobytes() + body.tobytes())))
+        out.append((shard, len(own), pack(pack_pieces(pieces[own]) + body.tobytes())))
     return out
 
 
@@ -341,16 +387,14 @@ def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     def search(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor()
-        pieces, data, kind = [], [], WINDOW if key[0] >= shards else PIECE
-        for n, packed in zip(group["n"], group["packed"], strict=True):
-            raw = unpack.decompress(packed)
-            pieces.append(np.frombuffer(raw, kind, n))
-            data.append(np.frombuffer(raw, np.uint8, offset=n * kind.itemsize))
-        found = np.concatenate(pieces)
+        raw = [unpack.decompress(packed) for packed in group["packed"]]
         if key[0] >= shards:
-            found = join_windows(found[known_windows(found)])
-        if not 0 <= key[0] < shards:
-            return runs_of(found, found["start"], found["start"] + found["windows"] - 1)
+            windows = np.frombuffer(b"".join(raw), WINDOW)
+            return whole_runs(join_windows(windows[known_windows(windows)]))
+        found = np.concatenate([unpack_pieces(r, n) for r, n in zip(raw, group["n"], strict=True)])
+        if key[0] < 0:
+            return whole_runs(found)
+        data = [np.frombuffer(r, np.uint8, offset=n * SENT_BYTES) for r, n in zip(raw, group["n"], strict=True)]
         return find_repeats(found, np.concatenate(data))
 
     hot = hot_grams(docs.select(*columns))
