@@ -271,7 +271,7 @@ def deal_pieces(pieces: np.ndarray, at: np.ndarray, data: np.ndarray, hot: np.nd
     Shards from 0 hold pieces with their bytes. Those from ``shards`` on hold single windows of ``hot``
     grams, dealt by the windows' own content. Negative ones hold what the block has decided already.
     """
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=2).compress
     known = known_pieces(pieces, at, data)
     decided = pieces[known]
     pieces, at = pieces[~known], at[~known]
