@@ -1,7 +1,10 @@
-"""Lab aggregates: the five-test pivot of means and late results."""
+"""Lab aggregates: the five-test pivot of means, late results and test names that no mean reads."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,3 +101,25 @@ def lab_trends(labs: DataFrame, mart: DataFrame) -> DataFrame:
     return per.join(mart.select("enc_id"), "enc_id", "inner").select(
         "enc_id", "test_name", "results", "first_value", "last_value",
         (F.col("last_value") - F.col("first_value")).alias("change"))
+
+
+def unmatched_test_names(accepted: DataFrame) -> DataFrame:
+    """Test names that no average reads, with their results, encounters and the listed test each may mean.
+
+    ``probable_test`` is the listed test with the fewest changed characters, if those are at most a fifth of
+    its length. Only distinct names are compared. Results are first counted for each name and encounter, so
+    an encounter with very many results is one row by the time encounters are counted.
+    """
+    @F.pandas_udf("string")
+    def plain(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: unicodedata.normalize("NFKC", name).strip())
+
+    names = accepted.select(F.lower("test_name").alias("test_name"), "enc_id").where(
+        F.col("test_name").isNotNull() & ~F.col("test_name").isin(list(LAB_TESTS)))
+    counts = names.groupBy("test_name", "enc_id").agg(F.count(F.lit(1)).alias("n")).groupBy("test_name").agg(
+        F.sum("n").alias("results"), F.count("enc_id").alias("encounters")).withColumn("_plain", plain("test_name"))
+    near = []
+    for test in LAB_TESTS:
+        changes = F.levenshtein("_plain", F.lit(test))
+        near.append(F.when(changes * 5 <= len(test), F.struct(changes.alias("changes"), F.lit(test).alias("test"))))
+    return counts.select("test_name", "results", "encounters", F.least(*near)["test"].alias("probable_test"))

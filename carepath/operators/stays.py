@@ -1,4 +1,4 @@
-"""Questions about a patient's stays in time: overlaps, the next admission, what was known at admission.
+"""Questions about a patient's stays in time: overlaps, the next admission, what was known at admission, the census.
 
 None of them pairs up all stays of a patient or sorts all of a patient's rows in one task. Time is cut
 into days or bins; rows meet within those, and only one summary per patient and day takes part in a
@@ -14,6 +14,8 @@ from carepath.config import materialize
 from carepath.operators.labs import LAB_TESTS
 
 DAY = 86_400_000_000
+MINUTE = 60_000_000
+STILL_OPEN = 2**63 - 1
 OVERLAP_BIN_DAYS = 30
 
 
@@ -103,3 +105,56 @@ def readmission_curve(mart: DataFrame) -> DataFrame:
     at_risk = counts.withColumn("at_risk", F.sum("stays").over(longer)).where("readmitted > 0")
     return at_risk.select("day", "at_risk", "readmitted",
                           (1 - F.product(1 - F.col("readmitted") / F.col("at_risk")).over(up_to)).alias("readmitted_share"))
+
+
+def daily_census(mart: DataFrame) -> DataFrame:
+    """Per UTC day: admissions, discharges, patients in hospital when the day ends, and the most at any moment.
+
+    Stays without a discharge are still open; those that end before they begin, or at once, don't count.
+    A patient with several stays at once counts once: each stay only adds the time that none admitted
+    before it covers. Changes are then summed within minutes, minutes within days, and days in order, so no
+    task sorts more than one minute, one day of minutes, or the list of days.
+    """
+    start, end = F.unix_micros("admit_ts"), F.unix_micros("discharge_ts")
+    stays = materialize(mart.where("admit_ts is not null and (discharge_ts is null or discharge_ts > admit_ts)").select(
+        "patient_id", start.alias("start"), F.coalesce(end, F.lit(STILL_OPEN)).alias("end"),
+        day_of("admit_ts").alias("day"), day_of("discharge_ts").alias("end_day")), "stays")
+
+    by_day = stays.groupBy("patient_id", "day").agg(F.max("end").alias("end"))
+    days_before = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    covered = by_day.select("patient_id", "day", F.max("end").over(days_before).alias("covered"))
+    same_day = Window.partitionBy("patient_id", "day").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    added = stays.withColumn("earlier", F.max("end").over(same_day)).join(covered, ["patient_id", "day"]).select(
+        F.greatest("start", "covered", "earlier").alias("start"), "end").where("start < end")
+
+    counts = stays.select(F.inline(F.array(
+        F.struct("day", F.lit(1).alias("admitted"), F.lit(0).alias("discharged")),
+        F.struct(F.col("end_day").alias("day"), F.lit(0).alias("admitted"), F.lit(1).alias("discharged"))))) \
+        .where("day is not null").groupBy("day").agg(F.sum("admitted").alias("admissions"), F.sum("discharged").alias("discharges"))
+    calendar = counts.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("day"))
+
+    changes = added.select(F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                                            F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))))) \
+        .where(F.col("at") < STILL_OPEN)
+    # Every day is also looked at when it begins.
+    moments = changes.unionByName(calendar.select((F.col("day") * DAY).alias("at"), F.lit(0).alias("change"))) \
+        .groupBy("at").agg(F.sum("change").alias("change"))
+    midnight = F.pmod("at", F.lit(DAY))
+    moments = moments.select("at", "change", ((F.col("at") - midnight) / DAY).cast("long").alias("day"),
+                             F.floor(midnight / MINUTE).alias("minute"), (midnight == 0).alias("midnight"))
+    in_minute = Window.partitionBy("day", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    minutes = moments.withColumn("level", F.sum("change").over(in_minute)).groupBy("day", "minute").agg(
+        F.sum("change").alias("change"), F.max("level").alias("top"), F.sum(F.when(F.col("midnight"), F.col("change"))).alias("first"))
+    in_day = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    days = minutes.withColumn("top", F.col("top") + F.coalesce(F.sum("change").over(in_day), F.lit(0))).groupBy("day").agg(
+        F.sum("change").alias("change"), F.max("top").alias("top"), F.sum("first").alias("first"))
+    # One row for each day.
+    in_order = Window.orderBy("day")
+    before = F.coalesce(F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return days.select(
+        "day", (before + F.col("change") + F.lead("first", 1, 0).over(in_order)).alias("patients_midnight"),
+        (before + F.col("top")).alias("patients_peak"),
+    ).join(counts, "day", "left").select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.coalesce("admissions", F.lit(0)).alias("admissions"),
+        F.coalesce("discharges", F.lit(0)).alias("discharges"), "patients_midnight", "patients_peak")

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from carepath import schemas
 from carepath.config import materialize, path_exists, run_concurrently
-from carepath.operators import metrics, prep, requests, scoring, split, training
+from carepath.operators import metrics, prep, requests, scoring, split, stays, training
 from carepath.operators.mart import cohort_overview
 from carepath.sources import catalog, files
 
+# A label is known once this many days have passed since the discharge.
+LABEL_DAYS = 30
+
+
 def labeled(mart: DataFrame) -> DataFrame:
     """Mart rows with a label, plus ``y`` as 0/1."""
     return mart.where(F.col(schemas.LABEL).isNotNull()).withColumn("y", F.col(schemas.LABEL).cast("int"))
@@ -125,6 +129,43 @@ def cross_validate(mart: DataFrame, folds: int = 5, seed: int = split.DEFAULT_SE
     return sizes.join(measured, "fold").select("fold", "patients", "encounters", *[f.name for f in schemas.METRICS.fields[1:]])
 
 
+def backtest(spark: SparkSession, mart: DataFrame, root: str) -> DataFrame:
+    """How the logistic model would have done in use: each month is scored by a model of what was known before it.
+
+    A month's model learns from stays that were over at least 30 days before the month began, since their
+    label was known by then. The first three calendar months are only learned from. Without both labels
+    among its training rows, a month has no metrics. Results are stored as a table, one row per month.
+    """
+    day = F.floor(F.unix_micros("admit_ts") / F.lit(stays.DAY)).cast("int")
+    rows = materialize(labeled(mart.where("admit_ts is not null")).withColumn(
+        "month", F.trunc(F.date_from_unix_date(day), "month")), "months")
+    sizes = {r["month"]: r["n"] for r in rows.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()}
+    opening = min(sizes, default=None)
+    months = [m for m in sorted(sizes) if (m.year - opening.year) * 12 + m.month - opening.month > 2]
+
+    def known_before(month: dt.date) -> DataFrame:
+        begin = (month - dt.date(1970, 1, 1)).days * stays.DAY
+        return rows.where((F.unix_micros("admit_ts") < begin)
+                          & (F.unix_micros("discharge_ts") <= begin - LABEL_DAYS * stays.DAY)).drop("month")
+
+    def fit(month: dt.date) -> tuple[int, scoring.LinearSpec | None]:
+        train = known_before(month)
+        n = {r["y"]: r["n"] for r in train.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return sum(n.values()), training.fit_logistic(train, "y") if len(n) == 2 else None
+
+    fits = dict(zip(months, run_concurrently(*[lambda m=m: fit(m) for m in months]), strict=True)) if months else {}
+    p = F.lit(None).cast("double")
+    for month, (_, spec) in fits.items():
+        if spec:
+            p = F.when(F.col("month") == month, scoring.probability_column(spec)).otherwise(p)
+    scored = rows.select("month", "y", p.alias("p")).where("p is not null")
+    measured = metrics.performance(scored, "y", "p", ["month"])
+    tested = spark.createDataFrame([(m, n, sizes[m]) for m, (n, _) in fits.items()],
+                                   "month date, train_encounters long, test_encounters long")
+    result = tested.join(measured, "month", "left").select(*tested.columns, *[f.name for f in schemas.METRICS.fields[1:]])
+    return catalog.store_table(spark, result, "model_backtest", root)
+
+
 def train_and_save(mart: DataFrame, model_path: str, seed: int = split.DEFAULT_SEED) -> scoring.LinearSpec:
     """Fit the logistic model on the mart's train split and save it, preprocessing included, at ``model_path``."""
     assigned = materialize(assign_splits(mart, seed), "assigned")

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import datetime as dt
+import secrets
 
 from carepath import schemas
 from carepath.config import materialize, new_work_dir
 from carepath.functions.ranking import dense_ids
-from carepath.operators import (generate, intervals, keys, labs, mart, metrics, prep, quality, requests, scoring, split,
-                                staging, stays, training)
+from carepath.operators import (drift, generate, intervals, keys, labs, mart, metrics, prep, quality, requests, research, scoring,
+                                split, staging, stays, training)
 from carepath.plans import deliveries, loading, mart_jobs, modeling
 from carepath.sources import catalog, files
 from carepath.sources.tables import read_delivery, read_raw, read_table, table_path
@@ -331,6 +332,10 @@ def q_cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.cross_validate(clean_mart_once(spark, data_dir))
 
 
+def q_backtest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.backtest(spark, clean_mart_once(spark, data_dir), new_work_dir(spark, "backtest_model"))
+
+
 def _boosted(spark: SparkSession, data_dir: str):
     assigned = materialize(modeling.assign_splits(clean_mart_once(spark, data_dir)))
     train = assigned.where(F.col("split") == "train")
@@ -527,6 +532,30 @@ def q_readmission_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.readmission_curve(clean_mart(spark, data_dir))
 
 
+def q_research_extract(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The extract, published as CSV with a header and returned as written.
+
+    Without a secret a new one is drawn and forgotten, so codes of two extracts can't be linked.
+    """
+    out = new_work_dir(spark, "research_extract")
+    extract = research.research_extract(clean_mart_once(spark, data_dir), secret or secrets.token_hex(32))
+    files.write_csv(extract, out)
+    return files.read_csv(spark, out, extract.schema)
+
+
+def q_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stays.daily_census(clean_mart(spark, data_dir))
+
+
+def q_unmatched_test_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labs.unmatched_test_names(keys.apply_load_rules(read_raw(spark, data_dir)).accepted("labs"))
+
+
+def q_feed_vs_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    checked = requests.validate_requests(read_table(spark, data_dir, "score_requests"))
+    return drift.feed_vs_training(checked.where("valid"), labeled_mart(spark, data_dir))
+
+
 def q_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.metric_intervals(materialize(scored_labeled(spark, data_dir), "scored"))
 
