@@ -129,7 +129,8 @@ def nonnegative_fit(patterns: np.ndarray, counts: np.ndarray) -> dict[int, float
         column[0] = 0
         used, matrix, x = [*used, best], np.column_stack([matrix, column]), np.append(x, 0.0)
         while True:
-            fit = np.linalg.lstsq(matrix, counts, rcond=None)[0]
+            # The tiny weight keeps the equations solvable when patterns nearly depend on each other.
+            fit = np.linalg.solve(matrix.T @ matrix + 1e-9 * np.eye(len(x)), matrix.T @ counts)
             if fit.min() > 0:
                 x = fit
                 break

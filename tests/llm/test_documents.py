@@ -105,6 +105,15 @@ def test_word_memory_gives_the_same_tokens_as_whole_texts():
         assert np.frombuffer(encoded, "<u4").tolist() == t.encode(text, add_special_tokens=False).ids, text
 
 
+def test_the_fit_recovers_counts_made_of_patterns():
+    patterns = packing.length_patterns(16, 4)
+    repeats = np.random.default_rng(7).integers(0, 9, len(patterns))
+    counts = np.bincount(patterns.ravel(), np.repeat(repeats, 4), 17).astype(float)
+    fitted = packing.nonnegative_fit(patterns, counts)
+    made = sum(x * np.bincount(patterns[p], minlength=17) for p, x in fitted.items())
+    assert min(fitted.values()) > 0 and np.abs(made - counts)[1:].max() < 0.01 * counts[1:].max()
+
+
 def test_packing_places_every_piece_once(odd_docs, no_docs):
     out = packing.pack_texts(odd_docs).collect()
     by_sequence = {}
