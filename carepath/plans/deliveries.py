@@ -73,16 +73,35 @@ def plan_delivery(spark: SparkSession, batch: dict[str, DataFrame], root: str, d
     try:
         run_concurrently(lambda: write(verdicts.accepted("patients"), "patients"),
                          lambda: write(verdicts.accepted("encounters"), "encounters"), write_labs, write_quarantine)
-        # Written last: it tells that the plan is complete.
-        earlier = [d for d in child_names(spark, delivery_path(root))
-                   if d != delivery and write_completed(spark, delivery_path(root, d, "counts"))]
-        write(load_counts(verdicts).withColumns({"last_id_before": F.lit(last_id).cast("long"),
-                                                 "sequence": F.lit(len(earlier) + 1)}), "counts")
+        close_plan(spark, root, delivery, load_counts(verdicts), last_id)
     finally:
         for t in LOAD_ORDER:
             getattr(verdicts, t).unpersist()
 
 
+def close_plan(spark: SparkSession, root: str, delivery: str, counts: DataFrame, last_id: int) -> None:
+    """Write the counts of a planned delivery. They come last and tell that the plan is complete."""
+    earlier = [d for d in child_names(spark, delivery_path(root))
+               if d != delivery and write_completed(spark, delivery_path(root, d, "counts"))]
+    counts = counts.withColumns({"last_id_before": F.lit(last_id).cast("long"), "sequence": F.lit(len(earlier) + 1)})
+    counts.write.mode("overwrite").parquet(delivery_path(root, delivery, "counts"))
+
+
+def finish_stopped(spark: SparkSession, root: str) -> list[str]:
+    """Finish deliveries that were planned but stopped before their report; return their names."""
+    stopped = [d for d in child_names(spark, delivery_path(root)) if write_completed(spark, delivery_path(root, d, "counts"))
+               and not write_completed(spark, delivery_path(root, d, "report"))]
+    for delivery in stopped:
+        finish_delivery(spark, root, delivery)
+    return stopped
+
+
+def loaded_deliveries(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Number and name of each delivery that was loaded to its end, in order."""
+    return sorted((spark.read.parquet(delivery_path(root, d, "report")).first()["sequence"], d)
+                  for d in child_names(spark, delivery_path(root)) if write_completed(spark, delivery_path(root, d, "report")))
+
+
 def finish_delivery(spark: SparkSession, root: str, delivery: str, resumed: bool = True) -> None:
     """Append the planned rows to the stored tables and write the report that closes the delivery.
 
@@ -121,14 +140,8 @@ def append_raw_batch(spark: SparkSession, batch: dict[str, DataFrame], root: str
     that was stopped is finished first, also when another one is given.
     """
     delivery = fingerprint(batch)
-
-    def completed(name: str, step: str) -> bool:
-        return write_completed(spark, delivery_path(root, name, step))
-
-    for name in child_names(spark, delivery_path(root)):
-        if completed(name, "counts") and not completed(name, "report"):
-            finish_delivery(spark, root, name)
-    if not completed(delivery, "report"):
+    finish_stopped(spark, root)
+    if not write_completed(spark, delivery_path(root, delivery, "report")):
         plan_delivery(spark, batch, root, delivery)
         finish_delivery(spark, root, delivery, resumed=False)
     catalog.point_tables(spark, root)
@@ -190,11 +203,10 @@ def update_risk_mart(spark: SparkSession, root: str) -> DataFrame:
     before and the delivery alone; a rerun after a stop therefore gives the same mart, and readers see
     either version whole.
     """
-    reports = [(spark.read.parquet(delivery_path(root, d, "report")).first()["sequence"], d)
-               for d in child_names(spark, delivery_path(root)) if write_completed(spark, delivery_path(root, d, "report"))]
+    reports = loaded_deliveries(spark, root)
     if not reports:
         raise FileNotFoundError(f"no delivery has been loaded under {root}")
-    for version, delivery in sorted(reports):
+    for version, delivery in reports:
         if write_completed(spark, _mart_path(root, version)):
             continue
         if not write_completed(spark, _mart_path(root, version - 1)):
@@ -210,5 +222,5 @@ def update_risk_mart(spark: SparkSession, root: str) -> DataFrame:
         patients = stored_raw(spark, root)["patients"].join(owners, "patient_id", "left_semi")
         added = _mart_state(new["encounters"], patients, sums).withColumn("change", F.lit("added"))
         kept.unionByName(added).write.mode("overwrite").parquet(_mart_path(root, version))
-    state = spark.read.parquet(_mart_path(root, max(reports)[0]))
+    state = spark.read.parquet(_mart_path(root, reports[-1][0]))
     return mart_rows(state.where("change is not null"), "change")

@@ -17,6 +17,8 @@ from carepath.sources import catalog
 log = logging.getLogger(__name__)
 
 LOAD_ORDER = ("patients", "encounters", "labs")
+# Times keep their microseconds, so that a quarantined row can be read back unchanged.
+ROW_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def quarantined_rows(raw: DataFrame, verdicts: DataFrame, table: str) -> DataFrame:
@@ -29,7 +31,7 @@ def quarantined_rows(raw: DataFrame, verdicts: DataFrame, table: str) -> DataFra
     return rows.select(
         F.lit(table).alias("table_name"),
         "reason",
-        F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row_json"),
+        F.to_json(F.struct(*[F.col(c) for c in raw.columns]), ROW_JSON).alias("row_json"),
     )
 
 

@@ -18,7 +18,7 @@ from carepath.config import materialize, new_work_dir
 from carepath.functions.ranking import dense_ids
 from carepath.operators import (drift, generate, intervals, keys, labs, mart, metrics, prep, quality, requests, research, scoring,
                                 split, staging, stays, training)
-from carepath.plans import deliveries, loading, mart_jobs, modeling
+from carepath.plans import deliveries, loading, mart_jobs, modeling, replay
 from carepath.sources import catalog, files
 from carepath.sources.tables import read_delivery, read_raw, read_table, table_path
 from carepath.streaming import feed, vitals
@@ -107,6 +107,13 @@ def q_update_risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.update_risk_mart(spark, root)
 
 
+def q_replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw tables and the next delivery, then the quarantined rows that the delivery has mended."""
+    root = _loaded(spark, data_dir, "replay_quarantine")
+    deliveries.append_raw_batch(spark, read_delivery(spark, data_dir), root)
+    return replay.replay_quarantine(spark, root)
+
+
 def q_cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI row, written as a one-row CSV report with a header and returned as written."""
     out = new_work_dir(spark, "cohort_overview")
