@@ -19,6 +19,7 @@ from carepath.functions.ranking import dense_ids
 from carepath.operators import (drift, generate, intervals, keys, labs, mart, metrics, prep, quality, requests, research, scoring,
                                 split, staging, stays, training)
 from carepath.plans import deliveries, loading, mart_jobs, modeling, replay
+from carepath.plans.replay import REPLAY_QUARANTINE_SQL
 from carepath.sources import catalog, files
 from carepath.sources.tables import read_delivery, read_raw, read_table, table_path
 from carepath.streaming import feed, vitals

@@ -130,3 +130,41 @@ def replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
     if not names:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(delivery_path(root, names[-1], "replayed"))
+
+
+# What a replay returns after the first load and one delivery.
+REPLAY_QUARANTINE_SQL = """
+with sent_patients as (
+  select 1 as load, * from patients union all by name select 2 as load, * from new_patients
+), good_patients as (
+  select load, patient_id from sent_patients where patient_id is not null group by load, patient_id
+  having count(distinct (sex, age)) = 1 and coalesce(any_value(sex) in ('M', 'F'), true)
+     and coalesce(any_value(age) between 0 and 120, true)
+), sent_stays as (
+  select 1 as load, * from encounters union all by name select 2 as load, * from new_encounters
+), good_stays as (
+  select load, enc_id from (
+    select load, enc_id, any_value(patient_id) as patient_id from sent_stays where enc_id is not null
+    group by load, enc_id having count(distinct (patient_id, admit_ts, discharge_ts, readmit_30d)) = 1) s
+  where patient_id is null or exists (from good_patients p where p.patient_id = s.patient_id and p.load <= s.load)
+), replayed_stays as (
+  select enc_id from (
+    select enc_id, any_value(patient_id) as patient_id from sent_stays
+    where enc_id is not null and enc_id not in (select enc_id from good_stays)
+    group by enc_id having count(distinct (patient_id, admit_ts, discharge_ts, readmit_30d)) = 1)
+  where patient_id in (select patient_id from good_patients)
+), sent_results as (
+  select 1 as load, lab_id as number, enc_id, test_name, value, taken_ts from labs
+  union all select 2, result_no, enc_id, test_name, value, taken_ts from new_labs
+), rejected_results as (
+  select enc_id from (
+    select load, number, any_value(enc_id) as enc_id from sent_results where number is not null
+    group by load, number having count(distinct (enc_id, test_name, value, taken_ts)) = 1) r
+  where enc_id is not null and not exists (from good_stays s where s.enc_id = r.enc_id and s.load <= r.load)
+), replayed_results as (
+  select enc_id, count(*) as n from rejected_results
+  where enc_id in (select enc_id from good_stays union all select enc_id from replayed_stays) group by enc_id
+)
+select coalesce(s.enc_id, r.enc_id) as enc_id, s.enc_id is not null as stay_loaded, coalesce(r.n, 0) as results_loaded
+from replayed_stays s full join replayed_results r on r.enc_id = s.enc_id
+"""

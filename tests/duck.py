@@ -12,7 +12,8 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 
-TABLES = ("patients", "encounters", "labs", "score_requests", "model_params", "check_rules")
+TABLES = ("patients", "encounters", "labs", "score_requests", "model_params", "check_rules",
+          "new_patients", "new_encounters", "new_labs")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
