@@ -89,6 +89,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     the count meets in a list; lists of single bytes would grow with the square of the corpus. In each
     list, fingerprints are first linked to the commonest one. Further pairs are only formed between
     components that are still apart, so a large group of near copies doesn't give all its pairs.
+
+    Lists are joined by sorting. Spark judges them by the size of the stored fingerprints, of which they
+    hold 70 entries each, and would otherwise send them whole through its driver.
     """
     if not 0 <= max_bits < BYTES:
         raise ValueError(f"max_bits must lie between 0 and {BYTES - 1}")
@@ -102,7 +105,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     lists = listed(prints)
     leaders = lists.groupBy("index", "bytes").agg(
         F.max(F.struct("n", "simhash"))["simhash"].alias("other"), F.count(F.lit(1)).alias("members"))
-    near = (lists.join(leaders.where("members > 1").drop("members"), ["index", "bytes"])
+    near = (lists.join(leaders.where("members > 1").drop("members").hint("merge"), ["index", "bytes"])
             .where((F.col("simhash") != F.col("other")) & close).select("simhash", "other").distinct())
     stars = materialize(connected_components(near, "simhash", "other"), "stars")
     placed = materialize(
@@ -112,7 +115,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     b = a.select(F.col("index").alias("other_index"), F.col("bytes").alias("other_bytes"),
                  F.col("simhash").alias("other"), F.col("component").alias("other_component"))
     difference = F.col("simhash").bitwiseXOR(F.col("other"))
-    apart = a.join(b, (F.col("index") == F.col("other_index")) & (F.col("bytes") == F.col("other_bytes"))
+    apart = a.join(b.hint("merge"), (F.col("index") == F.col("other_index")) & (F.col("bytes") == F.col("other_bytes"))
                    & (F.col("simhash") < F.col("other")) & (F.col("component") != F.col("other_component")) & close
                    & _first_meeting(difference, F.col("index"), F.col("earlier")))
     bridges = apart.select("component", "other_component").distinct()
