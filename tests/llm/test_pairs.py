@@ -103,6 +103,19 @@ def test_linked_fingerprints_match_brute_force(spark):
     assert len(set(got.values())) == len(set(group.values()))
 
 
+def test_lists_of_fingerprints_are_never_broadcast(spark, monkeypatch):
+    plans, components = [], simhash.connected_components
+
+    def note_plan(links, left, right):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links, left, right)
+
+    monkeypatch.setattr(simhash, "connected_components", note_plan)
+    prints = spark.range(300).selectExpr("xxhash64(id) simhash", "1L n")
+    assert simhash.link_fingerprints(prints).count() == 300
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_benchmark_items_are_found_despite_replaced_words(spark, odd_docs, no_docs):
     item = prose(1000, 30)
     replaced = " ".join("other" if i % 6 == 5 else w for i, w in enumerate(item.split()))
