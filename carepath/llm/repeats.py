@@ -16,6 +16,9 @@ from carepath.llm.common import free_name, read_table, ship_package
 MATCH_BYTES = 50
 GRAM_BYTES = 24
 SHARD_BYTES = 2_000_000
+# Every block of texts sends something to every shard, so the number of parcels grows with the square of
+# the corpus unless shards get larger with it. Up to this many shards hold SHARD_BYTES each.
+MOST_SHARDS = 512
 BLOCK_BYTES = 2_000_000
 # A gram of about this many pieces or more is split by the content of each window. At most MOST_HOT
 # grams, the commonest, are; so few fit into every task.
@@ -251,11 +254,27 @@ def find_repeats(pieces: np.ndarray, data: np.ndarray) -> pd.DataFrame:
     return pd.concat([whole, runs_of(owner, start, start + gone[last] - gone[first])])
 
 
+def shard_count(total: int) -> int:
+    """Shards for ``total`` bytes of text: more than ``MOST_SHARDS`` only if one would get over 32 times its size."""
+    return max(1, min(total // SHARD_BYTES, MOST_SHARDS), total // (32 * SHARD_BYTES))
+
+
 def shard_keys(pieces: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each piece's gram (upper half) and 32 further bits of its hash (lower half)."""
     return (pieces["gram"] >> np.uint64(32)) % np.uint64(shards) << np.uint64(32) | pieces["gram"] & np.uint64(0xFFFFFFFF)
 
 
+def find_in_parts(pieces: np.ndarray, data: np.ndarray, part_bytes: int) -> pd.DataFrame:
+    """:func:`find_repeats` for a large shard: one part of its grams after the other, to bound the memory."""
+    parts = max(1, -(-len(data) // part_bytes))
+    if parts == 1:
+        return find_repeats(pieces, data)
+    size = pieces["windows"] + MATCH_BYTES - 1
+    at, part = np.cumsum(size) - size, pieces["gram"] % np.uint64(parts)
+    owned = (np.flatnonzero(part == p) for p in range(parts))
+    return pd.concat([find_repeats(pieces[own], data[spread(at[own], size[own])]) for own in owned if len(own)])
+
+
 def by_shard(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard among the keys, with the indices of its keys in their order."""
     shard = (keys >> np.uint64(32)).astype(np.int64)
@@ -265,11 +284,12 @@ def by_shard(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def deal_pieces(pieces: np.ndarray, at: np.ndarray, data: np.ndarray, hot: np.ndarray,
-                shards: int) -> list[tuple[int, int, bytes]]:
+                shards: int, window_shards: int | None = None) -> list[tuple[int, int, bytes]]:
     """``(shard, n, packed)``: the pieces of one block for the shards that search them.
 
     Shards from 0 hold pieces with their bytes. Those from ``shards`` on hold single windows of ``hot``
-    grams, dealt by the windows' own content. Negative ones hold what the block has decided already.
+    grams, dealt by the windows' own content over ``window_shards`` (as many as for pieces unless given):
+    windows take far more room than the text they come from. Negative ones hold what the block has decided already.
     """
     pack = zstandard.ZstdCompressor(level=2).compress
     known = known_pieces(pieces, at, data)
@@ -283,7 +303,7 @@ def deal_pieces(pieces: np.ndarray, at: np.ndarray, data: np.ndarray, hot: np.nd
         known = known_windows(windows)
         decided = np.concatenate([decided, join_windows(windows[known])])
         windows = windows[~known]
-        keys = windows["high"] % np.uint64(shards) + np.uint64(shards) << np.uint64(32)
+        keys = windows["high"] % np.uint64(window_shards or shards) + np.uint64(shards) << np.uint64(32)
         out += [(shard, len(own), pack(windows[own].tobytes())) for shard, own in by_shard(keys)]
     if len(decided):
         # These pass through a shard of their own, without their bytes.
@@ -339,8 +359,8 @@ def shared_grams(texts: DataFrame, shards: int) -> DataFrame:
             pieces = cut_pieces(rows, contents)[0]
             keys, docs = shard_keys(pieces, shards), pieces["doc"]
             single, repeated = more_than_once(keys)
-            out = [packed(shard, keys[single][own].astype("<u4"), docs[single][own])
-                   for shard, own in by_shard(keys[single])]
+            single_keys, single_docs = keys[single], docs[single]
+            out = [packed(shard, single_keys[own].astype("<u4"), single_docs[own]) for shard, own in by_shard(single_keys)]
             if len(repeated):
                 out.append(packed(-1 - int(keys[repeated[0]] >> np.uint64(32)), keys[repeated], docs[repeated]))
             yield pd.DataFrame(out, columns=["shard", "grams", "docs"])
@@ -372,7 +392,8 @@ def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     ship_package(docs.sparkSession)
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    shards = max(1, total // SHARD_BYTES)
+    shards, part_bytes = shard_count(total), SHARD_BYTES
+    window_shards = max(1, total // SHARD_BYTES)
     # No NULL among the keys: pandas would turn a column with one into rounded floats.
     columns = (F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("doc"), F.crc32(text).alias("crc"),
                F.when(F.col(key).isNotNull() & (F.octet_length(text) >= MATCH_BYTES), F.col(text)).alias("content"))
@@ -382,7 +403,7 @@ def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
             pieces, at, data = cut_pieces(rows, contents)
             shared = np.isin(shard_keys(pieces, shards),
                              np.frombuffer(b"".join(g for grams in rows["grams"] for g in grams), "<u8"))
-            out = deal_pieces(pieces[shared], at[shared], data, hot, shards)
+            out = deal_pieces(pieces[shared], at[shared], data, hot, shards, window_shards)
             yield pd.DataFrame(out, columns=["shard", "n", "packed"])
 
     def search(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -395,7 +416,7 @@ def find_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
         if key[0] < 0:
             return whole_runs(found)
         data = [np.frombuffer(r, np.uint8, offset=n * SENT_BYTES) for r, n in zip(raw, group["n"], strict=True)]
-        return find_repeats(found, np.concatenate(data))
+        return find_in_parts(found, np.concatenate(data), part_bytes)
 
     hot = hot_grams(docs.select(*columns))
     grams = shared_grams(docs.select(*columns), shards).toDF("_doc", "_grams")

@@ -51,6 +51,18 @@ def test_a_passage_of_all_documents_is_dealt_to_many_shards():
     assert len(dealt) == 50 and max(dealt) < 0.1 * sum(dealt)
 
 
+def test_parcels_grow_with_the_text_and_not_with_its_square(spark, monkeypatch):
+    assert repeats.shard_count(6 * 10**9) == repeats.shard_count(12 * 10**9) <= 512
+    passage = prose(900, 40)
+    docs = spark.createDataFrame([(i, f"{prose(i, 60)} {passage} {prose(i // 2, 50)}") for i in range(60)], "doc_id long, text string")
+    whole = sorted(repeats.remove_repeats(docs).collect())
+    assert sum(len(r.removed) for r in whole) == 59
+    # Two large shards, searched in many parts, find the same.
+    monkeypatch.setattr(repeats, "MOST_SHARDS", 2)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2_000)
+    assert sorted(repeats.remove_repeats(docs).collect()) == whole
+
+
 def test_repeated_passages_keep_large_keys_apart_beside_a_null_key(spark):
     text = prose(1, 30)
     rows = [(None, text), (2**60, text), (2**60 + 1, text)]
