@@ -146,3 +146,11 @@ def test_a_month_is_judged_by_what_was_known_before(spark, sf0001, scratch_dir):
     alone = modeling.backtest(spark, early.where(F.date_format("admit_ts", "yyyy-MM") <= months[3]), f"{scratch_dir}/alone").collect()
     assert len(alone) == 1 and alone[0].train_encounters == found[alone[0].month].train_encounters
     assert alone[0].auc_roc == (None if found[alone[0].month].auc_roc is None else pytest.approx(found[alone[0].month].auc_roc))
+
+
+def test_requests_are_parsed_once_before_the_feed_is_compared(spark, sf0001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(drift, "feed_vs_training",
+                        lambda valid, mart: plans.append(valid._jdf.queryExecution().optimizedPlan().toString()))
+    q.q_feed_vs_training(spark, sf0001)
+    assert "valid" in plans[0] and "json" not in plans[0].lower() and "variant" not in plans[0].lower()
