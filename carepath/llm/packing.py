@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
+import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -13,45 +16,85 @@ from pyspark.sql import functions as F
 
 from carepath.config import materialize
 from carepath.llm.common import free_name, gapless_ranks, read_table, ship_package, small_table
-from carepath.llm.tokens import WORDS_REMEMBERED, once_per_worker, tokenizer_file
+from carepath.llm.tokens import WORDS_REMEMBERED, Remembered, once_per_worker, tokenizer_file
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 CAPACITY = 2048
 END_ID = 0
 PATTERN_BINS = 256
 PATTERN_PARTS = 4
-# Characters of text whose new words are encoded together.
-GROUP_CHARS = 1_000_000
+# Accented letters beside the ASCII ones, up to U+024F; every version of Unicode counts them as letters.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+
+
+def packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def id_encoder(tokenizer: bytes) -> Callable[[list[str]], Iterator[bytes]]:
+def piece_encoder(t: Tokenizer, remembered: int = WORDS_REMEMBERED) -> Callable[[str], bytes | None]:
+    """Token ids of plain texts under a byte-level tokenizer, as little-endian unsigned 32-bit numbers.
+
+    Such a tokenizer cuts a text into pieces and merges the bytes of each on its own. So the ids of pieces
+    are remembered, and the tokenizer's model is asked for new ones directly, which takes a fraction of the
+    time of encoding them as texts. Gives None for what only the library can cut: texts with characters
+    beyond ASCII and Latin letters or with an added token, and all texts under tokenizers of another kind.
+    """
+    config = json.loads(t.to_str())
+    before = config["pre_tokenizer"] or {}
+    if config["normalizer"] or before.get("type") != "ByteLevel" or before["add_prefix_space"] or not before["use_regex"]:
+        return lambda text: None
+    plain = re.compile(rf"[ -~\t-\r{LATIN}]*")
+    pieces = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LATIN}]+| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+")
+    added = [token["content"] for token in config["added_tokens"] if not (t.encode_special_tokens and token["special"])]
+    # Pieces have printable bytes as they are and the others as the signs from U+0100 on.
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    signs = {code: 256 + i for i, code in enumerate(sorted(set(range(256)) - printable))}
+    merge = t.model.tokenize
+    known = Remembered(lambda piece: packed_ids([token.id for token in merge(piece.encode().decode("latin-1").translate(signs))]),
+                       remembered)
+
+    def encode(text: str) -> bytes | None:
+        if not plain.fullmatch(text) or added and any(content in text for content in added):
+            return None
+        return b"".join(map(known.__getitem__, pieces.findall(text)))
+
+    return encode
+
+
+def id_encoder(tokenizer: bytes) -> Callable[[Iterable[str]], Iterator[bytes]]:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    The byte-level pre-tokenizer never joins a character to white space behind it. So a text is encoded
-    by its words, each with the white space before it; their ids are remembered, and new ones of several
-    texts are encoded together. Texts with the separators U+001C to U+001F, which not every library
-    counts as white space, are encoded whole.
+    The byte-level pre-tokenizer never joins a character to white space behind it. So a text that isn't
+    plain is encoded by its words, each with the white space before it, and their ids are remembered.
+    Texts with the separators U+001C to U+001F, which not every library counts as white space, are
+    encoded whole.
     """
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_buffer(tokenizer)
     word, unclear = re.compile(r"\s*\S+|\s+"), re.compile("[\x1c-\x1f]")
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        split = [[text] if unclear.search(text) else word.findall(text) for text in texts]
-        if len(known) > WORDS_REMEMBERED:
-            known.clear()
-        new = list(set().union(*split).difference(known))
-        for w, encoded in zip(new, t.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[w] = np.array(encoded.ids, "<u4").tobytes()
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+    plain = piece_encoder(t)
+
+    def whole(text: str) -> bytes:
+        ids = plain(text)
+        return packed_ids(t.encode_batch_fast([text], add_special_tokens=False)[0].ids) if ids is None else ids
+
+    known = Remembered(whole)
+
+    def encode(texts: Iterable[str]) -> Iterator[bytes]:
+        for text in texts:
+            ids = plain(text)
+            if ids is None:
+                ids = whole(text) if unclear.search(text) else b"".join(map(known.__getitem__, word.findall(text)))
+            yield ids
 
     return encode
 
 
-def text_groups(texts: list[str], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+def text_groups(texts: list[str], chars: int) -> Iterator[list[str]]:
     """The texts in order, in groups that end once they hold ``chars`` characters."""
     group, size = [], 0
     for text in texts:
@@ -82,8 +125,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
         encoder = once_per_worker(version, lambda: id_encoder(tokenizer))
         for batch in batches:
             rows = []
-            encoded = (ids for group in text_groups(list(batch["content"])) for ids in encoder(group))
-            for k, ids in zip(batch["k"], encoded, strict=True):
+            for k, ids in zip(batch["k"], encoder(batch["content"]), strict=True):
                 ids += end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]

@@ -24,3 +24,25 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(odd_docs):
     return odd_docs.where("false")
+
+
+@pytest.fixture()
+def texts_encoded(monkeypatch) -> list[str]:
+    """The texts that tokenizers made in the test are asked to encode as such, in order."""
+    import tokenizers
+
+    given, made = [], tokenizers.Tokenizer
+
+    class Watched:
+        def __init__(self, data: bytes):
+            self.inner = made.from_buffer(data)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Tokenizer", (), {"from_buffer": Watched, "from_file": made.from_file}))
+    return given

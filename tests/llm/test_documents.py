@@ -105,6 +105,18 @@ def test_word_memory_gives_the_same_tokens_as_whole_texts():
         assert np.frombuffer(encoded, "<u4").tolist() == t.encode(text, add_special_tokens=False).ids, text
 
 
+def test_pieces_of_plain_texts_are_merged_without_encoding_texts(texts_encoded):
+    from tokenizers import Tokenizer
+
+    texts = ["It's 12,5 €", "don't you'LL\n\n  x_1 Größe×2 ŝ  ", "\t a\x0b\x0c\r b''s<|endoftext|> ", "été<|endoftext|", prose(6, 300)]
+    path = tokens.tokenizer_file(packing.BYTE_TOKENIZER)
+    t = Tokenizer.from_file(path)
+    with open(path, "rb") as f:
+        found = list(packing.id_encoder(f.read())(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [t.encode(text, add_special_tokens=False).ids for text in texts]
+    assert texts_encoded == [" €", " Größe×2", "\x0b\x0c\r b''s<|endoftext|>"]
+
+
 def test_the_fit_recovers_counts_made_of_patterns():
     patterns = packing.length_patterns(16, 4)
     repeats = np.random.default_rng(7).integers(0, 9, len(patterns))
