@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from carepath.config import materialize
 from carepath.llm.common import read_table, ship_package
-from carepath.llm.packing import BYTE_TOKENIZER, text_groups
+from carepath.llm.packing import BYTE_TOKENIZER, packed_ids, piece_encoder
 from carepath.llm.tokens import PIECE_MODEL, once_per_worker, tokenizer_file
 
 # Characters of text whose id pairs are counted together, and the longest part of a text that a
 # worker remembers, and about how many.
 BLOCK_CHARS = 8_000_000
 PART_CHARS = 60
-PARTS_REMEMBERED = 100_000
+PARTS_REMEMBERED = 200_000
 # Characters of text whose new parts are encoded together.
 GROUP_CHARS = 250_000
 # A pair of ids is one number: the first tokenizer's id times this, plus the second's.
@@ -46,6 +46,19 @@ _signed = [f"{i}{sign}" for i in range(ID_SPAN) for sign in ",|;"]
 Part = tuple[int, str, bytes]
 
 
+def text_groups(texts: list[str], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+    """The texts in order, in groups that end once they hold ``chars`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= chars:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def farthest_overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
     """For each token, first those of A, then those of B, the overlapping token that ends last.
 
@@ -74,7 +87,8 @@ def align_parts(a_ids: np.ndarray, b_ids: np.ndarray, n_a: np.ndarray, n_b: np.n
     # Groups are numbered by their terminal token, which is always one of B.
     group = np.cumsum(np.bincount(terminal - len(a_ids), minlength=len(b_ids)) > 0)[terminal - len(a_ids)] - 1
     a_group, b_group = group[:len(a_ids)], group[len(a_ids):]
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    ends = ends[np.append(ends[1:] != ends[:-1], True)]
     links = a_ids[np.searchsorted(a_ends, ends)].astype("<u4") * np.uint32(ID_SPAN) + b_ids[np.searchsorted(b_ends, ends)].astype("<u4")
     packed = links.astype("<u4").tobytes()
     # Every token is written with the sign behind it, group by group, A before B.
@@ -116,22 +130,28 @@ def text_aligner(byte_tokenizer: bytes, piece_model: bytes) -> Callable[[list[st
     by_part = not any(SPACE in p.lstrip(SPACE) for p in pieces)
     a_sizes, b_sizes = (np.array([len(x) for x in table]) for table in (a_bytes, b_bytes))
     known: dict[str, Part | None] = {}
+    plain = piece_encoder(t, PARTS_REMEMBERED)
+
+    def byte_level_ids(new: list[str]) -> list[bytes]:
+        found = list(map(plain, new))
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, e in zip(others, t.encode_batch_fast([new[i] for i in others], add_special_tokens=False), strict=True):
+            found[i] = packed_ids(e.ids)
+        return found
 
     def align_new(new: list[str]) -> dict[str, Part | None]:
-        a = [e.ids for e in t.encode_batch_fast(new, add_special_tokens=False)]
+        a = byte_level_ids(new)
         # The model puts a space before every text but an empty one.
         b = [ids or [sp.piece_to_id(SPACE)] for ids in sp.encode([part[1:] for part in new], num_threads=1)]
 
-        def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            return np.fromiter(chain.from_iterable(ids), np.int64, counts.sum()), counts
-
-        def given_back(ids: list[list[int]], table: list[bytes], parts: list[str]) -> bool:
-            return b"".join(map(table.__getitem__, chain.from_iterable(ids))) == "".join(parts).encode("utf-8", "surrogatepass")
+        def given_back(ids: np.ndarray, table: list[bytes]) -> bool:
+            return b"".join(map(table.__getitem__, ids.tolist())) == "".join(new).encode("utf-8", "surrogatepass")
 
-        (a_ids, n_a), (b_ids, n_b) = flat(a), flat(b)
+        a_ids, n_a = np.frombuffer(b"".join(a), "<u4").astype(np.int64), np.fromiter(map(len, a), np.int64, len(a)) // 4
+        n_b = np.fromiter(map(len, b), np.int64, len(b))
+        b_ids = np.fromiter(chain.from_iterable(b), np.int64, n_b.sum())
         ends = [np.cumsum(sizes[ids])[np.cumsum(n) - 1] for ids, n, sizes in ((a_ids, n_a, a_sizes), (b_ids, n_b, b_sizes))]
-        if (ends[0] == ends[1]).all() and given_back(a, a_bytes, new) and given_back(b, b_bytes, new):
+        if (ends[0] == ends[1]).all() and given_back(a_ids, a_bytes) and given_back(b_ids, b_bytes):
             return dict(zip(new, align_parts(a_ids, b_ids, n_a, n_b, a_sizes, b_sizes), strict=True))
         if len(new) == 1:
             return {new[0]: None}
@@ -185,7 +205,7 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str, key: str
         for batch in batches:
             at = 0
             # Results leave group by group: written groups take several times the memory of their texts.
-            for texts in text_groups(list(batch["content"]), GROUP_CHARS):
+            for texts in text_groups(list(batch["content"])):
                 rows = []
                 for n_a, written, links in (part or (0, "", b"") for part in aligner(texts)):
                     n_groups, row = written.count(";"), row + 1

@@ -94,19 +94,6 @@ def id_encoder(tokenizer: bytes) -> Callable[[Iterable[str]], Iterator[bytes]]:
     return encode
 
 
-def text_groups(texts: list[str], chars: int) -> Iterator[list[str]]:
-    """The texts in order, in groups that end once they hold ``chars`` characters."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= chars:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text",
                  capacity: int = CAPACITY) -> DataFrame:
     """Encode whole texts and cut those longer than ``capacity`` tokens.

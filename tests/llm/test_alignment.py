@@ -74,3 +74,12 @@ def test_the_query_gives_digests_and_zeros(spark, no_docs, scratch_dir):
     assert found[1].n_links == found[1].n_a + found[1].n_b - found[1].n_groups
     assert len(found[1].groups_sha256) == len(hashlib.sha256().hexdigest())
     assert alignment.align_documents(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_plain_parts_are_aligned_without_encoding_them_as_texts(texts_encoded):
+    files = []
+    for name in (BYTE_TOKENIZER, PIECE_MODEL):
+        with open(tokenizer_file(name), "rb") as f:
+            files.append(f.read())
+    assert None not in list(alignment.text_aligner(*files)(["It's a plain text, 12 words.", "Größe × 2"]))
+    assert texts_encoded == [" ×"]
