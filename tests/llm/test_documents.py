@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carepath.llm import packing, quality, sharding, tokens, toxicity
 from tests.llm.conftest import prose
@@ -173,6 +174,19 @@ def test_toxicity_is_learnt_from_labels(spark, no_docs):
         toxicity.fit_toxicity(docs.where("toxic = 0"))
 
 
+def test_only_texts_chosen_for_the_fit_are_joined_to_labels(spark):
+    docs = spark.createDataFrame([(i // 2, prose(i, 5)) for i in range(800)] + [(None, "a"), (7, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 3 if i % 3 < 2 else None) for i in range(350)] + [(6, 1), (None, 1)], "doc_id long, toxic int")
+    joined = docs.join(labels, "doc_id")
+    counts = toxicity.class_counts(joined)
+    few = toxicity.labelled_texts(docs, labels, counts, rows_per_class=40)
+    place = F.pmod(F.xxhash64("doc_id", "text", "toxic"), F.lit(1_000_000)) / 1_000_000
+    expected = joined.where(place < F.when(F.col("toxic") == 0, 40 / counts[0]).when(F.col("toxic") == 1, 40 / counts[1]))
+    assert Counter(map(tuple, few.collect())) == Counter(map(tuple, expected.collect())) and 40 < few.count() < 120
+    plan = few._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2 and plan.count("LeftSemi") == 2
+
+
 def test_crc_of_ids_is_that_of_little_endian_numbers(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert packing.pack_texts(docs).first().ids_crc32 == zlib.crc32(b"\0\0\0\0")
